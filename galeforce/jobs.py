@@ -348,3 +348,223 @@ def union_reading_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings and decoded messages in one frame, aligned by column name."""
     t = _t(spark, tables_dir)
     return t.readings.unionByName(decode(t.messages), allowMissingColumns=True)
+
+
+# --- record shaping over the enriched view ---------------------------------------------------------------
+
+
+def _view_all(t: Tables) -> DataFrame:
+    return ev.build_enriched_view(t.readings, t.turbines, t.weather, t.maintenance)
+
+
+def fill_view_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched view with NULL and NaN values replaced by their per-column defaults."""
+    return records.fill_view_defaults(_view_all(_t(spark, tables_dir)), config.DEFAULT_RUN_TS)
+
+
+def _full_records(t: Tables) -> DataFrame:
+    from galeforce.plans.exports import enriched_records
+
+    maps = dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types)
+    return records.nest_for_export(enriched_records(_view_all(t), "full", config.DEFAULT_RUN_TS, sensor_maps=maps), "full")
+
+
+def nest_enriched_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored reading as a nested record of the full export profile."""
+    return _full_records(_t(spark, tables_dir)).drop("_part")
+
+
+def flatten_export_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested full-profile records flattened into the 47-column table layout."""
+    return records.flatten_record(_full_records(_t(spark, tables_dir)), "full")
+
+
+# --- message feed ------------------------------------------------------------------------------------------
+
+
+def encode_readings_as_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings serialised as JSON message bodies."""
+    from galeforce.plans.messages import encode_readings
+
+    return encode_readings(_t(spark, tables_dir).readings)
+
+
+def _basic_run(spark: SparkSession, tables_dir: str):
+    from galeforce.plans.messages import enrich_messages_basic as run
+
+    t = _t(spark, tables_dir)
+    return run(t.messages, t.turbines, config.new_run_dir(spark, "enrich_messages_basic"))
+
+
+def enrich_messages_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete messages enriched into the 27-column table (read back from the written table)."""
+    res = _basic_run(spark, tables_dir)
+    return spark.read.parquet(res.table_path)
+
+
+def quarantine_incomplete_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot become flat rows, read back from the dead-letter archive."""
+    from galeforce.plans.messages import read_dead_letters
+
+    res = _basic_run(spark, tables_dir)
+    return read_dead_letters(spark, res.archive_path)
+
+
+def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    from galeforce.plans.snapshots import refresh_dimension_snapshots as refresh
+
+    out = config.new_run_dir(spark, "snapshots")
+    return refresh(spark, tables_dir, out, config.DEFAULT_RUN_TS), out
+
+
+def refresh_dimension_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six dimension snapshots with manifests; one row per snapshot with its count."""
+    written, _ = _snapshots(spark, tables_dir)
+    return written
+
+
+def read_dimension_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the snapshots, then load the three lookups back as (snapshot, key, entry) rows."""
+    from galeforce.plans.snapshots import snapshot_entries
+    from galeforce.sources.snapshots import read_dimension_snapshots as load
+
+    _, folder = _snapshots(spark, tables_dir)
+    lookups_, error = load(spark, folder)
+    if error:
+        raise RuntimeError(error)
+    return snapshot_entries(lookups_)
+
+
+def enrich_messages_cached(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable messages enriched from freshly written snapshots, read back from the JSON archive."""
+    from galeforce.plans.messages import enrich_messages_cached as run
+    from galeforce.sinks.writers import read_archive
+    from galeforce.sources.snapshots import read_dimension_snapshots as load
+
+    t = _t(spark, tables_dir)
+    _, folder = _snapshots(spark, tables_dir)
+    lk, error = load(spark, folder)
+    if error:
+        raise RuntimeError(error)
+    archive = config.new_run_dir(spark, "enrich_messages_cached") + "/archive"
+    doc, _ = run(t.messages, lk["turbines_lookup"], t.turbine_sensors, t.sensor_types, archive)
+    return read_archive(spark, archive, doc.schema).drop("year", "month", "day", "turbine")
+
+
+# --- exports -------------------------------------------------------------------------------------------------
+
+
+def _export(spark: SparkSession, tables_dir: str, profile: str, n: int):
+    from galeforce.plans.exports import export_latest
+
+    t = _t(spark, tables_dir)
+    return export_latest(
+        profile, t.readings, t.turbines, t.weather, t.maintenance, config.new_run_dir(spark, f"export_{profile}"),
+        n=n, bridge=t.turbine_sensors, sensor_types=t.sensor_types,
+    )
+
+
+def export_latest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reading of each registered turbine as nested JSON records (the archive, read back)."""
+    from galeforce.sinks.writers import read_archive
+
+    res = _export(spark, tables_dir, "clean", EXPORT_N)
+    if not all(o.ok for o in res.outcomes):
+        raise RuntimeError(str(res.outcomes))
+    return read_archive(spark, res.archive_path, _clean_schema(spark, tables_dir))
+
+
+def _clean_schema(spark, tables_dir):
+    from galeforce.plans.exports import Labels, enriched_records, latest_view
+
+    t = _t(spark, tables_dir)
+    view, _ = latest_view(t.readings, t.turbines, t.weather, t.maintenance, 1, Labels())
+    maps = dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types)
+    return records.nest_for_export(enriched_records(view, "clean", config.DEFAULT_RUN_TS, sensor_maps=maps), "clean").drop("_part").schema
+
+
+def export_latest_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reading of each registered turbine in the 47-column table (read back)."""
+    res = _export(spark, tables_dir, "full", EXPORT_N)
+    if not all(o.ok for o in res.outcomes):
+        raise RuntimeError(str(res.outcomes))
+    return spark.read.parquet(res.table_path)
+
+
+def export_latest_varied(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A perturbed, re-timed copy of each registered turbine's latest 12 readings (45 columns, read back)."""
+    from galeforce.plans.exports import VARIED_N
+
+    res = _export(spark, tables_dir, "varied", VARIED_N)
+    if not all(o.ok for o in res.outcomes):
+        raise RuntimeError(str(res.outcomes))
+    return spark.read.parquet(res.table_path)
+
+
+def export_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run report of a latest-1 full export: records per registered turbine and totals."""
+    return _export(spark, tables_dir, "full", EXPORT_N).report
+
+
+def _basic_nested(t: Tables) -> DataFrame:
+    from galeforce.plans.messages import basic_records
+
+    r = t.readings.select(*[c for c in READING_COLUMNS if c not in ("data_quality_score", "sensor_status")])
+    rows = basic_records(r.withColumn("is_corrupt", F.lit(False)), t.turbines, config.DEFAULT_RUN_TS)
+    return records.nest_for_export(rows, "basic")
+
+
+def dual_sink_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every stored reading, enriched, to the flat table and the JSON archive; report each sink."""
+    from galeforce.sinks import writers
+
+    nested = _basic_nested(_t(spark, tables_dir))
+    out = config.new_run_dir(spark, "dual_sink_write")
+    p = F.col("_part")
+    parts = writers.parts_from_values(p["partition_year"], p["partition_month"], p["partition_day"], p["partition_turbine"])
+    outcomes = writers.dual_sink(
+        nested, lambda b: records.flatten_record(b, "basic"), f"{out}/table", f"{out}/archive", parts, archive_drop=["_part"]
+    )
+    return writers.outcomes_frame(spark, outcomes)
+
+
+def archive_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every stored reading as a nested JSON document; return the documents read back."""
+    from galeforce.sinks import writers
+
+    nested = _basic_nested(_t(spark, tables_dir))
+    path = config.new_run_dir(spark, "archive_records_json")
+    p = F.col("_part")
+    parts = writers.parts_from_values(p["partition_year"], p["partition_month"], p["partition_day"], p["partition_turbine"])
+    doc = nested.drop("_part")
+    writers.archive_json(nested.withColumns(parts).drop("_part"), path, {k: F.col(k) for k in parts})
+    return writers.read_archive(spark, path, doc.schema)
+
+
+# --- reading written tables back ---------------------------------------------------------------------
+
+
+def scan_parquet_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read back, file-tolerantly, a table written by a full export and a basic message run."""
+    from galeforce.sources.files import scan_parquet_tolerant as scan
+
+    full = _export(spark, tables_dir, "full", EXPORT_N)
+    basic = _basic_run(spark, tables_dir)
+    return scan(spark, full.table_path).unionByName(scan(spark, basic.table_path), allowMissingColumns=True)
+
+
+def table_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of a freshly exported table and archive, sized and classed as Parquet or JSON."""
+    from galeforce.sources.files import table_file_inventory as inventory
+
+    res = _export(spark, tables_dir, "full", EXPORT_N)
+    root = res.table_path.rsplit("/", 1)[0]
+    return inventory(spark, root)
+
+
+def inspect_output_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export, then read the table back: files, rows per turbine, schema and first rows, as one summary."""
+    from galeforce.plans.inspect import inspect_table
+
+    res = _export(spark, tables_dir, "full", EXPORT_N)
+    return inspect_table(spark, res.table_path)

@@ -225,7 +225,7 @@ def flatten_record(nested: DataFrame, layout: str) -> DataFrame:
             info["enrichment_version"].alias("enrichment_version"),
             info["source"].alias("source"),
             info["processed_by"].alias("processed_by"),
-            F.coalesce(F.size("sensor_metadata"), F.lit(0)).cast("int").alias("sensor_count") if "sensor_metadata" in nested.columns else F.lit(0).alias("sensor_count"),
+            (F.when(F.col("sensor_metadata").isNull(), F.lit(0)).otherwise(F.size("sensor_metadata")) if "sensor_metadata" in nested.columns else F.lit(0)).cast("int").alias("sensor_count"),
             F.col("_part.has_environmental_data").alias("has_environmental_data"),
             F.col("_part.has_maintenance_data").alias("has_maintenance_data"),
             F.lit(RECORD_VERSION_FULL).alias("record_version"),
