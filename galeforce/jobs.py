@@ -568,3 +568,45 @@ def inspect_output_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     res = _export(spark, tables_dir, "full", EXPORT_N)
     return inspect_table(spark, res.table_path)
+
+
+# --- streaming -----------------------------------------------------------------------------------------
+
+
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from galeforce.sources.tables import table_path
+    from galeforce.streaming.sources import stream_table
+
+    return stream_table(spark, table_path(tables_dir, "telemetry_messages"), "telemetry_messages")
+
+
+def stream_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the message feed as a stream (corrupt bodies also quarantined); the decoded rows, read back."""
+    from galeforce.streaming import ingest
+
+    out = config.new_run_dir(spark, "stream_ingest")
+    q = ingest.start_ingest(_message_stream(spark, tables_dir), f"{out}/decoded", f"{out}/quarantine", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return ingest.read_decoded(spark, f"{out}/decoded")
+
+
+def stream_enrich_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich the message stream against the static register; the 27-column table, read back."""
+    from galeforce.streaming import enrich
+
+    out = config.new_run_dir(spark, "stream_enrich")
+    q = enrich.start_enrich(_message_stream(spark, tables_dir), _t(spark, tables_dir).turbines, out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return enrich.read_table(spark, out)
+
+
+def stream_step_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stateful step, cadence and ordering checks over the message stream, read back from the sink."""
+    from galeforce.streaming import step_checks
+
+    config.ship_package(spark)
+    out = config.new_run_dir(spark, "stream_step_checks")
+    decoded = decode(_message_stream(spark, tables_dir))
+    q = step_checks.start_step_checks(decoded, f"{out}/checks", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/checks")

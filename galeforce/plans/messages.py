@@ -70,6 +70,16 @@ def basic_records(decoded: DataFrame, turbines: DataFrame, run_ts: dt.datetime,
     become 0 or ''.  Quality is fixed at 1.0 and ``sql_metadata_loaded`` says
     whether the turbine was found.
     """
+    return stamp_basic(basic_enrich(decoded, turbines), run_ts, version)
+
+
+def stamp_basic(rows: DataFrame, run_ts: dt.datetime, version: str = config.ENRICHMENT_VERSION) -> DataFrame:
+    """Provenance of the basic profile: run time, its UTC date, quality 1.0 and the version."""
+    return records.stamp_provenance(rows, run_ts, version, config.ENRICHMENT_SOURCE, config.PROCESSED_BY, quality=F.lit(1.0))
+
+
+def basic_enrich(decoded: DataFrame, turbines: DataFrame) -> DataFrame:
+    """The part of :func:`basic_records` that does not depend on the run time (stream-safe)."""
     lk = dimensions.turbine_lookup(turbines).select(
         "turbine_id",
         F.col("turbine_name").alias("location_name"),
@@ -98,7 +108,6 @@ def basic_records(decoded: DataFrame, turbines: DataFrame, run_ts: dt.datetime,
             "nominal_power_kw": F.coalesce(F.col("nominal_power_kw"), F.lit(0).cast("bigint")),
         }
     )
-    j = records.stamp_provenance(j, run_ts, version, config.ENRICHMENT_SOURCE, config.PROCESSED_BY, quality=F.lit(1.0))
     return j.withColumn("record_id", tx.record_id_basic(F.col("turbine_id"), F.col("timestamp")))
 
 
