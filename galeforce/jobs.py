@@ -213,9 +213,9 @@ def build_enriched_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_enriched_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched view for the sample turbine, the key filter applied at the readings scan."""
+    """The enriched view for the sample turbine, the key filter applied at every input's scan."""
     t = _t(spark, tables_dir)
-    return ev.scan_enriched_view(ev.build_enriched_view(t.readings, t.turbines, t.weather, t.maintenance), SAMPLE_TURBINE)
+    return ev.build_enriched_view(t.readings, t.turbines, t.weather, t.maintenance, turbine_id=SAMPLE_TURBINE)
 
 
 # --- metrics and record fields ----------------------------------------------------------------------

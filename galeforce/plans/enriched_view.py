@@ -31,15 +31,22 @@ def build_enriched_view(
     source: str = config.ENRICHMENT_SOURCE,
     processed_by: str = config.PROCESSED_BY,
     keep: list[str] | None = None,
+    turbine_id: str | None = None,
 ) -> DataFrame:
     """One row per reading with the 42 view columns (plus any ``keep`` reading columns).
 
+    With ``turbine_id``, every input is filtered by that key at its own scan, so
+    a one-turbine view reads only that turbine's readings, weather and records.
+
     Metrics: three-phase calculated power, efficiency against nominal power,
     operational status and ``load_factor = output_power / max_power_limit``.
     Partition values are the reading's UTC date.  ``sql_metadata_loaded`` is
     added when ``keep`` asks for it.
     """
     keep = keep or []
+    if turbine_id is not None:
+        key = F.col("turbine_id") == F.lit(turbine_id)
+        readings, turbines, weather, maintenance = (df.where(key) for df in (readings, turbines, weather, maintenance))
     lookup = turbine_lookup(turbines).select(
         F.col("turbine_id").alias("_tid"),
         F.col("turbine_name").alias("location_name"),

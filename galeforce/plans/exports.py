@@ -93,10 +93,16 @@ def _archive_parts():
     return writers.parts_from_values(p["partition_year"], p["partition_month"], p["partition_day"], p["partition_turbine"])
 
 
-def latest_view(readings, turbines, weather, maintenance, n: int, labels: Labels) -> tuple[DataFrame, DataFrame]:
-    """Registered turbines' latest ``n`` readings, enriched into view rows (with ``rank``)."""
+def latest_readings(readings: DataFrame, turbines: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Registered turbines' latest ``n`` readings (with ``rank``), and the registered ids."""
     registered = turbines.select("turbine_id").distinct()
-    latest = series.latest_n_per_turbine(readings.join(registered, "turbine_id", "left_semi"), n)
+    return series.latest_n_per_turbine(readings.join(registered, "turbine_id", "left_semi"), n), registered
+
+
+def latest_view(readings, turbines, weather, maintenance, n: int, labels: Labels, latest: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Registered turbines' latest ``n`` readings, enriched into view rows (with ``rank``)."""
+    picked, registered = latest_readings(readings, turbines, n)
+    latest = picked if latest is None else latest
     view = build_enriched_view(latest, turbines, weather, maintenance, labels.version, labels.source, labels.processed_by, keep=["rank"])
     return view, registered
 
@@ -121,7 +127,19 @@ def export_latest(
         raise ValueError(profile)
     labels = labels or Labels()
     spark = readings.sparkSession
-    view, registered = latest_view(readings, turbines, weather, maintenance, n, labels)
+    # The picked rows (n per turbine) feed the lookups and both as-of joins; keep them for the run.
+    picked, _ = latest_readings(readings, turbines, n)
+    picked = picked.persist()
+    try:
+        return _export_picked(profile, picked, readings, turbines, weather, maintenance, out_dir, n, bridge, sensor_types,
+                              run_ts, seed, labels, table_format, spark)
+    finally:
+        picked.unpersist()
+
+
+def _export_picked(profile, picked, readings, turbines, weather, maintenance, out_dir, n, bridge, sensor_types, run_ts, seed, labels,
+                   table_format, spark) -> ExportResult:
+    view, registered = latest_view(readings, turbines, weather, maintenance, n, labels, latest=picked)
     maps = dimensions.sensor_map_by_turbine(bridge, sensor_types) if bridge is not None and sensor_types is not None else None
     positions = dimensions.distinct_turbine_ids(turbines) if profile == "varied" else None
     rows = enriched_records(view, profile, run_ts, seed, maps, positions, labels)
