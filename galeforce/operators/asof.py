@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.functions.timefmt import utc_date
+from galeforce.operators.buckets import auto_bucket_seconds
 from galeforce.schemas import MAINTENANCE_FIELDS, WEATHER_FIELDS
 
-DEFAULT_WEATHER_BUCKET_SECONDS = 86400
+# None picks the width from the readings (see galeforce.operators.buckets).
+DEFAULT_WEATHER_BUCKET_SECONDS = None
 
 
 def asof_weather(
     readings: DataFrame,
     weather: DataFrame,
-    bucket_seconds: int = DEFAULT_WEATHER_BUCKET_SECONDS,
+    bucket_seconds: int | None = DEFAULT_WEATHER_BUCKET_SECONDS,
     prefix: str = "",
 ) -> DataFrame:
     """Readings plus ``weather_observed_at`` and the seven weather fields of the match.
@@ -29,6 +31,10 @@ def asof_weather(
     at or before the reading time (same instant included); no tolerance.
     Readings with a NULL id or time get NULL weather.  One output row per reading.
     """
+    if bucket_seconds is None:
+        bucket_seconds = min(
+            auto_bucket_seconds(readings, "turbine_id", "timestamp"), auto_bucket_seconds(weather, "turbine_id", "observed_at")
+        )
     bucket_us = int(bucket_seconds) * 1_000_000
     cols = readings.columns
     wx = F.struct(F.col("observed_at").alias("weather_observed_at"), *[F.col(c) for c in WEATHER_FIELDS])

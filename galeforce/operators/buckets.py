@@ -1,0 +1,40 @@
+"""Choosing the time-bucket width of the per-turbine window jobs.
+
+Results of the bucketed jobs do not depend on the width; the width only bounds
+the work of one task, which holds one turbine's rows of one bucket.  The
+automatic width starts from an hour and halves down a ladder of divisors until
+the busiest (turbine, bucket) is expected to fit the per-task budget.  The
+count of the busiest hour is a partial aggregate over two columns, so it
+scales with the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BASE_SECONDS = 3600
+# Widths (seconds) the automatic choice may take, widest first; each divides the next wider one.
+LADDER = [3600, 1800, 900, 300, 60, 30, 10, 5, 1]
+DEFAULT_MAX_ROWS_PER_BUCKET = 2_000_000
+
+
+def busiest_bucket_rows(df: DataFrame, key: str, time_col: str, seconds: int = BASE_SECONDS) -> int:
+    """Rows of the busiest (key, bucket) of the given width."""
+    b = F.floor(F.unix_micros(time_col) / F.lit(seconds * 1_000_000))
+    counts = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).groupBy(F.col(key), b.alias("_b")).count()
+    top = counts.agg(F.max("count")).head()[0]
+    return int(top or 0)
+
+
+def auto_bucket_seconds(df: DataFrame, key: str, time_col: str, max_rows: int = DEFAULT_MAX_ROWS_PER_BUCKET) -> int:
+    """The widest ladder width whose busiest bucket is expected to hold at most ``max_rows`` rows."""
+    busiest = busiest_bucket_rows(df, key, time_col, BASE_SECONDS)
+    for width in LADDER:
+        if busiest * width / BASE_SECONDS <= max_rows:
+            return width
+    return LADDER[-1]
+
+
+def bucket_of(ts: Column, seconds: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000))

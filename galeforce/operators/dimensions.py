@@ -148,6 +148,11 @@ def catalogue_fallback(sensor_types: DataFrame) -> DataFrame:
     return best.select("parameter_name", *[F.col("_s")[c].alias(c) for c in ["sensor_type_id", "sensor_name", "unit_of_measurement", "description"]])
 
 
+def sorted_dimension(df: DataFrame, keys: list[str]) -> DataFrame:
+    """A dimension in ascending key order (NULL keys first)."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def distinct_turbine_ids(turbines: DataFrame) -> DataFrame:
     """Distinct register ids with their 1-based position in ascending (byte) order."""
     ids = turbines.select("turbine_id").distinct()

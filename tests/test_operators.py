@@ -164,3 +164,14 @@ def test_resolve_sensor_metadata_brute_force(spark, odd):
                 want.append((r.partitionId, r.sequenceNumber, m, cat[m], "SQL SensorTypes table"))
     got = [(r.partitionId, r.sequenceNumber, r.parameter_name, r.sensor_type_id, r.source) for r in jobs.resolve_sensor_metadata(spark, odd).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_auto_bucket_width_shrinks_for_busy_turbines(spark, odd):
+    from galeforce.operators.buckets import auto_bucket_seconds, busiest_bucket_rows
+
+    r = Tables(spark, odd).readings
+    busiest = busiest_bucket_rows(r, "turbine_id", "timestamp")
+    assert auto_bucket_seconds(r, "turbine_id", "timestamp", max_rows=busiest) == 3600
+    narrow = auto_bucket_seconds(r, "turbine_id", "timestamp", max_rows=1)
+    assert narrow < 3600
+    assert _rows(series.cadence_check(r, bucket_seconds=narrow)) == _rows(series.cadence_check(r, bucket_seconds=10**9))
