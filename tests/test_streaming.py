@@ -75,3 +75,22 @@ def test_stream_step_checks_hold_state_across_batches(spark, odd, scratch_dir):
     firsts = got.where(F.col("gap_seconds").isNull() & ~F.col("out_of_order")).groupBy("turbine_id").count()
     assert firsts.where("count > 1").count() == 0
     assert got.where("out_of_order and gap_seconds is not null").count() == 0
+
+
+def test_stream_step_flags_equal_batch_flags_in_one_batch(spark, odd, scratch_dir):
+    from galeforce.operators import series
+    from galeforce.schemas import MEASURES
+
+    config.ship_package(spark)
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    Tables(spark, odd).messages.coalesce(1).write.parquet(os.path.join(src, "all"))
+    step_checks.start_step_checks(decode_messages(_stream(spark, src)), f"{out}/checks", f"{out}/cp").awaitTermination()
+    got = spark.read.parquet(f"{out}/checks").select("turbine_id", "timestamp", *[f"step_{m}" for m in MEASURES], "gap_seconds")
+    dec = decode_messages(Tables(spark, odd).messages).where("not is_corrupt").select(
+        "turbine_id", "timestamp", *MEASURES, F.lit(None).cast("double").alias("data_quality_score"), F.lit(None).cast("string").alias("sensor_status")
+    )
+    steps = series.step_change_check(dec).select("turbine_id", "timestamp", *[f"step_{m}" for m in MEASURES])
+    gaps = series.cadence_check(dec).select("turbine_id", "timestamp", "gap_seconds")
+    assert got.count() == steps.count()
+    assert got.drop("gap_seconds").exceptAll(steps).count() == 0
+    assert got.select("turbine_id", "timestamp", "gap_seconds").exceptAll(gaps).count() == 0
