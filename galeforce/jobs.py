@@ -471,16 +471,7 @@ def export_latest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = _export(spark, tables_dir, "clean", EXPORT_N)
     if not all(o.ok for o in res.outcomes):
         raise RuntimeError(str(res.outcomes))
-    return read_archive(spark, res.archive_path, _clean_schema(spark, tables_dir))
-
-
-def _clean_schema(spark, tables_dir):
-    from galeforce.plans.exports import Labels, enriched_records, latest_view
-
-    t = _t(spark, tables_dir)
-    view, _ = latest_view(t.readings, t.turbines, t.weather, t.maintenance, 1, Labels())
-    maps = dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types)
-    return records.nest_for_export(enriched_records(view, "clean", config.DEFAULT_RUN_TS, sensor_maps=maps), "clean").drop("_part").schema
+    return read_archive(spark, res.archive_path, res.extra["archive_schema"])
 
 
 def export_latest_full(spark: SparkSession, tables_dir: str) -> DataFrame:

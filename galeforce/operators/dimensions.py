@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from galeforce.operators.positions import with_position
 
@@ -18,6 +19,19 @@ TURBINE_FIELDS = [
     "status",
 ]
 SENSOR_ENTRY_FIELDS = ["sensor_name", "unit_of_measurement", "description", "sensor_type_id", "turbine_sensor_id"]
+# parameter name -> describing sensor of one turbine
+SENSOR_MAP_TYPE = T.MapType(
+    T.StringType(),
+    T.StructType(
+        [
+            T.StructField("sensor_name", T.StringType()),
+            T.StructField("unit_of_measurement", T.StringType()),
+            T.StructField("description", T.StringType()),
+            T.StructField("sensor_type_id", T.LongType()),
+            T.StructField("turbine_sensor_id", T.LongType()),
+        ]
+    ),
+)
 
 
 def normalize_turbines(turbines: DataFrame) -> DataFrame:

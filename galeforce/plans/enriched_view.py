@@ -19,7 +19,7 @@ from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.timefmt import utc_wall_clock
 from galeforce.operators.asof import asof_maintenance, asof_weather
 from galeforce.operators.dimensions import turbine_lookup
-from galeforce.schemas import ENRICHED_VIEW, MAINTENANCE_FIELDS, WEATHER_FIELDS
+from galeforce.schemas import ENRICHED_VIEW
 
 
 def build_enriched_view(
@@ -81,7 +81,6 @@ def build_enriched_view(
         }
     )
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ENRICHED_VIEW.fields]
-    assert all(c in r.columns for c in WEATHER_FIELDS + MAINTENANCE_FIELDS)
     return r.select(*cols, *keep)
 
 

@@ -76,7 +76,7 @@ def enriched_records(
         df = df.withColumns({c: F.col(f"_j_{c}") for c in augment.JITTER_PERCENTS}).drop(*[f"_j_{c}" for c in augment.JITTER_PERCENTS])
     if "sensor_metadata" in records.PROFILE_GROUPS[profile]:
         if sensor_maps is None:
-            df = df.withColumns({"sensor_metadata": F.lit(None), "sensor_count": F.lit(0)})
+            df = df.withColumns({"sensor_metadata": F.lit(None).cast(dimensions.SENSOR_MAP_TYPE), "sensor_count": F.lit(0)})
         else:
             df = df.join(sensor_maps, "turbine_id", "left")
         df = df.withColumn("sensor_count", F.coalesce("sensor_count", F.lit(0)))
@@ -174,4 +174,4 @@ def _export_picked(profile, picked, readings, turbines, weather, maintenance, ou
     if not all(o.ok for o in outcomes):
         failed = rows.select("turbine_id").distinct()
     report = reports.run_report(registered, written, failed)
-    return ExportResult(outcomes, report, table_path, archive_path)
+    return ExportResult(outcomes, report, table_path, archive_path, {"archive_schema": nested.drop("_part").schema})
