@@ -45,7 +45,9 @@ def resolve_sensor_metadata(decoded: DataFrame, bridge: DataFrame, sensor_types:
     fallback is the lowest catalogue type for the exact parameter name, tagged
     with its source.  Measures with neither give no row.
     """
-    long = measures_long(decoded.where(~F.col("is_corrupt")), keys)
+    # Corrupt bodies decode to NULL measures, so they give no rows here.  (Filtering on
+    # is_corrupt first would be pushed below the decode and parse every body twice.)
+    long = measures_long(decoded, keys)
     own = sensor_map_entries(bridge, sensor_types).select(
         F.col("turbine_id").alias("_tid"),
         F.col("parameter_name").alias("_pn"),
