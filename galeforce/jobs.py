@@ -20,7 +20,7 @@ from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.timefmt import iso_date_or_empty, iso_utc_micros
 from galeforce.operators import asof, augment, checks, dimensions, lookups, records, reports, series
 from galeforce.plans import enriched_view as ev
-from galeforce.schemas import MEASURES, READINGS
+from galeforce.schemas import READINGS
 from galeforce.sources.messages import decode_messages as decode
 from galeforce.sources.tables import Tables
 
