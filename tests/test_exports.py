@@ -119,3 +119,34 @@ def test_missing_table_stops_snapshots_before_writing(spark, scratch_dir):
     with pytest.raises(LookupError):
         refresh_dimension_snapshots(spark, scratch_dir, os.path.join(scratch_dir, "out"))
     assert not os.path.exists(os.path.join(scratch_dir, "out"))
+
+
+def test_clean_profile_overwrites_text_and_keeps_partition_metadata(spark, odd):
+    docs = jobs.export_latest_clean(spark, odd)
+    assert {"sensor_metadata", "_delta_metadata", "environmental_data", "maintenance_data"} <= set(docs.columns)
+    notes = {r[0] for r in docs.select("maintenance_data.maintenance_notes").distinct().collect()}
+    assert notes == {"Regular maintenance completed successfully"}
+    techs = docs.select("turbine_id", "maintenance_data.technician_name").collect()
+    assert all(r.technician_name == "Technician_" + r.turbine_id[-1] for r in techs)
+    meta = docs.select("_delta_metadata.*").collect()
+    assert all(m.file_format == "json" and m.partition_turbine for m in meta)
+
+
+def test_varied_profile_stays_within_noise_and_time_bounds(spark, odd):
+    t = Tables(spark, odd)
+    res = exports.export_latest("varied", t.readings, t.turbines, t.weather, t.maintenance,
+                                config.new_run_dir(spark, "varied_test"), n=12)
+    varied = spark.read.parquet(res.table_path)
+    view, _ = exports.latest_view(t.readings, t.turbines, t.weather, t.maintenance, 12, exports.Labels())
+    base = records.fill_view_defaults(view, config.DEFAULT_RUN_TS).select(
+        "turbine_id", "rank", F.col("output_power").alias("p0"), F.col("power_factor").alias("pf0"))
+    pos = jobs.distinct_turbine_ids(spark, odd)
+    j = varied.join(pos, "turbine_id")
+    lo = config.DEFAULT_RUN_TS.replace(tzinfo=None)
+    start = F.lit(lo).cast("timestamp") - F.expr("INTERVAL 3 HOURS") + F.expr("INTERVAL 30 MINUTES") * (F.col("position") - 1)
+    assert j.where((F.col("timestamp") < start - F.expr("INTERVAL 2 MINUTES"))
+                   | (F.col("timestamp") > start + F.expr("INTERVAL 110 MINUTES") + F.expr("INTERVAL 179 SECONDS"))).count() == 0
+    per_turbine = base.groupBy("turbine_id").agg(F.max(F.abs("p0")).alias("pmax"))
+    chk = varied.join(per_turbine, "turbine_id")
+    assert chk.where(F.abs("output_power") > F.col("pmax") * 1.1 + 0.005).count() == 0
+    assert res.report.where("turbine_id is null").head().records == varied.count()
