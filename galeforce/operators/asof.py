@@ -32,9 +32,7 @@ def asof_weather(
     Readings with a NULL id or time get NULL weather.  One output row per reading.
     """
     if bucket_seconds is None:
-        bucket_seconds = min(
-            auto_bucket_seconds(readings, "turbine_id", "timestamp"), auto_bucket_seconds(weather, "turbine_id", "observed_at")
-        )
+        bucket_seconds = auto_bucket_seconds(readings, "turbine_id", "timestamp", more=[(weather, "turbine_id", "observed_at")])
     bucket_us = int(bucket_seconds) * 1_000_000
     cols = readings.columns
     wx = F.struct(F.col("observed_at").alias("weather_observed_at"), *[F.col(c) for c in WEATHER_FIELDS])

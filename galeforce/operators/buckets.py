@@ -19,17 +19,32 @@ LADDER = [3600, 1800, 900, 300, 60, 30, 10, 5, 1]
 DEFAULT_MAX_ROWS_PER_BUCKET = 2_000_000
 
 
-def busiest_bucket_rows(df: DataFrame, key: str, time_col: str, seconds: int = BASE_SECONDS) -> int:
-    """Rows of the busiest (key, bucket) of the given width."""
-    b = F.floor(F.unix_micros(time_col) / F.lit(seconds * 1_000_000))
-    counts = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).groupBy(F.col(key), b.alias("_b")).count()
-    top = counts.agg(F.max("count")).head()[0]
+def _keyed_times(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(F.col(key).alias("_k"), F.col(time_col).alias("_t"))
+
+
+def busiest_bucket_rows(df: DataFrame, key: str, time_col: str, seconds: int = BASE_SECONDS, *more: tuple[DataFrame, str, str]) -> int:
+    """Rows of the busiest (key, bucket) of the given width, over ``df`` and any ``more`` (frame, key, time) inputs."""
+    rows = _keyed_times(df, key, time_col)
+    for other, k, t in more:
+        rows = rows.unionByName(_keyed_times(other, k, t))
+    b = F.floor(F.unix_micros("_t") / F.lit(seconds * 1_000_000))
+    top = rows.groupBy("_k", b.alias("_b")).count().agg(F.max("count")).head()[0]
     return int(top or 0)
 
 
-def auto_bucket_seconds(df: DataFrame, key: str, time_col: str, max_rows: int = DEFAULT_MAX_ROWS_PER_BUCKET) -> int:
-    """The widest ladder width whose busiest bucket is expected to hold at most ``max_rows`` rows."""
-    busiest = busiest_bucket_rows(df, key, time_col, BASE_SECONDS)
+def auto_bucket_seconds(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    max_rows: int = DEFAULT_MAX_ROWS_PER_BUCKET,
+    more: list[tuple[DataFrame, str, str]] | None = None,
+) -> int:
+    """The widest ladder width whose busiest bucket is expected to hold at most ``max_rows`` rows.
+
+    ``more`` adds other (frame, key, time) inputs whose rows share the buckets.
+    """
+    busiest = busiest_bucket_rows(df, key, time_col, BASE_SECONDS, *(more or []))
     for width in LADDER:
         if busiest * width / BASE_SECONDS <= max_rows:
             return width
