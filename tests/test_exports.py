@@ -150,3 +150,34 @@ def test_varied_profile_stays_within_noise_and_time_bounds(spark, odd):
     chk = varied.join(per_turbine, "turbine_id")
     assert chk.where(F.abs("output_power") > F.col("pmax") * 1.1 + 0.005).count() == 0
     assert res.report.where("turbine_id is null").head().records == varied.count()
+
+
+def test_inspection_counts_equal_reported_counts(spark, odd):
+    from galeforce.plans.inspect import inspect_table
+
+    res = jobs._export(spark, odd, "full", 1)
+    summary = inspect_table(spark, res.table_path)
+    seen = {r.name: int(r.value) for r in summary.where("section = 'turbine'").collect()}
+    reported = {r.turbine_id: r.records for r in res.report.where("turbine_id is not null and records > 0").collect()}
+    assert seen == reported
+    sections = {r.section for r in summary.select("section").distinct().collect()}
+    assert {"file", "class", "turbine", "column", "preview"} <= sections
+
+
+def test_commit_log_actions_are_rows_with_versions(spark, scratch_dir):
+    import json as _json
+
+    from galeforce.sources.files import read_commit_log
+
+    log = os.path.join(scratch_dir, "t", "_delta_log")
+    os.makedirs(log)
+    # Made-up two-commit log for the test.
+    commits = [
+        [{"commitInfo": {"operation": "WRITE"}}, {"metaData": {"id": "x"}}, {"add": {"path": "a.parquet", "size": 10}}],
+        [{"commitInfo": {"operation": "WRITE"}}, {"add": {"path": "b.parquet", "size": 20}}],
+    ]
+    for v, actions in enumerate(commits):
+        with open(os.path.join(log, f"{v:020d}.json"), "w") as f:
+            f.write("\n".join(_json.dumps(a) for a in actions) + "\n")
+    rows = read_commit_log(spark, os.path.join(scratch_dir, "t")).orderBy("version", "action").collect()
+    assert [(r.version, r.action) for r in rows] == [(0, "add"), (0, "commitInfo"), (0, "metaData"), (1, "add"), (1, "commitInfo")]
