@@ -20,29 +20,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables of one folder."""
+    """Accessors for the input tables of one folder; each table is opened (and listed) once."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        self._opened: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.dir, name)
+        return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.dir, name)
+            return self.table(name)
         raise AttributeError(name)
 
     @property
     def readings(self) -> DataFrame:
-        return read_table(self.spark, self.dir, "telemetry_readings")
+        return self.table("telemetry_readings")
 
     @property
     def messages(self) -> DataFrame:
-        return read_table(self.spark, self.dir, "telemetry_messages")
+        return self.table("telemetry_messages")
 
     @property
     def weather(self) -> DataFrame:
-        return read_table(self.spark, self.dir, "weather_observations")
+        return self.table("weather_observations")
 
     @property
     def maintenance(self) -> DataFrame:
-        return read_table(self.spark, self.dir, "maintenance_log")
+        return self.table("maintenance_log")

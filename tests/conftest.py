@@ -50,9 +50,7 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()
