@@ -115,6 +115,13 @@ def sensor_map_by_turbine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.sensor_map_entries(t.turbine_sensors, t.sensor_types)
 
 
+def sensor_coverage_by_turbine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered turbine and measure: described by an own sensor, the catalogue, or nothing."""
+    t = _t(spark, tables_dir)
+    registered = t.turbines.select("turbine_id").distinct()
+    return lookups.sensor_coverage(registered, t.turbine_sensors, t.sensor_types)
+
+
 def distinct_turbine_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register ids in ascending order with their position."""
     return dimensions.distinct_turbine_ids(_t(spark, tables_dir).turbines)
@@ -200,6 +207,12 @@ def asof_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.asof_weather(t.readings.select("turbine_id", "timestamp", "output_power"), t.weather)
 
 
+def stale_weather_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per turbine and day: readings whose as-of weather match is missing or more than 3 hours old."""
+    t = _t(spark, tables_dir)
+    return asof.weather_staleness(t.readings, t.weather)
+
+
 def asof_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored reading with the turbine's latest maintenance record on or before its day."""
     t = _t(spark, tables_dir)

@@ -24,8 +24,12 @@ def asof_weather(
     weather: DataFrame,
     bucket_seconds: int | None = DEFAULT_WEATHER_BUCKET_SECONDS,
     prefix: str = "",
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """Readings plus ``weather_observed_at`` and the seven weather fields of the match.
+    """Readings plus ``weather_observed_at`` and the weather fields of the match.
+
+    ``fields`` names the weather fields to attach (all seven by default); only
+    those columns are read and carried through the shuffle.
 
     The match is the same turbine's observation with the greatest ``observed_at``
     at or before the reading time (same instant included); no tolerance.
@@ -35,7 +39,8 @@ def asof_weather(
         bucket_seconds = auto_bucket_seconds(readings, "turbine_id", "timestamp", more=[(weather, "turbine_id", "observed_at")])
     bucket_us = int(bucket_seconds) * 1_000_000
     cols = readings.columns
-    wx = F.struct(F.col("observed_at").alias("weather_observed_at"), *[F.col(c) for c in WEATHER_FIELDS])
+    fields = WEATHER_FIELDS if fields is None else fields
+    wx = F.struct(F.col("observed_at").alias("weather_observed_at"), *[F.col(c) for c in fields])
     wx_type = weather.select(wx.alias("w")).schema["w"].dataType
 
     valid = F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()
@@ -70,11 +75,11 @@ def asof_weather(
     )
 
     matched = inside.join(carry, ["_k", "_b"], "left").withColumn("_m", F.coalesce("_in", "_carry"))
-    out_fields = [F.col("_m")[f].alias(prefix + f) for f in ["weather_observed_at", *WEATHER_FIELDS]]
+    out_fields = [F.col("_m")[f].alias(prefix + f) for f in ["weather_observed_at", *fields]]
     good = matched.select(*[F.col(c) for c in cols], *out_fields)
     bad = readings.where(~valid).select(
         *[F.col(c) for c in cols],
-        *[F.lit(None).cast(wx_type[f].dataType).alias(prefix + f) for f in ["weather_observed_at", *WEATHER_FIELDS]],
+        *[F.lit(None).cast(wx_type[f].dataType).alias(prefix + f) for f in ["weather_observed_at", *fields]],
     )
     return good.unionByName(bad)
 
@@ -121,3 +126,32 @@ def asof_maintenance(readings: DataFrame, maintenance: DataFrame) -> DataFrame:
         F.col("_m")["maintenance_id"].alias("maintenance_id"),
         *[F.col("_m")[f].alias(f) for f in MAINTENANCE_FIELDS],
     )
+
+
+# A weather match older than this is stale: 1.5 times the usual two-hour observation interval.
+DEFAULT_STALE_AFTER_SECONDS = 3 * 3600
+
+
+def weather_staleness(readings: DataFrame, weather: DataFrame, stale_after_s: float = DEFAULT_STALE_AFTER_SECONDS) -> DataFrame:
+    """Per turbine and UTC day of the reading: how fresh the as-of weather match is.
+
+    Readings with a NULL id or time are left out.  ``matched`` counts readings
+    with an observation at or before their time, ``stale`` those whose match is
+    more than ``stale_after_s`` seconds older, and ``max_age_seconds`` is the
+    oldest match's age.  Only the key and time columns reach the as-of join,
+    and the final counts are partial aggregates, so a busy turbine-day is
+    reduced map-side before its shuffle.
+    """
+    keyed = readings.where(F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()).select("turbine_id", "timestamp")
+    matched = asof_weather(keyed, weather, fields=[])
+    age = (F.unix_micros("timestamp") - F.unix_micros("weather_observed_at")).cast("double") / F.lit(1e6)
+    return (
+        matched.select("turbine_id", utc_date(F.col("timestamp")).alias("day"), age.alias("_age"))
+        .groupBy("turbine_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count("_age").alias("matched"),
+            F.count(F.when(F.col("_age") > F.lit(float(stale_after_s)), True)).alias("stale"),
+            F.max("_age").alias("max_age_seconds"),
+        )
+    )

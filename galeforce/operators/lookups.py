@@ -73,3 +73,44 @@ def resolve_sensor_metadata(decoded: DataFrame, bridge: DataFrame, sensor_types:
         F.when(F.col("_own").isNull(), F.lit(CATALOGUE_SOURCE)).alias("source"),
     )
     return out
+
+
+COVERAGE_OWN = "own"
+COVERAGE_CATALOGUE = "catalogue"
+COVERAGE_NONE = "none"
+
+
+def sensor_coverage(registered: DataFrame, bridge: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    """Per registered turbine and measure: is it described by an own sensor, the catalogue, or nothing?
+
+    ``registered`` holds distinct turbine ids.  Each id is paired with the six
+    measures (a fixed six-fold expansion, not a join), then looked up the same
+    way :func:`resolve_sensor_metadata` describes a present measure: the
+    turbine's own sensor (lowest type id, then bridge id), else the catalogue's
+    lowest type id for the exact parameter name.  Both lookup sides are
+    aggregates over the dimensions, joined on equal keys.
+    """
+    grid = registered.select("turbine_id", F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("parameter_name"))
+    own = sensor_map_entries(bridge, sensor_types).select(
+        F.col("turbine_id").alias("_tid"),
+        F.col("parameter_name").alias("_pn"),
+        F.struct("sensor_type_id", "sensor_name", "turbine_sensor_id").alias("_own"),
+    )
+    cat = catalogue_fallback(sensor_types).select(
+        F.col("parameter_name").alias("_cp"), F.struct("sensor_type_id", "sensor_name").alias("_cat")
+    )
+    j = grid.join(own, (grid["turbine_id"] == own["_tid"]) & (grid["parameter_name"] == own["_pn"]), "left")
+    j = j.join(cat, j["parameter_name"] == cat["_cp"], "left")
+    coverage = (
+        F.when(F.col("_own").isNotNull(), F.lit(COVERAGE_OWN))
+        .when(F.col("_cat").isNotNull(), F.lit(COVERAGE_CATALOGUE))
+        .otherwise(F.lit(COVERAGE_NONE))
+    )
+    return j.select(
+        "turbine_id",
+        "parameter_name",
+        coverage.alias("coverage"),
+        F.coalesce(F.col("_own.sensor_type_id"), F.col("_cat.sensor_type_id")).alias("sensor_type_id"),
+        F.coalesce(F.col("_own.sensor_name"), F.col("_cat.sensor_name")).alias("sensor_name"),
+        F.col("_own.turbine_sensor_id").alias("turbine_sensor_id"),
+    )

@@ -175,3 +175,61 @@ def test_auto_bucket_width_shrinks_for_busy_turbines(spark, odd):
     narrow = auto_bucket_seconds(r, "turbine_id", "timestamp", max_rows=1)
     assert narrow < 3600
     assert _rows(series.cadence_check(r, bucket_seconds=narrow)) == _rows(series.cadence_check(r, bucket_seconds=10**9))
+
+
+def test_sensor_coverage_classes(spark):
+    from galeforce.operators import lookups
+    from galeforce.schemas import SENSOR_TYPES, TURBINE_SENSORS
+
+    # Made-up catalogue: two voltage types, a parameter name with a trailing space, no current entry.
+    cat = spark.createDataFrame(
+        [
+            (20, "V-b", "voltage", None, "V", None, None, None, None),
+            (10, "V-a", "voltage", None, "V", None, None, None, None),
+            (30, "P", "output_power", None, "kW", None, None, None, None),
+            (40, "PF", "power_factor ", None, "", None, None, None, None),
+            (50, "RPM", "rotor_rpm", None, "rpm", None, None, None, None),
+            (60, "LIM", "max_power_limit", None, "kW", None, None, None, None),
+        ],
+        SENSOR_TYPES,
+    )
+    # T1 has both voltage types (two bridge rows for type 20) and an output power sensor; T9 is not registered.
+    bridge = spark.createDataFrame([(3, "T1", 20), (2, "T1", 20), (5, "T1", 10), (6, "T1", 30), (7, "T9", 50)], TURBINE_SENSORS)
+    registered = spark.createDataFrame([("T1",), ("T2",)], "turbine_id string")
+    got = {(r.turbine_id, r.parameter_name): (r.coverage, r.sensor_type_id, r.sensor_name, r.turbine_sensor_id)
+           for r in lookups.sensor_coverage(registered, bridge, cat).collect()}
+    assert len(got) == 12
+    assert got[("T1", "voltage")] == ("own", 10, "V-a", 5)
+    assert got[("T1", "output_power")] == ("own", 30, "P", 6)
+    assert got[("T1", "rotor_rpm")] == ("catalogue", 50, "RPM", None)
+    assert got[("T2", "voltage")] == ("catalogue", 10, "V-a", None)
+    assert got[("T2", "current")] == ("none", None, None, None)
+    assert got[("T2", "power_factor")] == ("none", None, None, None)
+
+
+def test_weather_staleness_edges(spark):
+    ts = dt.datetime
+    readings = spark.createDataFrame(
+        [
+            ("T1", ts(2024, 1, 1, 3, 30, 0)),  # latest observation (00:30) exactly 3 h earlier: not stale
+            ("T1", ts(2024, 1, 1, 3, 30, 1)),  # 3 h 1 s: stale
+            ("T1", ts(2024, 1, 1, 0, 30)),  # same instant as an observation: age 0
+            ("T1", ts(2023, 12, 31, 23, 0)),  # before any observation: unmatched, other day
+            ("T2", ts(2024, 1, 1, 5, 0)),  # no weather for T2 at all
+            (None, ts(2024, 1, 1, 5, 0)),
+            ("T1", None),
+        ],
+        "turbine_id string, timestamp timestamp",
+    )
+    weather = spark.createDataFrame(
+        [("T1", ts(2024, 1, 1, 0, 0)), ("T1", ts(2024, 1, 1, 0, 30)), ("T3", ts(2024, 1, 1, 4, 0))], "turbine_id string, observed_at timestamp"
+    )
+    from galeforce.schemas import WEATHER
+
+    weather = weather.select(*[F.col(f.name) if f.name in weather.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in WEATHER.fields])
+    got = {(r.turbine_id, r.day): (r.readings, r.matched, r.stale, r.max_age_seconds) for r in asof.weather_staleness(readings, weather).collect()}
+    assert got == {
+        ("T1", dt.date(2024, 1, 1)): (3, 3, 1, 3 * 3600 + 1.0),
+        ("T1", dt.date(2023, 12, 31)): (1, 0, 0, None),
+        ("T2", dt.date(2024, 1, 1)): (1, 0, 0, None),
+    }
