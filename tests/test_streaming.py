@@ -94,3 +94,22 @@ def test_stream_step_flags_equal_batch_flags_in_one_batch(spark, odd, scratch_di
     assert got.count() == steps.count()
     assert got.drop("gap_seconds").exceptAll(steps).count() == 0
     assert got.select("turbine_id", "timestamp", "gap_seconds").exceptAll(gaps).count() == 0
+
+
+def test_byte_limit_splits_a_backlog_into_batches(spark, odd, scratch_dir):
+    from galeforce.streaming.sources import stream_table
+
+    parts = _split_feed(spark, odd, os.path.join(scratch_dir, "parts"), 3)
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    for i, p in enumerate(parts):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(src, f"f{i}.parquet"))
+    # A limit below one file's size admits one file per micro-batch.
+    stream = stream_table(spark, src, "telemetry_messages", max_bytes_per_trigger=1)
+    q = stream.writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start()
+    q.awaitTermination()
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 3
+    assert spark.read.parquet(f"{out}/rows").count() == Tables(spark, odd).messages.count()
