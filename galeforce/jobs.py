@@ -219,6 +219,12 @@ def asof_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.asof_maintenance(t.readings.select("turbine_id", "timestamp", "output_power"), t.maintenance)
 
 
+def overdue_maintenance_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per turbine and day: readings taken after the matched maintenance record's next due date."""
+    t = _t(spark, tables_dir)
+    return asof.maintenance_overdue(t.readings, t.maintenance)
+
+
 def build_enriched_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 42-column enriched view over all stored readings."""
     t = _t(spark, tables_dir)

@@ -155,3 +155,29 @@ def weather_staleness(readings: DataFrame, weather: DataFrame, stale_after_s: fl
             F.max("_age").alias("max_age_seconds"),
         )
     )
+
+
+def maintenance_overdue(readings: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Per turbine and UTC day of the reading: readings taken after their maintenance was due.
+
+    Each reading is matched as in :func:`asof_maintenance`; it is overdue when its
+    day is after the matched record's ``next_maintenance_date``.  Readings with a
+    NULL id or time are left out; a match without a due date is never overdue.
+    ``max_days_overdue`` is NULL for a day without overdue readings.  Only key
+    and time columns of the readings reach the join, and the counts are partial
+    aggregates.
+    """
+    keyed = readings.where(F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()).select("turbine_id", "timestamp")
+    matched = asof_maintenance(keyed, maintenance)
+    day = utc_date(F.col("timestamp"))
+    late = F.datediff(day, F.col("next_maintenance_date"))
+    return (
+        matched.select("turbine_id", day.alias("day"), "maintenance_id", late.alias("_late"))
+        .groupBy("turbine_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count("maintenance_id").alias("matched"),
+            F.count(F.when(F.col("_late") > 0, True)).alias("overdue"),
+            F.max(F.when(F.col("_late") > 0, F.col("_late"))).alias("max_days_overdue"),
+        )
+    )

@@ -233,3 +233,39 @@ def test_weather_staleness_edges(spark):
         ("T1", dt.date(2023, 12, 31)): (1, 0, 0, None),
         ("T2", dt.date(2024, 1, 1)): (1, 0, 0, None),
     }
+
+
+def test_maintenance_overdue_edges(spark):
+    from galeforce.schemas import MAINTENANCE
+
+    d, ts = dt.date, dt.datetime
+    # Made-up maintenance records: (id, turbine, last date, next date, recorded at).
+    recs = [
+        (1, "T1", d(2024, 1, 1), d(2024, 1, 10), ts(2024, 1, 1, 8)),
+        (2, "T1", d(2024, 1, 1), d(2024, 1, 5), ts(2024, 1, 1, 9)),  # same date, recorded later: wins
+        (3, "T2", d(2024, 1, 1), None, ts(2024, 1, 1, 9)),  # no due date: never overdue
+    ]
+    maintenance = spark.createDataFrame(
+        [(i, t, None, last, nxt, None, None, None, None, rec) for i, t, last, nxt, rec in recs], MAINTENANCE
+    )
+    readings = spark.createDataFrame(
+        [
+            ("T1", ts(2024, 1, 5, 23, 59)),  # on the due date: not overdue
+            ("T1", ts(2024, 1, 6, 0, 0)),  # one day past
+            ("T1", ts(2024, 1, 8, 12, 0)),  # three days past
+            ("T1", ts(2023, 12, 31, 12, 0)),  # before any record: unmatched
+            ("T2", ts(2024, 2, 1, 0, 0)),
+            (None, ts(2024, 1, 6)),
+            ("T1", None),
+        ],
+        "turbine_id string, timestamp timestamp",
+    )
+    got = {(r.turbine_id, r.day): (r.readings, r.matched, r.overdue, r.max_days_overdue)
+           for r in asof.maintenance_overdue(readings, maintenance).collect()}
+    assert got == {
+        ("T1", d(2024, 1, 5)): (1, 1, 0, None),
+        ("T1", d(2024, 1, 6)): (1, 1, 1, 1),
+        ("T1", d(2024, 1, 8)): (1, 1, 1, 3),
+        ("T1", d(2023, 12, 31)): (1, 0, 0, None),
+        ("T2", d(2024, 2, 1)): (1, 1, 0, None),
+    }
