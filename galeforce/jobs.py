@@ -357,6 +357,11 @@ def enqueue_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.enqueue_lag_profile(decode(_t(spark, tables_dir).messages))
 
 
+def message_feed_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message partition: replayed copies and sequence numbers that never arrived."""
+    return reports.feed_completeness(_t(spark, tables_dir).messages)
+
+
 def resolve_sensor_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The describing sensor of each measure present in each decoded message."""
     t = _t(spark, tables_dir)

@@ -78,3 +78,31 @@ def enqueue_lag_profile(decoded: DataFrame) -> DataFrame:
         F.max("lag_ms").alias("max_lag_ms"),
         F.count_if(F.col("lag_ms") > LATE_AFTER_MS).cast("bigint").alias("late_messages"),
     )
+
+
+def feed_completeness(envelopes: DataFrame) -> DataFrame:
+    """Per message partition: rows, distinct sequence numbers, replayed copies and sequence gaps.
+
+    Envelopes equal in (partitionId, sequenceNumber) are copies of one message,
+    so ``replayed_copies`` is rows minus distinct sequence numbers, and
+    ``missing_sequences`` counts the numbers between the first and last that
+    never arrived.  The distinct count is planned as two aggregations -- first
+    on (partition, sequence number), then on the partition -- so a partition
+    holding most of the feed is spread over many tasks before it is counted.
+    """
+    seq = F.col("sequenceNumber")
+    summary = envelopes.groupBy("partitionId").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct(seq).alias("distinct_messages"),
+        F.min(seq).alias("first_sequence"),
+        F.max(seq).alias("last_sequence"),
+    )
+    return summary.select(
+        "partitionId",
+        "messages",
+        "distinct_messages",
+        (F.col("messages") - F.col("distinct_messages")).alias("replayed_copies"),
+        "first_sequence",
+        "last_sequence",
+        (F.col("last_sequence") - F.col("first_sequence") + F.lit(1) - F.col("distinct_messages")).alias("missing_sequences"),
+    )

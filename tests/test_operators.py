@@ -269,3 +269,16 @@ def test_maintenance_overdue_edges(spark):
         ("T1", d(2023, 12, 31)): (1, 0, 0, None),
         ("T2", d(2024, 2, 1)): (1, 1, 0, None),
     }
+
+
+def test_feed_completeness_counts_copies_and_gaps(spark):
+    from galeforce.schemas import MESSAGES
+
+    # Made-up envelopes: partition a has 1 three times and never 2 or 3; b has one message.
+    rows = [("a", 0), ("a", 1), ("a", 1), ("a", 1), ("a", 4), ("b", 7)]
+    fields = [f.name for f in MESSAGES.fields]
+    env = spark.createDataFrame(
+        [tuple({"partitionId": p, "sequenceNumber": q, "body": "{}", "offset": str(q)}.get(f) for f in fields) for p, q in rows], MESSAGES
+    )
+    got = {r.partitionId: tuple(r)[1:] for r in reports.feed_completeness(env).collect()}
+    assert got == {"a": (5, 3, 2, 0, 4, 2), "b": (1, 1, 0, 7, 7, 0)}
