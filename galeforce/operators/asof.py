@@ -3,7 +3,9 @@
 Spark has no native as-of join.  Both joins here are built from an equi-join
 on (turbine, time bucket) plus a carry-forward over a small per-bucket table,
 so no turbine's history is ever processed by a single task and no reading is
-compared with more than its own bucket's candidates.
+compared with more than its own bucket's candidates.  The freshness summaries
+(:func:`weather_staleness`, :func:`maintenance_overdue`) run the same joins over
+key and time columns only and reduce them per turbine and day.
 """
 
 from __future__ import annotations
