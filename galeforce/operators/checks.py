@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galeforce.functions.metrics import blended_current, implied_current
 from galeforce.functions.numeric import nan_to_null, round_exact
-from galeforce.operators.dimensions import catalogue_fallback, sensor_map_entries
+from galeforce.operators.dimensions import broadcast_if_small, catalogue_fallback, sensor_map_entries
 from galeforce.schemas import MEASURES
 
 # Reporting precision of each measure, in decimals.
@@ -50,6 +50,7 @@ def range_check(readings: DataFrame, bridge: DataFrame, sensor_types: DataFrame)
         .join(bounds, "sensor_type_id")
         .select(F.col("parameter_name").alias("_cp"), F.struct("sensor_type_id", "min_value", "max_value").alias("_cat"))
     )
+    own, cat = broadcast_if_small(own), broadcast_if_small(cat)
     j = long.join(own, (long["turbine_id"] == own["_tid"]) & (long["parameter_name"] == own["_pn"]), "left")
     j = j.join(cat, j["parameter_name"] == cat["_cp"], "left")
     b = F.coalesce("_own", "_cat")

@@ -34,6 +34,24 @@ SENSOR_MAP_TYPE = T.MapType(
 )
 
 
+# Largest lookup (rows) derived from the dimensions that is broadcast once its size is checked.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    For lookups that the dimensions yield through joins and aggregates: Spark
+    estimates a join's size as the product of its inputs, so it plans a shuffle
+    join against the facts even when the lookup is tiny, and by the time AQE
+    sees the real size the facts are already shuffled.  The check counts at
+    most ``max_rows + 1`` rows of the lookup (a job over dimension tables only);
+    beyond the limit the join stays a shuffle join.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
+
+
 def normalize_turbines(turbines: DataFrame) -> DataFrame:
     """Register rows under the enrichment's field names; zero values stay zero."""
     return turbines.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeforce.operators.dimensions import TURBINE_FIELDS, catalogue_fallback, sensor_map_entries
+from galeforce.operators.dimensions import TURBINE_FIELDS, broadcast_if_small, catalogue_fallback, sensor_map_entries
 from galeforce.schemas import MEASURES
 
 CATALOGUE_SOURCE = "SQL SensorTypes table"
@@ -63,6 +63,7 @@ def resolve_sensor_metadata(decoded: DataFrame, bridge: DataFrame, sensor_types:
             F.lit(None).cast("bigint").alias("turbine_sensor_id"),
         ).alias("_cat"),
     )
+    own, cat = broadcast_if_small(own), broadcast_if_small(cat)
     j = long.join(own, (long["turbine_id"] == own["_tid"]) & (long["parameter_name"] == own["_pn"]), "left")
     j = j.join(cat, j["parameter_name"] == cat["_cp"], "left")
     chosen = F.coalesce("_own", "_cat")
