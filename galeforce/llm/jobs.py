@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeforce.llm.bpe import WordEncoder, encode_documents
+from galeforce.llm.exact_dedup import deduplicate
 from galeforce.llm.packing import pack_documents
+from galeforce.llm.quality import QualityModel, fit_quality, score_quality
+
+# The least score of a document that counts as good.
+GOOD_ENOUGH = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +40,25 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document its place in a training sequence of at most 4096 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), word_encoder())
+
+
+def _share(divisor: int, remainder: int) -> Column:
+    """Whether a document falls into one of ``divisor`` equal shares, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor == remainder, F.lit(False))
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> QualityModel:
+    """The classifier fitted on labelled documents outside the held-out fifth."""
+    labels = _table(spark, tables_dir, "labels").where(~_share(5, 0))
+    return fit_quality(_table(spark, tables_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its quality score and class, and whether it was held out of the training."""
+    scored = score_quality(_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
+    return scored.select("doc_id", _share(5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the one that stays for its text, white space aside, and how many share that text."""
+    return deduplicate(_table(spark, tables_dir, "documents")).select("doc.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
