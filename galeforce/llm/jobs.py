@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from galeforce.llm.bpe import WordEncoder, encode_documents
 from galeforce.llm.exact_dedup import deduplicate
+from galeforce.llm.near_join import near_copies
 from galeforce.llm.packing import pack_documents
 from galeforce.llm.quality import QualityModel, fit_quality, score_quality
 
@@ -62,3 +63,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the one that stays for its text, white space aside, and how many share that text."""
     return deduplicate(_table(spark, tables_dir, "documents")).select("doc.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the class of near copies it belongs to and the number of its links."""
+    return near_copies(_table(spark, tables_dir, "documents"))

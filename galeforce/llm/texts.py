@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 
 # Text worked on at once in a Python worker.  A longer text is a slice of its own.
 SLICE_BYTES = 24 << 20
@@ -67,3 +68,31 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tu
     index = np.repeat(starts[:-1][which] - ends[:-1], lengths)
     index += np.arange(ends[-1])
     return values[index], ends
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """64-bit hashes of the vocabulary's words, the same in every process."""
+    return hash_array(words.vocabulary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with equal ``keys``, one batch for each, from batches sorted by them."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [pc.fill_null(batch.column(k), 0) for k in keys]
+        cuts = np.zeros(batch.num_rows - 1, dtype=bool)
+        for c in columns:
+            cuts |= pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(cuts) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            key = tuple(c[start].as_py() for c in columns)
+            if held and key != last:
+                yield _joined(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+            last = key
+    if held:
+        yield _joined(held)
