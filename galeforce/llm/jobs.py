@@ -12,6 +12,7 @@ from galeforce.llm.exact_dedup import deduplicate
 from galeforce.llm.near_join import near_copies
 from galeforce.llm.packing import pack_documents
 from galeforce.llm.quality import QualityModel, fit_quality, score_quality
+from galeforce.llm.substring_dedup import measure_repeats
 
 # The least score of a document that counts as good.
 GOOD_ENOUGH = 0.3
@@ -68,3 +69,9 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the class of near copies it belongs to and the number of its links."""
     return near_copies(_table(spark, tables_dir, "documents"))
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how many of its words an earlier document already has in a run of 13, and a digest of the rest."""
+    found = measure_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
