@@ -18,7 +18,11 @@ from galeforce.config import new_run_dir
 
 # White space that does not count: tab, line feed, vertical tab, form feed, carriage return and space.
 WHITE_SPACE = "\t\n\x0b\x0c\r "
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk; many small stores would waste most of the room RocksDB sets aside for each.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -39,17 +43,16 @@ def append_arrivals(docs: DataFrame, folder: str, digest_length: int = 64) -> No
 def update_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stream what is new in the log into the state, and return the state: ``digest``, ``best`` and ``copies``."""
     log, state = os.path.join(folder, "log"), os.path.join(folder, "state")
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         arrivals = spark.readStream.schema(spark.read.parquet(log).schema).parquet(log)
         kept = arrivals.groupBy("digest").agg(F.max("rank").alias("best"), F.count("*").alias("copies"))
         kept.writeStream.format("noop").outputMode("update").option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-        else:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.format("statestore").load(state).select("key.digest", F.col("value.max").alias("best"), F.col("value.count").alias("copies"))
 
 
