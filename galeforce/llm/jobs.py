@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from galeforce.llm.bpe import WordEncoder, encode_documents
 from galeforce.llm.exact_dedup import deduplicate
+from galeforce.llm.lattice_lm import score_documents, vocabulary_pieces
 from galeforce.llm.near_join import near_copies
 from galeforce.llm.packing import pack_documents
 from galeforce.llm.quality import QualityModel, fit_quality, score_quality
@@ -75,3 +76,11 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how many of its words an earlier document already has in a run of 13, and a digest of the rest."""
     found = measure_repeats(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its log10 probability under a subword lattice and a plain word model, a tenth held out of both."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = vocabulary_pieces(f.read())
+    scored = score_documents(_table(spark, tables_dir, "documents"), ~_share(10, 0), pieces)
+    return scored.select("doc_id", _share(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

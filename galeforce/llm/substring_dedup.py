@@ -16,14 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeforce.config import new_run_dir
 from galeforce.llm.fm_index import FmIndex
-from galeforce.llm.texts import Words, sorted_groups, split_words, text_slices, word_hashes
+from galeforce.llm.slices import pack_rows, unpack_rows, write_slices
+from galeforce.llm.texts import Words, sorted_groups, split_words, word_hashes
 
 SLICE_BYTES = 16 << 20
 SHARD_BYTES = 8 << 20  # text of a slice's size that one shard answers for, before passages overlap
@@ -44,18 +43,7 @@ class Passages(NamedTuple):
 
 
 def _pack(columns: dict[str, np.ndarray | pa.Array]) -> bytes:
-    return _pack_rows(pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns)))
-
-
-def _pack_rows(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write_batch(rows)
-    return zstandard.compress(sink.getvalue(), 3)
-
-
-def _unpack(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(zstandard.decompress(data)).read_next_batch()
+    return pack_rows(pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns)))
 
 
 def _ids(rows: pa.RecordBatch, missing: int) -> np.ndarray:
@@ -97,18 +85,11 @@ def find_passages(texts: pa.Array, window: int) -> Passages:
     return Passages(words, begins, doc[begins], ends - begins + 1, back[which], coded.dictionary.take(pa.array(order)), found[order])
 
 
-def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for n, part in enumerate(text_slices(batches, max_bytes=SLICE_BYTES)):
-        size = pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
-        number = (TaskContext.get().partitionId() << 32) + n
-        yield pa.record_batch([pa.array([number]), pa.array([size]), pa.array([_pack_rows(part)])], ["slice", "size", "rows"])
-
-
 def _sender(window: int, shards: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data in zip(batch.column("slice").to_pylist(), batch.column("rows"), strict=True):
-                rows = _unpack(data.as_py())
+                rows = unpack_rows(data.as_py())
                 found = find_passages(rows.column("text"), window)
                 if not len(found.texts):
                     continue
@@ -129,7 +110,7 @@ def _sender(window: int, shards: int):
 def _answerer(window: int):
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in sorted_groups(batches, "shard"):
-            parts = [_unpack(p.as_py()) for p in shard.column("passages")]
+            parts = [unpack_rows(p.as_py()) for p in shard.column("passages")]
             anchors = np.concatenate([p.column("anchor").to_numpy() for p in parts])
             low = np.concatenate([p.column("low").to_numpy() for p in parts])
             high = np.concatenate([p.column("high").to_numpy() for p in parts])
@@ -187,12 +168,12 @@ def _marker(window: int, finish: Callable[[pa.RecordBatch, Words, np.ndarray], p
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, answers in zip(batch.column("rows"), batch.column("answers"), strict=True):
-                rows = _unpack(data.as_py())
+                rows = unpack_rows(data.as_py())
                 found = find_passages(rows.column("text"), window)
                 size = len(found.words.codes)
                 covered = np.zeros(size + 1, dtype=np.int64)
                 for answer in answers.as_py() or []:
-                    told = _unpack(answer)
+                    told = unpack_rows(answer)
                     passage, lists = told.column("passage").to_numpy(), told.column("earliest")
                     at = np.full(len(found.texts), -1)
                     at[passage] = np.arange(len(passage))
@@ -229,8 +210,7 @@ def _rewrite(rows: pa.RecordBatch, words: Words, removed: np.ndarray) -> pa.Reco
 
 def _run(docs: DataFrame, window: int, finish: Callable, schema) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "substring-dedup")
-    docs.mapInArrow(_pack_slices, "slice long, size long, rows binary").write.parquet(f"{folder}/slices")
-    slices = spark.read.parquet(f"{folder}/slices")
+    slices = write_slices(docs, f"{folder}/slices", SLICE_BYTES)
     shards = max(1, -(-(slices.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
     sent = slices.select("slice", "rows").mapInArrow(_sender(window, shards), "shard long, slice long, first long, passages binary")
     answers = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_answerer(window), "slice long, answer binary")
