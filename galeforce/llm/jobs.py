@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from galeforce.llm.bpe import WordEncoder, encode_documents
 from galeforce.llm.exact_dedup import deduplicate
+from galeforce.llm.language import fit_languages, identify_languages
 from galeforce.llm.lattice_lm import score_documents, vocabulary_pieces
 from galeforce.llm.near_join import near_copies
 from galeforce.llm.packing import pack_documents
@@ -84,3 +85,10 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
         pieces = vocabulary_pieces(f.read())
     scored = score_documents(_table(spark, tables_dir, "documents"), ~_share(10, 0), pieces)
     return scored.select("doc_id", _share(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its language, learned from documents outside the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents")
+    found = identify_languages(docs, fit_languages(docs.where(~_share(4, 2))))
+    return found.select("doc_id", _share(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "outlier")
