@@ -12,6 +12,7 @@ from galeforce.llm.exact_dedup import deduplicate
 from galeforce.llm.language import fit_languages, identify_languages
 from galeforce.llm.lattice_lm import score_documents, vocabulary_pieces
 from galeforce.llm.near_join import near_copies
+from galeforce.llm.neighbours import nearest
 from galeforce.llm.packing import pack_documents
 from galeforce.llm.quality import QualityModel, fit_quality, score_quality
 from galeforce.llm.substring_dedup import measure_repeats
@@ -92,3 +93,8 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = identify_languages(docs, fit_languages(docs.where(~_share(4, 2))))
     return found.select("doc_id", _share(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "outlier")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one, by inner product."""
+    return nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
