@@ -71,7 +71,7 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the class of near copies it belongs to and the number of its links."""
-    return near_copies(_table(spark, tables_dir, "documents"))
+    return near_copies(_table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links", "n_linked_texts")
 
 
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
