@@ -24,8 +24,8 @@ from galeforce.llm.fm_index import FmIndex
 from galeforce.llm.slices import pack_rows, unpack_rows, write_slices
 from galeforce.llm.texts import Words, sorted_groups, split_words, word_hashes
 
-SLICE_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20  # text of a slice's size that one shard answers for, before passages overlap
+SLICE_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20  # text that one shard answers for, before passages overlap
 ANCHOR_WORDS = 4
 NO_ID = np.iinfo(np.int64).max
 
