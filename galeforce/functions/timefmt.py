@@ -15,8 +15,11 @@ _ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall-clock time of an instant, as a zone-less (``timestamp_ntz``) value."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as a zone-less (``timestamp_ntz``) value.
+
+    Counted from 1970, because local time repeats an hour where a session's zone has summer time.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def utc_date(ts: Column) -> Column:

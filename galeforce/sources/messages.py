@@ -2,9 +2,10 @@
 
 Every body key is read as *text* first: Spark's JSON reader hands a string
 field the raw text of any JSON value, so numbers, numbers quoted as text and
-``NaN`` all arrive as strings, and ``try_cast`` then turns them into doubles
-(non-numeric text and NaN become NULL).  A body that is not a JSON object is
-caught by the corrupt-record column and flagged instead of dropped.
+``NaN`` all arrive as strings, and decimal numbers among them become doubles
+(all other text and NaN become NULL).  The body is parsed as the only element of
+an array, so text after the object, a second object or anything that is not an
+object flags the row as corrupt instead of passing unseen.
 """
 
 from __future__ import annotations
@@ -13,25 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.timefmt import parse_iso_utc
 from galeforce.schemas import MEASURES
 
-_CORRUPT = "_corrupt_body"
 BODY_KEYS = ["turbine_id", "timestamp", *MEASURES]
-_BODY_AS_TEXT = T.StructType(
-    [T.StructField(k, T.StringType()) for k in BODY_KEYS] + [T.StructField(_CORRUPT, T.StringType())]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_BODIES_AS_TEXT = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in BODY_KEYS]))
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _measure(text: Column) -> Column:
-    return nan_to_null(text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def decoded_body(body: Column) -> Column:
-    """The body as a struct of typed reading fields plus ``is_corrupt``."""
-    return F.from_json(body, _BODY_AS_TEXT, _JSON_OPTIONS)
+    """The body's keys as text, or NULL if it is not exactly one JSON object."""
+    bodies = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _BODIES_AS_TEXT, _JSON_OPTIONS)
+    return F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
 
 
 def decode_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -42,7 +41,7 @@ def decode_messages(envelopes: DataFrame, keep: list[str] | None = None) -> Data
     """
     keep = keep or []
     j = F.col("_j")
-    corrupt = j.isNull() | j[_CORRUPT].isNotNull()
+    corrupt = j.isNull()
     parsed = envelopes.select(
         "partitionId", "sequenceNumber", "enqueuedTimeUtc", *keep, decoded_body(F.col("body")).alias("_j")
     )
