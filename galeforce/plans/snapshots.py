@@ -16,7 +16,6 @@ from galeforce import config
 from galeforce.operators import dimensions
 from galeforce.sinks import writers
 from galeforce.sources.files import find_tables
-from galeforce.sources.snapshots import SNAPSHOT_SCHEMAS
 
 REQUIRED = ["turbines", "sensor_types", "turbine_sensors"]
 
@@ -56,10 +55,6 @@ def refresh_dimension_snapshots(
     return spark.createDataFrame(written, T.StructType([T.StructField("snapshot", T.StringType()), T.StructField("row_count", T.LongType())]))
 
 
-def snapshot_schema(name: str) -> T.StructType:
-    return SNAPSHOT_SCHEMAS[name]
-
-
 def snapshot_entries(lookups: dict[str, DataFrame]) -> DataFrame:
     """The loaded lookups as (snapshot, key, entry_json) rows."""
     keys = {"turbines_lookup": "turbine_id", "sensors_lookup": "sensor_type_id", "turbine_sensors_lookup": "turbine_id"}

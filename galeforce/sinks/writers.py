@@ -28,6 +28,8 @@ from galeforce.functions.timefmt import utc_wall_clock
 
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ARCHIVE_PARTITIONS = ["year", "month", "day"]
+# An overwrite replaces all that its folder holds, whatever the session's setting, so a rerun never adds to old days.
+WHOLE_FOLDER = ("partitionOverwriteMode", "static")
 
 
 @dataclass
@@ -47,7 +49,7 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 def append_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> int:
     """Append ``df`` to the table at ``path``; return the number of rows written."""
     observed, obs = _observed(df)
-    observed.write.format(fmt).mode(mode).save(path)
+    observed.write.format(fmt).mode(mode).option(*WHOLE_FOLDER).save(path)
     return int(obs.get.get("rows", 0))
 
 
@@ -82,6 +84,7 @@ def archive_json(df: DataFrame, path: str, parts: dict[str, Column], mode: str =
     observed, obs = _observed(out)
     (
         observed.write.mode(mode)
+        .option(*WHOLE_FOLDER)
         .partitionBy(*parts.keys())
         .option("ignoreNullFields", "false")
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
@@ -120,13 +123,13 @@ def dual_sink(
             n = append_table(flatten(batch), table_path, table_format, mode)
             outcomes.append(SinkOutcome("table", table_path, True, n))
         except Exception as e:  # reported per sink, by design
-            outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"[:500]))
+            outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"))
         try:
             doc = batch.withColumns(parts).drop(*(archive_drop or []))
             n = archive_json(doc, archive_path, {k: F.col(k) for k in parts}, mode)
             outcomes.append(SinkOutcome("archive", archive_path, True, n))
         except Exception as e:  # reported per sink, by design
-            outcomes.append(SinkOutcome("archive", archive_path, False, 0, f"{type(e).__name__}: {e}"[:500]))
+            outcomes.append(SinkOutcome("archive", archive_path, False, 0, f"{type(e).__name__}: {e}"))
     finally:
         batch.unpersist()
     return outcomes
@@ -156,7 +159,7 @@ def dead_letter_sink(
             outcomes.append(SinkOutcome("table", table_path, True, n))
             diverted = batch.where(~F.col("_valid"))
         except Exception as e:  # the batch falls back to the archive
-            outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"[:500]))
+            outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"))
             diverted = batch
         doc = to_archive(diverted.drop("_valid").withColumns(parts))
         n = archive_json(doc, archive_path, {k: F.col(k) for k in parts}, mode)
@@ -166,6 +169,13 @@ def dead_letter_sink(
     return outcomes
 
 
+def require_written(outcomes: list[SinkOutcome]) -> None:
+    """Raise if any sink failed, for callers that must not go on without it."""
+    failed = [o for o in outcomes if not o.ok]
+    if failed:
+        raise RuntimeError("; ".join(f"{o.sink} {o.path}: {o.error}" for o in failed))
+
+
 def outcomes_frame(spark: SparkSession, outcomes: list[SinkOutcome]) -> DataFrame:
     """Sink outcomes as a small DataFrame (one row per sink)."""
     schema = "sink string, path string, ok boolean, rows bigint, error string"

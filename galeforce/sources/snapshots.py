@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galeforce.schemas import SENSOR_TYPES
@@ -48,7 +49,8 @@ LOOKUPS = list(SNAPSHOT_SCHEMAS)
 def _load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     manifest = json.loads(spark.read.text(f"{folder}/{name}/manifest").head()[0])
     df = spark.read.schema(SNAPSHOT_SCHEMAS[name]).option("mode", "FAILFAST").json(f"{folder}/{name}/data")
-    n = df.count()
+    # A plain count would read no column, and a damaged value would only show later.
+    n = df.agg(F.count(F.lit(1)), F.max(F.xxhash64(*df.columns))).first()[0]
     if n != int(manifest["count"]):
         raise ValueError(f"snapshot {name}: {n} rows, manifest says {manifest['count']}")
     return df
@@ -63,4 +65,4 @@ def read_dimension_snapshots(spark: SparkSession, folder: str) -> tuple[dict[str
         return {n: _load(spark, folder, n) for n in LOOKUPS}, None
     except Exception as e:  # any failure empties all three, by design
         empty = {n: spark.createDataFrame([], SNAPSHOT_SCHEMAS[n]) for n in LOOKUPS}
-        return empty, f"{type(e).__name__}: {e}"[:500]
+        return empty, f"{type(e).__name__}: {e}"

@@ -28,7 +28,7 @@ def enriched_stream(messages: DataFrame, turbines: DataFrame) -> DataFrame:
 def _write_batch(batch: DataFrame, batch_id: int, out_dir: str, version: str) -> None:
     run_ts = dt.datetime.now(dt.timezone.utc)
     rows = msg.stamp_basic(batch, run_ts, version)
-    writers.dead_letter_sink(
+    outcomes = writers.dead_letter_sink(
         rows,
         msg.is_complete(),
         msg.basic_flat,
@@ -38,6 +38,7 @@ def _write_batch(batch: DataFrame, batch_id: int, out_dir: str, version: str) ->
         msg._run_parts(run_ts),
         mode="overwrite",
     )
+    writers.require_written(outcomes)  # the batch then fails, and a restart writes it again
 
 
 def start_enrich(messages: DataFrame, turbines: DataFrame, out_dir: str, checkpoint: str, version: str = config.ENRICHMENT_VERSION, trigger: dict | None = None):
