@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.functions.timefmt import utc_date
-from galeforce.operators.buckets import auto_bucket_seconds
 from galeforce.schemas import MAINTENANCE_FIELDS, WEATHER_FIELDS
 
-# None picks the width from the readings (see galeforce.operators.buckets).
-DEFAULT_WEATHER_BUCKET_SECONDS = None
+# Width of the time buckets.  Results do not depend on it; one task holds a turbine's rows of one bucket.
+DEFAULT_WEATHER_BUCKET_SECONDS = 3600
 
 
 def asof_weather(
     readings: DataFrame,
     weather: DataFrame,
-    bucket_seconds: int | None = DEFAULT_WEATHER_BUCKET_SECONDS,
+    bucket_seconds: int = DEFAULT_WEATHER_BUCKET_SECONDS,
     prefix: str = "",
     fields: list[str] | None = None,
 ) -> DataFrame:
@@ -37,8 +36,6 @@ def asof_weather(
     at or before the reading time (same instant included); no tolerance.
     Readings with a NULL id or time get NULL weather.  One output row per reading.
     """
-    if bucket_seconds is None:
-        bucket_seconds = auto_bucket_seconds(readings, "turbine_id", "timestamp", more=[(weather, "turbine_id", "observed_at")])
     bucket_us = int(bucket_seconds) * 1_000_000
     cols = readings.columns
     fields = WEATHER_FIELDS if fields is None else fields

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galeforce.functions.metrics import blended_current, implied_current
 from galeforce.functions.numeric import nan_to_null, round_exact
-from galeforce.operators.dimensions import broadcast_if_small, catalogue_fallback, sensor_map_entries
+from galeforce.operators.dimensions import catalogue_fallback, map_by_turbine, sensor_map_entries
 from galeforce.schemas import MEASURES
 
 # Reporting precision of each measure, in decimals.
@@ -28,31 +28,17 @@ def range_check(readings: DataFrame, bridge: DataFrame, sensor_types: DataFrame)
     from the lowest catalogue type with that parameter name.  A NULL bound
     never flags or clamps its side.
     """
+    bound = F.struct("sensor_type_id", "min_value", "max_value")
+    bounds = sensor_types.select("sensor_type_id", bound.alias("_bound"))
+    own = sensor_map_entries(bridge, sensor_types).select("turbine_id", "parameter_name", "sensor_type_id").join(bounds, "sensor_type_id")
+    own = map_by_turbine(own, "_bound")
+    cat = catalogue_fallback(sensor_types).select("parameter_name", "sensor_type_id").join(bounds, "sensor_type_id")
+    cat = cat.select(F.col("parameter_name").alias("_cp"), F.col("_bound").alias("_cat"))
     stack = F.explode(
-        F.array(*[F.struct(F.lit(m).alias("parameter_name"), nan_to_null(m).alias("value")) for m in MEASURES])
+        F.array(*[F.struct(F.lit(m).alias("parameter_name"), nan_to_null(m).alias("value"), F.col("_own")[m].alias("_own")) for m in MEASURES])
     ).alias("_m")
-    long = readings.select("turbine_id", "timestamp", stack).select("turbine_id", "timestamp", "_m.parameter_name", "_m.value")
-
-    bounds = sensor_types.select("sensor_type_id", "min_value", "max_value")
-    own = (
-        sensor_map_entries(bridge, sensor_types)
-        .select("turbine_id", "parameter_name", "sensor_type_id")
-        .join(bounds, "sensor_type_id")
-        .select(
-            F.col("turbine_id").alias("_tid"),
-            F.col("parameter_name").alias("_pn"),
-            F.struct("sensor_type_id", "min_value", "max_value").alias("_own"),
-        )
-    )
-    cat = (
-        catalogue_fallback(sensor_types)
-        .select("parameter_name", "sensor_type_id")
-        .join(bounds, "sensor_type_id")
-        .select(F.col("parameter_name").alias("_cp"), F.struct("sensor_type_id", "min_value", "max_value").alias("_cat"))
-    )
-    own, cat = broadcast_if_small(own), broadcast_if_small(cat)
-    j = long.join(own, (long["turbine_id"] == own["_tid"]) & (long["parameter_name"] == own["_pn"]), "left")
-    j = j.join(cat, j["parameter_name"] == cat["_cp"], "left")
+    j = readings.join(own, F.col("turbine_id") == F.col("_tid"), "left").select("turbine_id", "timestamp", stack)
+    j = j.select("turbine_id", "timestamp", "_m.*").join(cat, F.col("parameter_name") == F.col("_cp"), "left")
     b = F.coalesce("_own", "_cat")
     v, lo, hi = F.col("value"), F.col("min_value"), F.col("max_value")
     flagged = j.select(

@@ -34,24 +34,6 @@ SENSOR_MAP_TYPE = T.MapType(
 )
 
 
-# Largest lookup (rows) derived from the dimensions that is broadcast once its size is checked.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    For lookups that the dimensions yield through joins and aggregates: Spark
-    estimates a join's size as the product of its inputs, so it plans a shuffle
-    join against the facts even when the lookup is tiny, and by the time AQE
-    sees the real size the facts are already shuffled.  The check counts at
-    most ``max_rows + 1`` rows of the lookup (a job over dimension tables only);
-    beyond the limit the join stays a shuffle join.
-    """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
 def normalize_turbines(turbines: DataFrame) -> DataFrame:
     """Register rows under the enrichment's field names; zero values stay zero."""
     return turbines.select(
@@ -172,6 +154,12 @@ def sensor_map_by_turbine(bridge: DataFrame, sensor_types: DataFrame) -> DataFra
     )
 
 
+def map_by_turbine(entries: DataFrame, value: str) -> DataFrame:
+    """``_tid`` and ``_own``: per turbine a map from parameter name to ``value``, for a join before measures are expanded."""
+    pairs = F.collect_list(F.struct("parameter_name", value))
+    return entries.groupBy(F.col("turbine_id").alias("_tid")).agg(F.map_from_entries(pairs).alias("_own"))
+
+
 def catalogue_fallback(sensor_types: DataFrame) -> DataFrame:
     """Per parameter name, the catalogue entry with the lowest sensor_type_id."""
     best = sensor_types.groupBy("parameter_name").agg(
@@ -180,9 +168,13 @@ def catalogue_fallback(sensor_types: DataFrame) -> DataFrame:
     return best.select("parameter_name", *[F.col("_s")[c].alias(c) for c in ["sensor_type_id", "sensor_name", "unit_of_measurement", "description"]])
 
 
-def sorted_dimension(df: DataFrame, keys: list[str]) -> DataFrame:
-    """A dimension in ascending key order (NULL keys first)."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+def sorted_dimension(turbines: DataFrame) -> DataFrame:
+    """Register rows with their 1-based ``position``, by id and then by the other columns in table order.
+
+    Text is ordered by its bytes; NULL comes first and NaN last.
+    """
+    order = [F.col(c).asc_nulls_first() for c in turbines.columns]
+    return with_position(turbines, order).select(F.col("position").cast("long").alias("position"), *turbines.columns)
 
 
 def distinct_turbine_ids(turbines: DataFrame) -> DataFrame:

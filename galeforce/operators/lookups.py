@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeforce.operators.dimensions import TURBINE_FIELDS, broadcast_if_small, catalogue_fallback, sensor_map_entries
+from galeforce.operators.dimensions import TURBINE_FIELDS, catalogue_fallback, map_by_turbine, sensor_map_entries
 from galeforce.schemas import MEASURES
 
 CATALOGUE_SOURCE = "SQL SensorTypes table"
@@ -29,15 +29,6 @@ def join_turbine_metadata(facts: DataFrame, lookup: DataFrame, fields: list[str]
     return joined.withColumn("matched", F.coalesce("_hit", F.lit(False))).drop("_tid", "_hit")
 
 
-def measures_long(decoded: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (message, measure) whose decoded value is non-NULL."""
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(m).alias("parameter_name"), F.col(m).alias("value")) for m in MEASURES])
-    ).alias("_m")
-    long = decoded.select(*keys, "turbine_id", stack)
-    return long.select(*keys, "turbine_id", "_m.parameter_name", "_m.value").where(F.col("value").isNotNull())
-
-
 def resolve_sensor_metadata(decoded: DataFrame, bridge: DataFrame, sensor_types: DataFrame, keys: list[str]) -> DataFrame:
     """Describe the sensor of every present measure: the turbine's own, else the catalogue's.
 
@@ -47,12 +38,9 @@ def resolve_sensor_metadata(decoded: DataFrame, bridge: DataFrame, sensor_types:
     """
     # Corrupt bodies decode to NULL measures, so they give no rows here.  (Filtering on
     # is_corrupt first would be pushed below the decode and parse every body twice.)
-    long = measures_long(decoded, keys)
-    own = sensor_map_entries(bridge, sensor_types).select(
-        F.col("turbine_id").alias("_tid"),
-        F.col("parameter_name").alias("_pn"),
-        F.struct("sensor_name", "unit_of_measurement", "description", "sensor_type_id", "turbine_sensor_id").alias("_own"),
-    )
+    own = sensor_map_entries(bridge, sensor_types)
+    entry = F.struct("sensor_name", "unit_of_measurement", "description", "sensor_type_id", "turbine_sensor_id")
+    own = map_by_turbine(own.select("turbine_id", "parameter_name", entry.alias("_entry")), "_entry")
     cat = catalogue_fallback(sensor_types).select(
         F.col("parameter_name").alias("_cp"),
         F.struct(
@@ -63,9 +51,9 @@ def resolve_sensor_metadata(decoded: DataFrame, bridge: DataFrame, sensor_types:
             F.lit(None).cast("bigint").alias("turbine_sensor_id"),
         ).alias("_cat"),
     )
-    own, cat = broadcast_if_small(own), broadcast_if_small(cat)
-    j = long.join(own, (long["turbine_id"] == own["_tid"]) & (long["parameter_name"] == own["_pn"]), "left")
-    j = j.join(cat, j["parameter_name"] == cat["_cp"], "left")
+    measures = F.array(*[F.struct(F.lit(m).alias("parameter_name"), F.col(m).isNotNull().alias("_present"), F.col("_own")[m].alias("_own")) for m in MEASURES])
+    j = decoded.join(own, F.col("turbine_id") == F.col("_tid"), "left").select(*keys, F.explode(measures).alias("_m")).select(*keys, "_m.*").where("_present")
+    j = j.join(cat, F.col("parameter_name") == F.col("_cp"), "left")
     chosen = F.coalesce("_own", "_cat")
     out = j.where(chosen.isNotNull()).select(
         *keys,

@@ -5,7 +5,9 @@ Instead the rows are range-partitioned and sorted on the order keys; each row's
 ``monotonically_increasing_id`` then holds its partition number (upper bits) and
 its rank inside the partition (lower 33 bits).  Per-partition row counts form a
 table with one row per partition -- bounded by the partition count, so it is
-safe to broadcast -- whose running sum gives each partition's offset.
+safe to broadcast -- whose running sum gives each partition's offset.  The
+numbered rows are written once and read twice: range bounds come from a sample,
+and two samplings could put a row on either side of a border.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galeforce.config import new_run_dir
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -25,6 +29,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )
+    path = f"{new_run_dir(df.sparkSession, 'positions')}/rows"
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.functions.numeric import nan_to_null
-from galeforce.operators.buckets import auto_bucket_seconds
 from galeforce.functions.ordering import newest_first, oldest_first, order_struct
 from galeforce.schemas import MEASURES
 
-# None picks the width from the data (see galeforce.operators.buckets).
-DEFAULT_BUCKET_SECONDS = None
+# Width of the time buckets.  Results do not depend on it; one task holds a turbine's rows of one bucket.
+DEFAULT_BUCKET_SECONDS = 3600
 
 # Half a unit of each measure's reporting precision: the slack of the step check.
 STEP_SLACK = {
@@ -68,15 +67,13 @@ def turbine_ordinals(latest: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(readings: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_previous(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Rows with a non-NULL id and time, plus ``_prev``: the turbine's preceding row.
 
     ``_prev`` is a struct in the comparison order of ``order_struct`` (``k0`` is
     the time, ``k1``..``k6`` the measures with NaN as NULL), NULL on a turbine's
     first row.
     """
-    if bucket_seconds is None:
-        bucket_seconds = auto_bucket_seconds(readings, "turbine_id", "timestamp")
     bucket_us = int(bucket_seconds) * 1_000_000
     keyed = readings.where(F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
         "_bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_us))
@@ -94,7 +91,7 @@ def _prev_measure(m: str):
     return F.col("_prev")[f"k{MEASURES.index(m) + 1}"]
 
 
-def step_change_check(readings: DataFrame, max_ratio: float = STEP_MAX_RATIO, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def step_change_check(readings: DataFrame, max_ratio: float = STEP_MAX_RATIO, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Flag measures that moved more than ``max_ratio`` of the previous value (plus slack)."""
     prev = with_previous(readings, bucket_seconds)
     flags = []
@@ -105,7 +102,7 @@ def step_change_check(readings: DataFrame, max_ratio: float = STEP_MAX_RATIO, bu
     return prev.select("turbine_id", "timestamp", *MEASURES, *flags)
 
 
-def cadence_check(readings: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def cadence_check(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Seconds since the turbine's previous reading, and whether the gap is off-cadence."""
     prev = with_previous(readings, bucket_seconds)
     gap = (F.unix_micros("timestamp") - F.unix_micros(F.col("_prev")["k0"])).cast("double") / F.lit(1e6)

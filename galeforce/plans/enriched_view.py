@@ -98,7 +98,3 @@ def read_enriched_view_jdbc(spark, url: str, table: str, properties: dict, turbi
     """Read the view from a relational database; the key filter is pushed into the SQL."""
     df = spark.read.jdbc(url, table, properties=properties).select(*[f.name for f in ENRICHED_VIEW.fields])
     return scan_enriched_view(df, turbine_id)
-
-
-def run_timestamp(run_ts: dt.datetime | None) -> dt.datetime:
-    return run_ts or config.DEFAULT_RUN_TS

@@ -37,8 +37,3 @@ def scan_jdbc_table(
             .option("numPartitions", str(num_partitions or 8))
         )
     return reader.load().select(*columns)
-
-
-def scan_by_key(df: DataFrame, key: str, value: str | None) -> DataFrame:
-    """Filter by exact key equality; on a JDBC source the predicate becomes part of the SQL."""
-    return df if value is None else df.where(F.col(key) == F.lit(value))
