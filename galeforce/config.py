@@ -44,25 +44,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job`` under :func:`work_dir`."""
     return os.path.join(work_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by executor Python workers (like ``--py-files``).
-
-    Needed only by jobs that run Python on executors (grouped-map state).  The
-    package is zipped once per session into the work folder and added with
-    ``addPyFile``; a session whose workers already import it is left alone.
-    """
-    if spark.conf.get("spark.galeforce.shipped", "false") == "true":
-        return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = work_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        raise RuntimeError("ship galeforce to executors with --py-files when the work folder is not a local path")
-    target = os.path.join(base.removeprefix("file:"), "pyfiles", uuid.uuid4().hex[:8])
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "galeforce"), "zip", os.path.dirname(pkg_dir), "galeforce")
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("spark.galeforce.shipped", "true")

@@ -10,8 +10,7 @@ from galeforce.schemas import TABLES
 
 
 # Input bytes admitted per micro-batch when no file limit is given.  A backlog (or an
-# ``availableNow`` run) is split into batches of about this size, which bounds what one
-# turbine can bring to a stateful operator in one batch, whatever the size of the feed.
+# ``availableNow`` run) is split into batches of about this size; no job's result depends on it.
 DEFAULT_MAX_BYTES_PER_TRIGGER = 1 << 30
 
 

@@ -1,99 +1,75 @@
-"""Stateful step, cadence and ordering checks on the message stream.
+"""Step, cadence and ordering checks on the message stream.
 
-Streams do not support ``lag``, so each turbine keeps its last in-order
-reading in ``applyInPandasWithState`` state.  Per micro-batch a turbine's rows
-are sorted by event time; rows older than the stored reading are emitted as
-out-of-order (and leave the state alone); the others are compared with their
-predecessor -- the stored reading for the first of them.  Work per call is
-bounded by the micro-batch size, and the state is one row per turbine.
+A turbine's messages count in the order in which they were enqueued.  A reading is out of order if an
+earlier arrival of its turbine has a later event time; any other is compared with the latest reading
+that arrived before it.  So the flags of a feed do not depend on how it is split into micro-batches.
+
+The latest reading before a message is a running maximum.  It is taken within (turbine, hour of arrival),
+over the hours of the batch, and over what earlier batches left: one row per turbine, written anew with
+each batch, so a batch that is run again starts from the same state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from galeforce.functions.numeric import nan_to_null
 from galeforce.operators.series import CADENCE_MAX_S, CADENCE_MIN_S, CADENCE_SLACK_S, STEP_MAX_RATIO, STEP_SLACK
 from galeforce.schemas import MEASURES
+from galeforce.sources.messages import decode_messages
 
-STATE_SCHEMA = "ts_us long, " + ", ".join(f"{m} double" for m in MEASURES)
-OUTPUT_SCHEMA = (
-    "turbine_id string, ts_us long, "
-    + ", ".join(f"{m} double" for m in MEASURES)
-    + ", "
-    + ", ".join(f"step_{m} boolean" for m in MEASURES)
-    + ", gap_seconds double, out_of_cadence boolean, out_of_order boolean"
-)
+ARRIVAL = ["enqueuedTimeUtc", "partitionId", "sequenceNumber"]
 
 
-def _flags(x: np.ndarray, p: np.ndarray, slack: float) -> pd.Series:
-    with np.errstate(invalid="ignore"):
-        flag = np.abs(x - p) > STEP_MAX_RATIO * np.abs(p) + slack
-    out = pd.Series(flag, dtype="boolean")
-    out[np.isnan(x) | np.isnan(p)] = pd.NA
-    return out
+def check_arrivals(decoded: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Flags of ``decoded`` messages, and the latest reading of each turbine after them.
 
-
-def check_turbine(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare one turbine's micro-batch rows with their predecessors; update the stored reading."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["ts_us"].notna()]
-    if pdf.empty or key[0] is None:
-        return
-    pdf["ts_us"] = pdf["ts_us"].astype("int64")
-    for m in MEASURES:
-        pdf[m] = pdf[m].astype("float64")
-    pdf = pdf.sort_values(["ts_us", *MEASURES], na_position="first", kind="mergesort").reset_index(drop=True)
-    prev = state.get if state.exists else None
-    late = pdf["ts_us"] < prev[0] if prev is not None else pd.Series(False, index=pdf.index)
-    ok = pdf[~late].reset_index(drop=True)
-    out_ok = ok.copy()
-    prev_ts = ok["ts_us"].shift(1).astype("float64")
-    if prev is not None and len(ok):
-        prev_ts.iloc[0] = float(prev[0])
-    for i, m in enumerate(MEASURES):
-        p = ok[m].shift(1).astype("float64")
-        if prev is not None and len(ok):
-            p.iloc[0] = np.nan if prev[i + 1] is None else float(prev[i + 1])
-        out_ok[f"step_{m}"] = _flags(ok[m].to_numpy(dtype="float64"), p.to_numpy(dtype="float64"), STEP_SLACK[m])
-    gap = (ok["ts_us"].astype("float64") - prev_ts) / 1e6
-    out_ok["gap_seconds"] = gap
-    cadence = (gap < CADENCE_MIN_S - CADENCE_SLACK_S) | (gap > CADENCE_MAX_S + CADENCE_SLACK_S)
-    out_ok["out_of_cadence"] = pd.Series(cadence, dtype="boolean").mask(gap.isna())
-    out_ok["out_of_order"] = False
-    out_late = pdf[late].copy()
+    ``state`` is what the batch before returned.  Messages without turbine or time are left out.
+    """
+    latest = F.struct("timestamp", *ARRIVAL, *[nan_to_null(m).alias(m) for m in MEASURES])
+    rows = decoded.where("turbine_id is not null and timestamp is not null")
+    rows = rows.select("turbine_id", "timestamp", *MEASURES, *ARRIVAL, latest.alias("_r"), F.date_trunc("hour", "enqueuedTimeUtc").alias("_hour"))
+    hours = rows.groupBy("turbine_id", "_hour").agg(F.max("_r").alias("_last"))
+    before = Window.partitionBy("turbine_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("turbine_id", "_hour", F.max("_last").over(before).alias("_carried"))
+    after = hours.select("turbine_id", "_last")
+    if state is None:
+        carried = carried.withColumn("_state", F.lit(None).cast(hours.schema["_last"].dataType))
+    else:
+        carried = carried.join(state.withColumnRenamed("_last", "_state"), "turbine_id", "left")
+        after = after.unionByName(state)
+    inside = Window.partitionBy("turbine_id", "_hour").orderBy(*ARRIVAL, "timestamp", *[nan_to_null(m) for m in MEASURES]).rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("_in", F.max("_r").over(inside)).join(carried, ["turbine_id", "_hour"], "left")
+    seen = seen.withColumn("_prev", F.greatest("_in", "_carried", "_state"))
+    late = F.coalesce(F.col("_prev.timestamp") > F.col("timestamp"), F.lit(False))
+    steps = []
     for m in MEASURES:
-        out_late[f"step_{m}"] = pd.Series(pd.NA, index=out_late.index, dtype="boolean")
-    out_late["gap_seconds"] = np.nan
-    out_late["out_of_cadence"] = pd.Series(pd.NA, index=out_late.index, dtype="boolean")
-    out_late["out_of_order"] = True
-    if len(ok):
-        last = ok.iloc[-1]
-        state.update(tuple([int(last["ts_us"])] + [None if pd.isna(last[m]) else float(last[m]) for m in MEASURES]))
-    out = pd.concat([out_ok, out_late], ignore_index=True)
-    out["turbine_id"] = key[0]
-    yield out[[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]]
+        now, then = nan_to_null(m), F.col("_prev")[m]
+        steps.append(F.when(~late, F.abs(now - then) > STEP_MAX_RATIO * F.abs(then) + STEP_SLACK[m]).alias(f"step_{m}"))
+    gap = F.when(~late, (F.unix_micros("timestamp") - F.unix_micros("_prev.timestamp")) / 1e6)
+    flagged = seen.select("turbine_id", "timestamp", *MEASURES, *steps, gap.alias("gap_seconds"), late.alias("out_of_order"))
+    low, high = CADENCE_MIN_S - CADENCE_SLACK_S, CADENCE_MAX_S + CADENCE_SLACK_S
+    flagged = flagged.withColumn("out_of_cadence", (F.col("gap_seconds") < low) | (F.col("gap_seconds") > high))
+    return flagged, after.groupBy("turbine_id").agg(F.max("_last").alias("_last"))
 
 
-def step_check_stream(decoded: DataFrame) -> DataFrame:
-    """Stateful checks over a decoded message stream (corrupt rows and rows without id or time left out).
+def start_step_checks(messages: DataFrame, out_dir: str, trigger: dict | None = None):
+    """Start the checks over a stream of raw messages; flags go to ``out_dir/checks``.  Returns the ``StreamingQuery``."""
 
-    Those rows are dropped inside the grouped function: a filter on decoded
-    fields would be pushed below the decode and parse every body twice.
-    """
-    rows = decoded.select("turbine_id", F.unix_micros("timestamp").alias("ts_us"), *MEASURES)
-    checked = rows.groupBy("turbine_id").applyInPandasWithState(
-        check_turbine, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return checked.select("turbine_id", F.timestamp_micros("ts_us").alias("timestamp"), *[c for c in checked.columns if c not in ("turbine_id", "ts_us")])
+    def check(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch).persist()  # read for the flags and for the state
+        try:
+            state = batch.sparkSession.read.parquet(f"{out_dir}/state/{batch_id - 1}") if batch_id else None
+            flagged, after = check_arrivals(decoded, state)
+            after.write.mode("overwrite").parquet(f"{out_dir}/state/{batch_id}")
+            flagged.write.mode("overwrite").parquet(f"{out_dir}/checks/batch_id={batch_id}")
+        finally:
+            decoded.unpersist()
+
+    writer = messages.writeStream.foreachBatch(check).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_step_checks(decoded: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the checks into a Parquet sink (exactly-once with its checkpoint)."""
-    q = step_check_stream(decoded).writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return q.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+def read_step_checks(spark, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/checks").drop("batch_id")

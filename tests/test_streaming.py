@@ -1,7 +1,9 @@
 """Streams equal their batch counterparts and survive a restart from the checkpoint."""
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from galeforce import config
@@ -61,39 +63,54 @@ def test_stream_enrich_equals_batch(spark, odd, scratch_dir):
     assert got.select(*keep).exceptAll(want.select(*keep)).count() == 0
 
 
-def test_stream_step_checks_hold_state_across_batches(spark, odd, scratch_dir):
-    config.ship_package(spark)
-    parts = _split_feed(spark, odd, os.path.join(scratch_dir, "parts"), 3)
-    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
-    os.makedirs(src)
-    for i, p in enumerate(parts):
-        _copy_in(spark, p, src, f"f{i}")
-    step_checks.start_step_checks(decode_messages(_stream(spark, src)), f"{out}/checks", f"{out}/cp").awaitTermination()
-    got = spark.read.parquet(f"{out}/checks")
-    dec = decode_messages(Tables(spark, odd).messages).where("not is_corrupt and turbine_id is not null and timestamp is not null")
-    assert got.count() == dec.count()
-    firsts = got.where(F.col("gap_seconds").isNull() & ~F.col("out_of_order")).groupBy("turbine_id").count()
-    assert firsts.where("count > 1").count() == 0
-    assert got.where("out_of_order and gap_seconds is not null").count() == 0
+def _arrivals(spark, rows):
+    """Made-up messages (turbine, minute of the event, power) in order of arrival, ten minutes apart."""
+    import datetime as dt
+    import json
 
+    start = dt.datetime(2024, 3, 5)
+    fields = [f.name for f in MESSAGES.fields]
+    said = []
+    for n, (turbine, minute, power) in enumerate(rows):
+        body = json.dumps({"turbine_id": turbine, "timestamp": (start + dt.timedelta(minutes=minute)).isoformat(), "output_power": power})
+        said.append({"partitionId": "0", "sequenceNumber": n, "enqueuedTimeUtc": start + dt.timedelta(minutes=10 * n), "body": body, "offset": "0"})
+    return [spark.createDataFrame([tuple(row.get(f) for f in fields)], MESSAGES) for row in said]
 
-def test_stream_step_flags_equal_batch_flags_in_one_batch(spark, odd, scratch_dir):
-    from galeforce.operators import series
-    from galeforce.schemas import MEASURES
 
-    config.ship_package(spark)
-    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
-    Tables(spark, odd).messages.coalesce(1).write.parquet(os.path.join(src, "all"))
-    step_checks.start_step_checks(decode_messages(_stream(spark, src)), f"{out}/checks", f"{out}/cp").awaitTermination()
-    got = spark.read.parquet(f"{out}/checks").select("turbine_id", "timestamp", *[f"step_{m}" for m in MEASURES], "gap_seconds")
-    dec = decode_messages(Tables(spark, odd).messages).where("not is_corrupt").select(
-        "turbine_id", "timestamp", *MEASURES, F.lit(None).cast("double").alias("data_quality_score"), F.lit(None).cast("string").alias("sensor_status")
-    )
-    steps = series.step_change_check(dec).select("turbine_id", "timestamp", *[f"step_{m}" for m in MEASURES])
-    gaps = series.cadence_check(dec).select("turbine_id", "timestamp", "gap_seconds")
-    assert got.count() == steps.count()
-    assert got.drop("gap_seconds").exceptAll(steps).count() == 0
-    assert got.select("turbine_id", "timestamp", "gap_seconds").exceptAll(gaps).count() == 0
+@pytest.mark.parametrize("files_per_batch", [1, 2, 100])
+def test_step_flags_do_not_depend_on_batches(spark, scratch_dir, files_per_batch):
+    from galeforce.streaming.sources import stream_table
+
+    feed = [("A", 1, 100.0), ("B", 1, 5.0), ("A", 2, 200.0), ("A", 1.5, 7.0), (None, 3, 1.0), ("A", 3, 201.0), ("B", 1, 5.0), ("A", 2.5, 9.0)]
+    for n, part in enumerate(_arrivals(spark, feed)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        time.sleep(0.02)  # files are read in order of their modification time
+    stream = stream_table(spark, f"{scratch_dir}/feed", "telemetry_messages", max_files_per_trigger=files_per_batch)
+    step_checks.start_step_checks(stream, f"{scratch_dir}/out").awaitTermination()
+    got = {(r.turbine_id, r.output_power, r.out_of_order, r.step_output_power, r.gap_seconds) for r in step_checks.read_step_checks(spark, f"{scratch_dir}/out").collect()}
+    assert got == {
+        ("A", 100.0, False, None, None), ("A", 200.0, False, True, 60.0), ("A", 7.0, True, None, None), ("A", 201.0, False, False, 60.0), ("A", 9.0, True, None, None),
+        ("B", 5.0, False, None, None), ("B", 5.0, False, False, 0.0),
+    }
+
+
+def test_a_failed_table_write_fails_the_stream_and_a_restart_writes_all(spark, odd, scratch_dir):
+    t = Tables(spark, odd)
+    t.messages.coalesce(1).write.parquet(f"{scratch_dir}/feed")
+    out = os.path.join(scratch_dir, "out")
+    os.makedirs(out)
+    with open(os.path.join(out, "table"), "w") as f:  # a file where the table's folder belongs
+        f.write("in the way")
+
+    def run():
+        enrich.start_enrich(_stream(spark, f"{scratch_dir}/feed"), t.turbines, out, f"{scratch_dir}/checkpoint").awaitTermination()
+
+    with pytest.raises(Exception, match="table"):
+        run()
+    os.remove(os.path.join(out, "table"))
+    run()
+    complete = decode_messages(t.messages).where(msg.is_complete()).count()
+    assert enrich.read_table(spark, out).count() == complete
 
 
 def test_byte_limit_splits_a_backlog_into_batches(spark, odd, scratch_dir):
