@@ -10,6 +10,8 @@ module constants so that reruns agree.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,18 @@ from galeforce.functions import metrics as mx
 from galeforce.functions import text as tx
 from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.timefmt import iso_date_or_empty, iso_utc_micros
-from galeforce.operators import asof, augment, checks, dimensions, lookups, records, reports, series
+from galeforce.operators import asof, augment, checks, dimensions, lookups, production, records, reports, series
 from galeforce.plans import enriched_view as ev
 from galeforce.schemas import READINGS
+from galeforce.sources import commit_log
 from galeforce.sources.messages import decode_messages as decode
 from galeforce.sources.tables import Tables
 
 LATEST_N = 12
 EXPORT_N = 1
 PREVIEW_N = 5
+# The expected-power model learns from readings before this time and scores the later ones.
+LEARN_BEFORE = dt.datetime(2024, 3, 25, tzinfo=dt.timezone.utc)
 SAMPLE_TURBINE = "TURBINE_000001"
 REQUIRED_DIMENSIONS = ["turbines", "sensor_types", "turbine_sensors"]
 READING_COLUMNS = [f.name for f in READINGS.fields]
@@ -386,21 +391,34 @@ def fill_view_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.fill_view_defaults(_view_all(_t(spark, tables_dir)), config.DEFAULT_RUN_TS)
 
 
-def _full_records(t: Tables) -> DataFrame:
-    from galeforce.plans.exports import enriched_records
+def _records(t: Tables, profile: str) -> DataFrame:
+    from galeforce.plans.exports import LAYOUT_LABELS, enriched_records
 
-    maps = dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types)
-    return records.nest_for_export(enriched_records(_view_all(t), "full", config.DEFAULT_RUN_TS, sensor_maps=maps), "full")
+    maps = dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types) if profile == "full" else None
+    rows = enriched_records(_view_all(t), profile, config.DEFAULT_RUN_TS, sensor_maps=maps, labels=LAYOUT_LABELS[profile])
+    return records.nest_for_export(rows, profile)
 
 
 def nest_enriched_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored reading as a nested record of the full export profile."""
-    return _full_records(_t(spark, tables_dir)).drop("_part")
+    from galeforce.plans.exports import enriched_records
+
+    t = _t(spark, tables_dir)
+    maps = dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types)
+    return records.nest_for_export(enriched_records(_view_all(t), "full", config.DEFAULT_RUN_TS, sensor_maps=maps), "full").drop("_part")
 
 
 def flatten_export_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nested full-profile records flattened into the 47-column table layout."""
-    return records.flatten_record(_full_records(_t(spark, tables_dir)), "full")
+    """Every stored reading in both flat table layouts, written; the 47-column one is read back."""
+    t, out = _t(spark, tables_dir), config.new_run_dir(spark, "flat_layouts")
+    for layout in ("varied", "full"):
+        records.flatten_record(_records(t, layout), layout).write.parquet(f"{out}/{layout}")
+    return spark.read.parquet(f"{out}/full")
+
+
+def flatten_export_layouts_varied(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored reading in the 45-column layout of varied copies, itself unvaried."""
+    return records.flatten_record(_records(_t(spark, tables_dir), "varied"), "varied")
 
 
 # --- message feed ------------------------------------------------------------------------------------------
@@ -416,8 +434,12 @@ def encode_readings_as_messages(spark: SparkSession, tables_dir: str) -> DataFra
 def _basic_run(spark: SparkSession, tables_dir: str):
     from galeforce.plans.messages import enrich_messages_basic as run
 
+    from galeforce.sinks.writers import require_written
+
     t = _t(spark, tables_dir)
-    return run(t.messages, t.turbines, config.new_run_dir(spark, "enrich_messages_basic"))
+    result = run(t.messages, t.turbines, config.new_run_dir(spark, "enrich_messages_basic"))
+    require_written(result.outcomes)
+    return result
 
 
 def enrich_messages_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,7 +459,7 @@ def quarantine_incomplete_messages(spark: SparkSession, tables_dir: str) -> Data
 def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     from galeforce.plans.snapshots import refresh_dimension_snapshots as refresh
 
-    out = config.new_run_dir(spark, "snapshots")
+    out = f"{config.work_dir(spark)}/snapshots"
     return refresh(spark, tables_dir, out, config.DEFAULT_RUN_TS), out
 
 
@@ -585,6 +607,62 @@ def inspect_output_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inspect_table(spark, res.table_path)
 
 
+# --- production -----------------------------------------------------------------------------------------
+
+
+def turbine_daily_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy, known and stopped hours and capacity factor per turbine and day."""
+    t = _t(spark, tables_dir)
+    return production.daily_production(t.readings, dimensions.turbine_lookup(t.turbines))
+
+
+def power_curve_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each turbine's mean power against its model's power curve, which is written as a table of its own."""
+    t = _t(spark, tables_dir)
+    by_model = production.registered_models(production.power_by_wind(t.readings, t.weather), t.turbines)
+    path = config.new_run_dir(spark, "power_curves")
+    production.power_curves(by_model).write.parquet(path)
+    return production.curve_deviation(by_model, spark.read.parquet(path))
+
+
+def downtime_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each turbine's periods without production, and the maintenance done in them."""
+    t = _t(spark, tables_dir)
+    return production.downtime_episodes(t.readings, t.maintenance)
+
+
+def expected_power_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the last days against the power a model of the earlier ones expects."""
+    return production.expected_power(_t(spark, tables_dir).readings, LEARN_BEFORE)
+
+
+def merge_messages_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings and what the message feed adds to them, read back from the merged table."""
+    from galeforce.plans.merge import merge_messages
+
+    t, out = _t(spark, tables_dir), config.new_run_dir(spark, "merge_messages")
+    merge_messages(t.readings, t.messages, f"{out}/readings", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/readings")
+
+
+# --- commit logs and sorted tables -----------------------------------------------------------------------
+
+
+def read_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged actions of every output table, with their commit version."""
+    return commit_log.read_actions(spark.read.parquet(f"{tables_dir}/table_commit_log.parquet"))
+
+
+def current_table_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data files that make up each output table now."""
+    return commit_log.current_files(read_commit_log(spark, tables_dir))
+
+
+def sorted_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The turbine register in order, with positions."""
+    return dimensions.sorted_dimension(_t(spark, tables_dir).turbines)
+
+
 # --- streaming -----------------------------------------------------------------------------------------
 
 
@@ -616,12 +694,18 @@ def stream_enrich_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_step_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stateful step, cadence and ordering checks over the message stream, read back from the sink."""
+    """Step, cadence and ordering checks over the message stream, read back from the sink."""
     from galeforce.streaming import step_checks
 
-    config.ship_package(spark)
     out = config.new_run_dir(spark, "stream_step_checks")
-    decoded = decode(_message_stream(spark, tables_dir))
-    q = step_checks.start_step_checks(decoded, f"{out}/checks", f"{out}/_checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/checks")
+    step_checks.start_step_checks(_message_stream(spark, tables_dir), out).awaitTermination()
+    return step_checks.read_step_checks(spark, out)
+
+
+def stream_power_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute production figures per turbine from the message stream."""
+    from galeforce.streaming import power_windows
+
+    out = config.new_run_dir(spark, "stream_power_windows")
+    power_windows.start_power_messages(_message_stream(spark, tables_dir), out).awaitTermination()
+    return power_windows.read_power_windows(spark, out)

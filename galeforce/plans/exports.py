@@ -35,6 +35,13 @@ class Labels:
     processed_by: str = config.PROCESSED_BY
 
 
+# What the flat tables of all readings say about where their rows come from.
+LAYOUT_LABELS = {
+    "full": Labels("8.0_NewTable_Full", "Azure SQL Database + New Delta Table", "New Table Processor"),
+    "varied": Labels("varied_timestamps_v1", "Azure SQL Database + Time Variation", "Telemetry Generator"),
+}
+
+
 @dataclass
 class ExportResult:
     outcomes: list[writers.SinkOutcome]
@@ -64,9 +71,7 @@ def enriched_records(
     df = df.withColumns({f"_view_{c}": F.col(c) for c in ["partition_year", "partition_month", "partition_day"]})
     df = records.fill_view_defaults(df, run_ts)
     df = records.maintenance_text(df, profile)
-    if profile == "varied":
-        if positions is None:
-            raise ValueError("the varied profile needs turbine positions")
+    if positions is not None:  # a varied copy: new times and noise by turbine and row
         df = df.join(positions, "turbine_id").withColumns(
             {"turbine_index": (F.col("position") - 1).cast("int"), "row_index": (F.col("rank") - 1).cast("int")}
         )
@@ -151,7 +156,7 @@ def _export_picked(profile, picked, readings, turbines, weather, maintenance, ou
             n_written = writers.archive_json(nested.withColumns(parts).drop("_part"), archive_path, {k: F.col(k) for k in parts})
             outcomes = [writers.SinkOutcome("archive", archive_path, True, n_written)]
         except Exception as e:  # reported, like the dual sink
-            outcomes = [writers.SinkOutcome("archive", archive_path, False, 0, f"{type(e).__name__}: {e}"[:500])]
+            outcomes = [writers.SinkOutcome("archive", archive_path, False, 0, f"{type(e).__name__}: {e}")]
         table_path = None
         written = (
             spark.read.schema("turbine_id string").json(archive_path).groupBy("turbine_id").agg(F.count(F.lit(1)).cast("bigint").alias("records"))

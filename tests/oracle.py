@@ -18,6 +18,7 @@ TABLES = [
     "telemetry_messages",
     "weather_observations",
     "maintenance_log",
+    "table_commit_log",
 ]
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "galeforce", "sql")
 

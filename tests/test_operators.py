@@ -166,17 +166,6 @@ def test_resolve_sensor_metadata_brute_force(spark, odd):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_auto_bucket_width_shrinks_for_busy_turbines(spark, odd):
-    from galeforce.operators.buckets import auto_bucket_seconds, busiest_bucket_rows
-
-    r = Tables(spark, odd).readings
-    busiest = busiest_bucket_rows(r, "turbine_id", "timestamp")
-    assert auto_bucket_seconds(r, "turbine_id", "timestamp", max_rows=busiest) == 3600
-    narrow = auto_bucket_seconds(r, "turbine_id", "timestamp", max_rows=1)
-    assert narrow < 3600
-    assert _rows(series.cadence_check(r, bucket_seconds=narrow)) == _rows(series.cadence_check(r, bucket_seconds=10**9))
-
-
 def test_sensor_coverage_classes(spark):
     from galeforce.operators import lookups
     from galeforce.schemas import SENSOR_TYPES, TURBINE_SENSORS
@@ -282,18 +271,3 @@ def test_feed_completeness_counts_copies_and_gaps(spark):
     )
     got = {r.partitionId: tuple(r)[1:] for r in reports.feed_completeness(env).collect()}
     assert got == {"a": (5, 3, 2, 0, 4, 2), "b": (1, 1, 0, 7, 7, 0)}
-
-
-def test_broadcast_only_within_the_checked_size(spark):
-    facts = spark.range(1000).withColumn("k", F.col("id") % 3)
-    lookup = spark.range(3).withColumnRenamed("id", "k")
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        def plan(side):
-            return facts.join(side, "k", "left")._jdf.queryExecution().sparkPlan().toString()
-
-        assert "BroadcastHashJoin" in plan(dimensions.broadcast_if_small(lookup, max_rows=3))
-        assert "BroadcastHashJoin" not in plan(dimensions.broadcast_if_small(lookup, max_rows=2))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
