@@ -1,10 +1,10 @@
 """Join of documents whose sets of word n-grams overlap: MinHash bands, then the full sets.
 
 Documents with the same words in a row are one *text*.  Texts that agree on a whole band of MinHashes
-meet in a bucket.  There a few texts at a time are compared with all others on their full n-gram sets,
-and a bucket is finished when all its texts hang together or each text outside the largest cluster has
-been compared with everything.  So a bucket of near copies costs a few comparisons per text, not one
-per pair, and no link between clusters is missed.  Links within a cluster are counted last, in blocks.
+meet in a bucket.  There all are first compared with a few of them, on their full n-gram sets, which is
+enough where a bucket holds near copies of one thing.  In buckets that do not hang together after that,
+all texts are compared with all, block by block, and a block tells only which of its texts hang together,
+never its pairs.  Links are counted last, within each class and again in blocks.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from galeforce.config import new_run_dir
 from galeforce.llm.components import connected_components
 from galeforce.llm.texts import sorted_groups, split_words, text_slices, word_hashes
 
-ROWS = 4  # MinHashes in a band
-HUBS = 4  # texts of a bucket that are compared with all others in one turn
-BLOCK = 512  # texts of a cluster whose links are counted at once
+ROWS = 5  # MinHashes in a band
+HUBS = 4  # texts of a bucket that all others are compared with first
+BLOCK = 512  # texts that are compared with each other, or with another block, at once
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS) -> int:
@@ -97,43 +97,73 @@ def _comparer(n: int, least: float):
     return compare
 
 
-def _counter(n: int, least: float):
-    """Links of each text within a block, or between the two blocks of a pair."""
+def _linked(group: pa.RecordBatch, n: int, least: float) -> np.ndarray:
+    """Which texts are linked, as a matrix: those of one block, or of the two ``side`` s of a pair of blocks."""
+    grams, starts, _, _ = ngram_hashes(group.column("text"), n)
+    row = np.repeat(np.arange(group.num_rows), np.diff(starts))
+    order = np.lexsort((row, grams))
+    grams, row = grams[order], row[order]
+    new = np.append(True, (grams[1:] != grams[:-1]) | (row[1:] != row[:-1]))
+    grams, row = grams[new], row[new]
+    sizes = np.bincount(row, minlength=group.num_rows)
+    gram = np.cumsum(np.append(False, grams[1:] != grams[:-1]))
+    common = np.bincount(gram)[gram] > 1  # n-grams of one text alone are in no intersection
+    gram, row = np.unique(gram[common], return_inverse=True)[1], row[common]
+    shared = np.zeros((group.num_rows, group.num_rows), dtype=np.float32)
+    bounds = np.searchsorted(gram, np.arange(0, (gram[-1] + 1 if len(gram) else 0) + 4096, 4096))
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        if high > low:
+            has = np.zeros((group.num_rows, 4096), dtype=np.float32)
+            has[row[low:high], gram[low:high] % 4096] = 1
+            shared += has @ has.T
+    linked = shared >= least * (sizes[:, None] + sizes - shared) - 1e-4
+    side = group.column("side").to_numpy()
+    linked &= side[:, None] != side if side[0] else ~np.eye(group.num_rows, dtype=bool)
+    return linked
+
 
+def _counter(n: int, least: float):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "group"):
-            grams, starts, _, _ = ngram_hashes(group.column("text"), n)
-            row = np.repeat(np.arange(group.num_rows), np.diff(starts))
-            order = np.lexsort((row, grams))
-            grams, row = grams[order], row[order]
-            new = np.append(True, (grams[1:] != grams[:-1]) | (row[1:] != row[:-1]))
-            grams, row = grams[new], row[new]
-            sizes = np.bincount(row, minlength=group.num_rows)
-            gram = np.cumsum(np.append(False, grams[1:] != grams[:-1]))
-            common = np.bincount(gram)[gram] > 1  # n-grams of one text alone are in no intersection
-            gram, row = np.unique(gram[common], return_inverse=True)[1], row[common]
-            shared = np.zeros((group.num_rows, group.num_rows), dtype=np.float32)
-            bounds = np.searchsorted(gram, np.arange(0, (gram[-1] + 1 if len(gram) else 0) + 4096, 4096))
-            for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-                if high > low:
-                    has = np.zeros((group.num_rows, 4096), dtype=np.float32)
-                    has[row[low:high], gram[low:high] % 4096] = 1
-                    shared += has @ has.T
-            linked = shared >= least * (sizes[:, None] + sizes - shared) - 1e-4
-            second = group.column("second").to_numpy(zero_copy_only=False)
-            linked &= second[:, None] != second if second.any() else ~np.eye(group.num_rows, dtype=bool)
-            copies = group.column("copies").to_numpy()
+            linked, copies = _linked(group, n, least), group.column("copies").to_numpy()
             yield pa.record_batch([group.column("key"), pa.array(linked.sum(axis=1)), pa.array((linked * copies).sum(axis=1))], ["key", "texts", "documents"])
 
     return count
 
 
+def _joiner(n: int, least: float):
+    """Each text of a block with the first one it hangs together with, by any number of links."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "group"):
+            linked = _linked(group, n, least)
+            np.fill_diagonal(linked, True)
+            first, before = np.arange(len(linked)), None
+            while before is None or (first != before).any():
+                before, first = first, np.where(linked, first, len(linked)).min(axis=1)
+            moved = np.flatnonzero(first != np.arange(len(linked)))
+            yield pa.record_batch([group.column("key").take(pa.array(moved)), group.column("key").take(pa.array(first[moved]))], ["a", "b"])
+
+    return join
+
+
+def _blocks(members: DataFrame, by: str) -> DataFrame:
+    """Rows of ``members`` (``key`` and more) dealt so that any two with the same ``by`` meet in some ``group``."""
+    blocks = members.groupBy(by).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = members.join(blocks, by).withColumn("own", F.pmod(F.hash("key"), "blocks"))
+    each = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    group = F.xxhash64(by, F.least("own", "other"), F.greatest("own", "other"))
+    dealt = each.select(group.alias("group"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "key", "copies", "text")
+    return dealt.repartition("group").sortWithinPartitions("group")
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.999) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of ``similarity`` or more of their word n-grams.
 
     Returns for every row ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class), ``n_links`` (other
-    documents linked to it, exact copies too) and ``n_linked_texts`` (different texts among them).  Words are
-    runs without white space.  Null texts and texts without words are classes of their own without links.
+    documents linked to it, exact copies too), ``n_linked_texts`` (different texts among them), ``class_key`` and
+    ``text_hash``.  Words are runs without white space.  Null texts and texts without words are classes of
+    their own without links or key.
     Columns besides ``doc_id`` and ``text`` are ignored.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-join")
@@ -150,40 +180,44 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: fl
     met = entries.select("key").distinct()
     texts = written(signed.select("key", "text").join(met, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies")), "texts")
 
-    links, clusters = None, entries.select("key", F.col("key").alias("cluster")).distinct()
-    finished = written(entries.limit(0), "finished")
-    turn = 0
-    while True:
-        placed = entries.join(clusters, "key")
-        sizes = placed.groupBy("bucket", "cluster").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "cluster")).alias("top"), F.count("*").alias("clusters")).where("clusters > 1")
-        outside = placed.join(largest, "bucket").where("cluster <> top.cluster").select("bucket", "key").join(finished, ["bucket", "key"], "left_anti")
-        ranked = outside.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("key")))
-        hubs = written(ranked.where(F.col("rank") <= HUBS).select("bucket", "key"), f"hubs-{turn}")
-        if hubs.isEmpty():
-            break
-        pairs = entries.join(hubs.select("bucket", F.col("key").alias("hub")), "bucket").where("key <> hub")
-        pairs = pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
-        sides = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-        found = written(sides.mapInArrow(_comparer(n, similarity), "a binary, b binary"), f"links-{turn}")
-        links = found if links is None else links.union(found)
-        finished = finished.union(hubs.select(*finished.columns))
-        joined = connected_components(links, os.path.join(folder, f"turn-{turn}"))
-        clusters = met.join(joined.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("component", "key").alias("cluster"))
-        turn += 1
-
-    clustered = texts.join(clusters, "key")
-    blocks = clustered.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1").select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    own = clustered.join(blocks, "cluster").withColumn("own", F.pmod(F.hash("key"), "blocks"))
-    other = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    grouped = other.select(F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("group"), (F.col("own") > F.col("other")).alias("second"), "key", "copies", "text")
-    counts = grouped.repartition("group").sortWithinPartitions("group").mapInArrow(_counter(n, similarity), "key binary, texts long, documents long")
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
+    hubs = entries.select("bucket", F.col("key").alias("hub"), rank.alias("rank")).where(F.col("rank") <= HUBS)
+    pairs = entries.join(hubs, "bucket").where("key <> hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
+    sides = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+    links = written(sides.mapInArrow(_comparer(n, similarity), "a binary, b binary"), "hub-links")
+
+    def clustered(links: DataFrame, name: str) -> DataFrame:
+        found = connected_components(links, os.path.join(folder, name)).withColumnRenamed("node", "key")
+        return met.join(found, "key", "left").select("key", F.coalesce("component", "key").alias("cluster"))
+
+    placed = entries.join(clustered(links, "hub-clusters"), "key")
+    apart = placed.groupBy("bucket").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count("*").alias("n")).where(F.col("low") != F.col("high"))
+    # A bucket of no more texts than hubs and one has had all its comparisons.
+    open_entries = entries.join(apart.where(F.col("n") > HUBS + 1).select("bucket"), "bucket").join(texts, "key")
+    links = links.union(written(_blocks(open_entries, "bucket").mapInArrow(_joiner(n, similarity), "a binary, b binary"), "block-links"))
+    clusters = clustered(links, "clusters")
+    members = texts.join(clusters, "key")
+    shared = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1").select("cluster")
+    counts = _blocks(members.join(shared, "cluster"), "cluster").mapInArrow(_counter(n, similarity), "key binary, texts long, documents long")
     counts = counts.groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
 
     copies = signed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     found = copies.join(clusters, "key", "left").join(counts, "key", "left").withColumn("cluster", F.coalesce("cluster", "key"))
     least = found.groupBy("cluster").agg(F.min("first").alias("class_id"))
-    found = found.join(least, "cluster").select("key", "class_id", (F.col("copies") - 1 + F.coalesce("documents", F.lit(0))).alias("n_links"), F.coalesce("texts", F.lit(0)).alias("n_linked_texts"))
+    found = found.join(least, "cluster").select("key", "class_id", (F.col("copies") - 1 + F.coalesce("documents", F.lit(0))).alias("n_links"), F.coalesce("texts", F.lit(0)).alias("n_linked_texts"), F.col("cluster").alias("class_key"))
+    rows = signed.select("doc_id", "key", F.xxhash64("text").alias("text_hash"))
     none = F.lit(0).cast("long")
-    empty = signed.where("key is null").select("doc_id", F.col("doc_id").alias("class_id"), none.alias("n_links"), none.alias("n_linked_texts"))
-    return signed.select("doc_id", "key").join(found, "key").drop("key").union(empty)
+    empty = rows.where("key is null").select("doc_id", F.col("doc_id").alias("class_id"), none.alias("n_links"), none.alias("n_linked_texts"), F.lit(None).cast("binary").alias("class_key"), "text_hash")
+    return rows.join(found, "key").select(empty.columns).union(empty)
+
+
+def drop_near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class of :func:`near_copies` the smallest ``doc_id`` stays.
+
+    Null ids come last.  Texts without words all stay, and repeated rows stay or go together.
+    """
+    found = near_copies(docs, similarity)
+    alone = F.when(F.col("class_key").isNull(), F.struct("doc_id", "text_hash"))
+    stays = found.groupBy("class_key", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row"))
+    stays = stays.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
+    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["_id"]) & (F.xxhash64(docs["text"]) == stays["_hash"]), "left_semi")
