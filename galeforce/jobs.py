@@ -493,7 +493,7 @@ def enrich_messages_cached(spark: SparkSession, tables_dir: str) -> DataFrame:
     if error:
         raise RuntimeError(error)
     archive = config.new_run_dir(spark, "enrich_messages_cached") + "/archive"
-    doc, _ = run(t.messages, lk["turbines_lookup"], t.turbine_sensors, t.sensor_types, archive)
+    doc, _ = run(t.messages, lk, archive)
     return read_archive(spark, archive, doc.schema).drop("year", "month", "day", "turbine")
 
 

@@ -85,8 +85,8 @@ def feed_completeness(envelopes: DataFrame) -> DataFrame:
 
     Envelopes equal in (partitionId, sequenceNumber) are copies of one message,
     so ``replayed_copies`` is rows minus distinct sequence numbers, and
-    ``missing_sequences`` counts the numbers between the first and last that
-    never arrived.  The distinct count is planned as two aggregations -- first
+    ``missing_sequences`` counts the numbers from 0, where a partition starts,
+    to the last that never arrived.  The distinct count is planned as two aggregations -- first
     on (partition, sequence number), then on the partition -- so a partition
     holding most of the feed is spread over many tasks before it is counted.
     """
@@ -104,5 +104,5 @@ def feed_completeness(envelopes: DataFrame) -> DataFrame:
         (F.col("messages") - F.col("distinct_messages")).alias("replayed_copies"),
         "first_sequence",
         "last_sequence",
-        (F.col("last_sequence") - F.col("first_sequence") + F.lit(1) - F.col("distinct_messages")).alias("missing_sequences"),
+        (F.col("last_sequence") + F.lit(1) - F.col("distinct_messages")).alias("missing_sequences"),
     )

@@ -163,35 +163,39 @@ def read_dead_letters(spark, archive_path: str) -> DataFrame:
     return writers.read_archive(spark, archive_path, _parse_datatype_string(schema)).select(*DEAD_LETTER_COLUMNS)
 
 
-def sensor_maps_per_message(decoded: DataFrame, bridge: DataFrame, sensor_types: DataFrame, keys: list[str]) -> DataFrame:
-    """Per message key, the parameter -> sensor map of its present measures (own sensor, else catalogue).
+def present_sensor_map(sensor_types: DataFrame) -> Column:
+    """Parameter -> describing sensor of the measures a message holds, over the column ``sensors`` of its turbine.
 
-    Built in long form and regrouped by message key: each group holds at most
-    six entries.  Replayed copies share a key and carry identical entries,
-    which the set collection merges.
+    ``sensors`` is the turbine's list in the order of the snapshots, so its first sensor for a parameter is
+    the one that counts.  Without one the catalogue's entry for the parameter stands in; of these there are
+    at most as many as measures, and they become part of the expression.
     """
-    long = lookups.resolve_sensor_metadata(decoded, bridge, sensor_types, keys)
-    entry = F.struct(
-        "parameter_name",
-        F.struct("sensor_name", "unit_of_measurement", "description", "sensor_type_id", "turbine_sensor_id", "source").alias("s"),
-    )
-    return long.groupBy(*keys).agg(F.map_from_entries(F.array_sort(F.collect_set(entry))).alias("sensor_metadata"))
+    rows = dimensions.catalogue_fallback(sensor_types).where(F.col("parameter_name").isin(MEASURES)).collect()
+    catalogue = {r.parameter_name: r for r in rows}
+    fields = {"sensor_name": "string", "unit_of_measurement": "string", "description": "string", "sensor_type_id": "bigint", "turbine_sensor_id": "bigint"}
+    entries = []
+    for m in MEASURES:
+        own = F.get(F.filter("sensors", lambda s, m=m: s["parameter_name"] == m), F.lit(0))
+        described = F.when(own.isNotNull(), F.struct(*[own[f].alias(f) for f in fields], F.lit(None).cast("string").alias("source")))
+        if m in catalogue:
+            stand_in = [F.lit(catalogue[m].asDict().get(f)).cast(kind).alias(f) for f, kind in fields.items()]
+            described = F.coalesce(described, F.struct(*stand_in, F.lit(lookups.CATALOGUE_SOURCE).alias("source")))
+        entries.append(F.struct(F.lit(m).alias("parameter_name"), F.when(F.col(m).isNotNull(), described).alias("s")))
+    found = F.filter(F.array(*entries), lambda e: e["s"].isNotNull())
+    return F.when(F.size(found) > 0, F.map_from_entries(found))
 
 
 def cached_records(
     decoded: DataFrame,
-    lookup: DataFrame,
-    sensor_maps: DataFrame,
-    keys: list[str],
+    snapshots: dict[str, DataFrame],
     run_ts: dt.datetime,
     version: str = config.ENRICHMENT_VERSION,
 ) -> DataFrame:
     """Decoded messages with turbine metadata, sensor map, single-phase metrics and quality score.
 
-    ``lookup`` is a turbine lookup (one row per id, normalized field names);
-    ``sensor_maps`` comes from :func:`sensor_maps_per_message`.
+    ``snapshots`` holds the three dimension lookups as loaded from their files.
     """
-    lk = lookup.select(
+    lk = snapshots["turbines_lookup"].select(
         "turbine_id",
         F.col("turbine_name").alias("location_name"),
         F.col("location_lat").alias("latitude"),
@@ -203,7 +207,9 @@ def cached_records(
         "installation_date",
     )
     j = lookups.join_turbine_metadata(decoded, lk, [c for c in lk.columns if c != "turbine_id"]).drop("matched")
-    j = j.join(sensor_maps, keys, "left")
+    own = snapshots["turbine_sensors_lookup"].select(F.col("turbine_id").alias("_tid"), "sensors")
+    j = j.join(own, F.col("turbine_id") == F.col("_tid"), "left").drop("_tid")
+    j = j.withColumn("sensor_metadata", present_sensor_map(snapshots["sensors_lookup"])).drop("sensors")
     p, v, i, pf = (F.col(c) for c in ["output_power", "voltage", "current", "power_factor"])
     req = [F.col("turbine_id"), F.col("timestamp"), F.col("output_power")]
     j = j.withColumns(
@@ -219,9 +225,7 @@ def cached_records(
 
 def enrich_messages_cached(
     messages: DataFrame,
-    lookup: DataFrame,
-    bridge: DataFrame,
-    sensor_types: DataFrame,
+    snapshots: dict[str, DataFrame],
     archive_path: str,
     run_ts: dt.datetime = config.DEFAULT_RUN_TS,
 ) -> tuple[DataFrame, int]:
@@ -229,10 +233,7 @@ def enrich_messages_cached(
 
     Returns the nested records (as written) and the number archived.
     """
-    keys = ["partitionId", "sequenceNumber"]
-    decoded = decode_messages(messages).where(~F.col("is_corrupt"))
-    maps = sensor_maps_per_message(decoded, bridge, sensor_types, keys)
-    rows = cached_records(decoded, lookup, maps, keys, run_ts)
+    rows = cached_records(decode_messages(messages).where(~F.col("is_corrupt")), snapshots, run_ts)
     nested = records.nest_for_export(rows, "cached")
     parts = writers.parts_from_values(
         F.col("_part.partition_year"), F.col("_part.partition_month"), F.col("_part.partition_day"), F.col("turbine_id")

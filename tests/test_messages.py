@@ -13,6 +13,7 @@ from galeforce import jobs
 from galeforce.plans.messages import encode_readings
 from galeforce.schemas import MEASURES
 from galeforce.sources.messages import decode_messages
+from galeforce.sources.tables import Tables
 
 
 def _py_measure(v):
@@ -124,3 +125,54 @@ def test_basic_enrichment_and_quarantine_partition_the_feed(spark, odd):
     raw_bodies = set(pd.read_parquet(os.path.join(odd, "telemetry_messages.parquet")).body)
     assert all(r.body in raw_bodies for r in dead.select("body").collect())
     assert table.where(F.col("data_quality_score") != 1.0).count() == 0
+
+
+def test_cached_enrichment_takes_sensors_from_the_snapshots(spark, odd, scratch_dir):
+    from galeforce.plans.messages import enrich_messages_cached
+    from galeforce.plans.snapshots import refresh_dimension_snapshots
+    from galeforce.sources.snapshots import read_dimension_snapshots
+
+    for _ in range(2):  # a second run replaces the first
+        refresh_dimension_snapshots(spark, odd, scratch_dir)
+    loaded, error = read_dimension_snapshots(spark, scratch_dir)
+    assert error is None
+    assert loaded["turbines_lookup"].count() == Tables(spark, odd).turbines.select("turbine_id").distinct().count()
+    renamed = {**loaded, "sensors_lookup": loaded["sensors_lookup"].withColumn("sensor_name", F.lit("made up")), "turbine_sensors_lookup": loaded["turbine_sensors_lookup"].limit(0)}
+    doc, n = enrich_messages_cached(Tables(spark, odd).messages, renamed, f"{scratch_dir}/archive")
+    names = doc.select(F.explode("sensor_metadata")).select("value.sensor_name").distinct().collect()
+    assert n > 0 and [r.sensor_name for r in names] == ["made up"]
+    folder = os.path.join(scratch_dir, "turbines_lookup", "data")
+    for name in os.listdir(folder):
+        if name.endswith(".json"):
+            path = os.path.join(folder, name)
+            with open(path, encoding="utf-8") as f:
+                text = f.read()
+            with open(path, "w", encoding="utf-8") as f:  # a damaged value, made up for the test
+                f.write(text.replace('"nominal_power_kw":', '"nominal_power_kw":"x","_":', 1))
+            os.remove(os.path.join(folder, f".{name}.crc"))
+    loaded, error = read_dimension_snapshots(spark, scratch_dir)
+    assert error and all(df.count() == 0 for df in loaded.values())
+
+
+def test_only_one_json_object_with_decimal_numbers_decodes(spark):
+    bodies = {
+        '{"turbine_id":"A","output_power":"12d","voltage":NaN,"current":" 3.5","rotor_rpm":"0x1p3","power_factor":1e-1}': ("A", None, None, 3.5, None, 0.1, False),
+        **{b: (None,) * 6 + (True,) for b in ("{'turbine_id':'A'}", '{"turbine_id":"A"} more', '{"turbine_id":"A"}{"turbine_id":"B"}', '{"turbine_id":"A"},{}', "[]", "1", "", '{"turbine_id"')},
+    }
+    rows = spark.createDataFrame([("0", i, b) for i, b in enumerate(bodies)], "partitionId string, sequenceNumber long, body string").withColumn("enqueuedTimeUtc", F.current_timestamp())
+    got = {r.body: (r.turbine_id, r.output_power, r.voltage, r.current, r.rotor_rpm, r.power_factor, r.is_corrupt) for r in decode_messages(rows, keep=["body"]).collect()}
+    assert got == bodies
+
+
+def test_utc_text_in_both_repeated_hours_of_a_summer_time_zone(spark):
+    from galeforce.functions.text import record_id_full
+    from galeforce.functions.timefmt import iso_utc_micros
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = spark.sql("select timestamp_seconds(x) as t from values (1699160400), (1699164000), (1699167600) as v(x)")
+        got = sorted(tuple(r) for r in at.select(iso_utc_micros(F.col("t")), record_id_full(F.lit("A"), F.col("t"))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(f"2023-11-05T0{h}:00:00.000000+00:00", f"A_20231105_0{h}0000_000") for h in (5, 6, 7)]

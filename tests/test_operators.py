@@ -270,4 +270,4 @@ def test_feed_completeness_counts_copies_and_gaps(spark):
         [tuple({"partitionId": p, "sequenceNumber": q, "body": "{}", "offset": str(q)}.get(f) for f in fields) for p, q in rows], MESSAGES
     )
     got = {r.partitionId: tuple(r)[1:] for r in reports.feed_completeness(env).collect()}
-    assert got == {"a": (5, 3, 2, 0, 4, 2), "b": (1, 1, 0, 7, 7, 0)}
+    assert got == {"a": (5, 3, 2, 0, 4, 2), "b": (1, 1, 0, 7, 7, 7)}
