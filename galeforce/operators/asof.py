@@ -18,6 +18,7 @@ from galeforce.schemas import MAINTENANCE_FIELDS, WEATHER_FIELDS
 
 # Width of the time buckets.  Results do not depend on it; one task holds a turbine's rows of one bucket.
 DEFAULT_WEATHER_BUCKET_SECONDS = 3600
+UNKEYED_BUCKETS = 10_000
 
 
 def asof_weather(
@@ -43,10 +44,10 @@ def asof_weather(
     wx_type = weather.select(wx.alias("w")).schema["w"].dataType
 
     valid = F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()
-    r = readings.where(valid).select(
+    r = readings.select(
         *[F.col(c) for c in cols],
-        F.col("turbine_id").alias("_k"),
-        F.col("timestamp").alias("_t"),
+        F.when(valid, F.col("turbine_id")).alias("_k"),
+        F.when(valid, F.col("timestamp")).alias("_t"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast(wx_type).alias("_w"),
     )
@@ -58,7 +59,9 @@ def asof_weather(
         wx.alias("_w"),
     )
     bucket = F.floor(F.unix_micros("_t") / F.lit(bucket_us))
-    u = r.unionByName(w).withColumn("_b", bucket)
+    # Readings without id or time match nothing; they go through the same shuffle, spread by their content.
+    spread = F.when(F.col("_k").isNull(), F.pmod(F.xxhash64(*cols), F.lit(UNKEYED_BUCKETS)))
+    u = r.unionByName(w).withColumn("_b", F.coalesce(spread, bucket))
 
     # Latest observation inside the bucket, up to and including the reading's instant.
     win = Window.partitionBy("_k", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
@@ -66,7 +69,7 @@ def asof_weather(
 
     # Latest observation of all earlier buckets, via the per-bucket last observation.
     lasts = w.withColumn("_b", bucket).groupBy("_k", "_b").agg(F.max("_w").alias("_wl"))
-    rb = r.withColumn("_b", bucket).select("_k", "_b").distinct().withColumn("_wl", F.lit(None).cast(wx_type))
+    rb = r.where("_k is not null").withColumn("_b", bucket).select("_k", "_b").distinct().withColumn("_wl", F.lit(None).cast(wx_type))
     keys = rb.unionByName(lasts)
     wb = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
     carry = keys.select("_k", "_b", F.last("_wl", ignorenulls=True).over(wb).alias("_carry")).groupBy("_k", "_b").agg(
@@ -75,12 +78,7 @@ def asof_weather(
 
     matched = inside.join(carry, ["_k", "_b"], "left").withColumn("_m", F.coalesce("_in", "_carry"))
     out_fields = [F.col("_m")[f].alias(prefix + f) for f in ["weather_observed_at", *fields]]
-    good = matched.select(*[F.col(c) for c in cols], *out_fields)
-    bad = readings.where(~valid).select(
-        *[F.col(c) for c in cols],
-        *[F.lit(None).cast(wx_type[f].dataType).alias(prefix + f) for f in ["weather_observed_at", *fields]],
-    )
-    return good.unionByName(bad)
+    return matched.select(*[F.col(c) for c in cols], *out_fields)
 
 
 def latest_maintenance_per_day(maintenance: DataFrame) -> DataFrame:
@@ -97,20 +95,22 @@ def latest_maintenance_per_day(maintenance: DataFrame) -> DataFrame:
     return best.select("turbine_id", "last_maintenance_date", "_r")
 
 
-def asof_maintenance(readings: DataFrame, maintenance: DataFrame) -> DataFrame:
+def asof_maintenance(readings: DataFrame, maintenance: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Readings plus ``maintenance_id`` and the seven maintenance fields.
 
     The match is the turbine's kept record (see :func:`latest_maintenance_per_day`)
     with the greatest ``last_maintenance_date`` on or before the reading's UTC date.
     The search runs on a (turbine, day) table -- one row per day with readings or
-    records -- and readings join it on equal keys.
+    records -- and readings join it on equal keys.  ``times`` may give the turbines
+    and times of ``readings`` from a cheaper source than ``readings`` itself.
     """
     cols = readings.columns
     kept = latest_maintenance_per_day(maintenance)
     rec_type = kept.schema["_r"].dataType
     valid = F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()
     r = readings.withColumn("_day", F.when(valid, utc_date(F.col("timestamp"))))
-    days = r.where(valid).select("turbine_id", "_day").distinct().withColumn("_r", F.lit(None).cast(rec_type)).withColumn("_kind", F.lit(1))
+    keyed = (readings if times is None else times).where(valid)
+    days = keyed.select("turbine_id", utc_date(F.col("timestamp")).alias("_day")).distinct().withColumn("_r", F.lit(None).cast(rec_type)).withColumn("_kind", F.lit(1))
     recs = kept.select("turbine_id", F.col("last_maintenance_date").alias("_day"), "_r", F.lit(0).alias("_kind"))
     keys = days.unionByName(recs)
     w = Window.partitionBy("turbine_id").orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, 0)

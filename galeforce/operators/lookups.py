@@ -36,8 +36,7 @@ def resolve_sensor_metadata(decoded: DataFrame, bridge: DataFrame, sensor_types:
     fallback is the lowest catalogue type for the exact parameter name, tagged
     with its source.  Measures with neither give no row.
     """
-    # Corrupt bodies decode to NULL measures, so they give no rows here.  (Filtering on
-    # is_corrupt first would be pushed below the decode and parse every body twice.)
+    # Corrupt bodies decode to NULL measures, so they give no rows here.
     own = sensor_map_entries(bridge, sensor_types)
     entry = F.struct("sensor_name", "unit_of_measurement", "description", "sensor_type_id", "turbine_sensor_id")
     own = map_by_turbine(own.select("turbine_id", "parameter_name", entry.alias("_entry")), "_entry")

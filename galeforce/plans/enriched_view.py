@@ -59,10 +59,10 @@ def build_enriched_view(
         "installation_date",
         F.lit(True).alias("sql_metadata_loaded"),
     )
-    r = readings.join(lookup, readings["turbine_id"] == lookup["_tid"], "left").drop("_tid")
+    r = asof_weather(readings, weather).drop("weather_observed_at")
+    r = asof_maintenance(r, maintenance, times=readings).drop("maintenance_id")
+    r = r.join(lookup, F.col("turbine_id") == F.col("_tid"), "left").drop("_tid")
     r = r.withColumn("sql_metadata_loaded", F.coalesce("sql_metadata_loaded", F.lit(False)))
-    r = asof_weather(r, weather).drop("weather_observed_at")
-    r = asof_maintenance(r, maintenance).drop("maintenance_id")
     p, v, i, pf = (nan_to_null(c) for c in ["output_power", "voltage", "current", "power_factor"])
     day = utc_wall_clock(F.col("timestamp"))
     r = r.withColumns(

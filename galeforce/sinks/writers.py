@@ -114,24 +114,20 @@ def dual_sink(
     """Write the flat layout to the table and the nested records to the archive.
 
     Both writes are always attempted; a failure of one is reported, not raised,
-    and does not stop the other.  The batch is persisted so both writes read it once.
+    and does not stop the other.  Each write runs its own plan over just the columns it needs.
     """
     outcomes: list[SinkOutcome] = []
-    batch = nested.persist()
     try:
-        try:
-            n = append_table(flatten(batch), table_path, table_format, mode)
-            outcomes.append(SinkOutcome("table", table_path, True, n))
-        except Exception as e:  # reported per sink, by design
-            outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"))
-        try:
-            doc = batch.withColumns(parts).drop(*(archive_drop or []))
-            n = archive_json(doc, archive_path, {k: F.col(k) for k in parts}, mode)
-            outcomes.append(SinkOutcome("archive", archive_path, True, n))
-        except Exception as e:  # reported per sink, by design
-            outcomes.append(SinkOutcome("archive", archive_path, False, 0, f"{type(e).__name__}: {e}"))
-    finally:
-        batch.unpersist()
+        n = append_table(flatten(nested), table_path, table_format, mode)
+        outcomes.append(SinkOutcome("table", table_path, True, n))
+    except Exception as e:  # reported per sink, by design
+        outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"))
+    try:
+        doc = nested.withColumns(parts).drop(*(archive_drop or []))
+        n = archive_json(doc, archive_path, {k: F.col(k) for k in parts}, mode)
+        outcomes.append(SinkOutcome("archive", archive_path, True, n))
+    except Exception as e:  # reported per sink, by design
+        outcomes.append(SinkOutcome("archive", archive_path, False, 0, f"{type(e).__name__}: {e}"))
     return outcomes
 
 
@@ -151,21 +147,17 @@ def dead_letter_sink(
     If the table append fails, the whole batch is archived instead, so no row
     is lost.
     """
-    batch = rows.withColumn("_valid", is_valid).persist()
     outcomes: list[SinkOutcome] = []
     try:
-        try:
-            n = append_table(to_table(batch.where("_valid").drop("_valid")), table_path, table_format, mode)
-            outcomes.append(SinkOutcome("table", table_path, True, n))
-            diverted = batch.where(~F.col("_valid"))
-        except Exception as e:  # the batch falls back to the archive
-            outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"))
-            diverted = batch
-        doc = to_archive(diverted.drop("_valid").withColumns(parts))
-        n = archive_json(doc, archive_path, {k: F.col(k) for k in parts}, mode)
-        outcomes.append(SinkOutcome("archive", archive_path, True, n))
-    finally:
-        batch.unpersist()
+        n = append_table(to_table(rows.where(is_valid)), table_path, table_format, mode)
+        outcomes.append(SinkOutcome("table", table_path, True, n))
+        diverted = rows.where(~F.coalesce(is_valid, F.lit(False)))
+    except Exception as e:  # the batch falls back to the archive
+        outcomes.append(SinkOutcome("table", table_path, False, 0, f"{type(e).__name__}: {e}"))
+        diverted = rows
+    doc = to_archive(diverted.withColumns(parts))
+    n = archive_json(doc, archive_path, {k: F.col(k) for k in parts}, mode)
+    outcomes.append(SinkOutcome("archive", archive_path, True, n))
     return outcomes
 
 

@@ -28,9 +28,12 @@ def _measure(text: Column) -> Column:
 
 
 def decoded_body(body: Column) -> Column:
-    """The body's keys as text, or NULL if it is not exactly one JSON object."""
+    """An array with one element: the body's keys as text, or NULL if it is not exactly one JSON object.
+
+    Explode it.  A filter on decoded fields then stays above the parse instead of repeating it.
+    """
     bodies = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _BODIES_AS_TEXT, _JSON_OPTIONS)
-    return F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
+    return F.transform(F.array(bodies), lambda b: F.when(F.size(b) == 1, F.get(b, F.lit(0))))
 
 
 def decode_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -43,7 +46,7 @@ def decode_messages(envelopes: DataFrame, keep: list[str] | None = None) -> Data
     j = F.col("_j")
     corrupt = j.isNull()
     parsed = envelopes.select(
-        "partitionId", "sequenceNumber", "enqueuedTimeUtc", *keep, decoded_body(F.col("body")).alias("_j")
+        "partitionId", "sequenceNumber", "enqueuedTimeUtc", *keep, F.explode(decoded_body(F.col("body"))).alias("_j")
     )
     fields = [F.when(~corrupt, j["turbine_id"]).alias("turbine_id"),
               F.when(~corrupt, parse_iso_utc(j["timestamp"])).alias("timestamp")]
