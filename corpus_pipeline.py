@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galeforce.config import new_run_dir
 from galeforce.llm import jobs
-from galeforce.llm.exact_dedup import deduplicate
+from galeforce.llm.exact_dedup import drop_exact_copies
 from galeforce.llm.near_join import drop_near_copies
 from galeforce.llm.packing import pack_documents
 from galeforce.llm.quality import keep_good
@@ -19,9 +19,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return keep_good(docs, jobs.quality_model(spark, tables_dir), jobs.GOOD_ENOUGH)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def drop_exact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside."""
-    return deduplicate(docs).where("kept").select("doc.*")
+    return drop_exact_copies(docs)
 
 
 def drop_near(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 STAGES = [
     ("quality", keep_quality),
-    ("exact copies", drop_exact_copies),
+    ("exact copies", drop_exact),
     ("near copies", drop_near),
     ("repeated passages", drop_passages),
     ("packing", pack_sequences),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeforce.config import new_run_dir
+from galeforce.llm.scratch import write_and_tidy
 
 # White space that does not count: tab, line feed, vertical tab, form feed, carriage return and space.
 WHITE_SPACE = "\t\n\x0b\x0c\r "
@@ -90,3 +91,21 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     folder = new_run_dir(docs.sparkSession, "exact-dedup")
     append_arrivals(docs, folder)
     return find_copies(docs.sparkSession, folder)
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`find_copies` keeps, one for each text; of repeated rows one."""
+
+    def choose(folder: str) -> DataFrame:
+        append_arrivals(docs.select("doc_id", "text"), folder)
+        same = find_copies(docs.sparkSession, folder).select("doc.doc_id", F.xxhash64("doc.text").alias("hash"), "kept")
+        return same.groupBy(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash")).agg(F.count("*").alias("rows"), F.max("kept").alias("kept")).where("kept").drop("kept")
+
+    stays = write_and_tidy(docs.sparkSession, "exact-dedup", choose)
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["_id"]) & (F.xxhash64(docs["text"]) == some["_hash"]), "left_semi")
+
+    repeated = stays.where("rows > 1")
+    left = rows_of(stays.where("rows = 1"))
+    return left if repeated.isEmpty() else left.union(rows_of(repeated).dropDuplicates(["doc_id", "text"]))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from galeforce.config import new_run_dir
 from galeforce.llm.components import connected_components
+from galeforce.llm.scratch import write_and_tidy
 from galeforce.llm.texts import sorted_groups, split_words, text_slices, word_hashes
 
 ROWS = 5  # MinHashes in a band
@@ -166,7 +167,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: fl
     their own without links or key.
     Columns besides ``doc_id`` and ``text`` are ignored.
     """
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-join")
+    return _near_copies(docs, new_run_dir(docs.sparkSession, "near-join"), similarity, n, recall)
+
+
+def _near_copies(docs: DataFrame, folder: str, similarity: float = 0.8, n: int = 5, recall: float = 0.999) -> DataFrame:
+    spark = docs.sparkSession
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(os.path.join(folder, name))
@@ -216,8 +221,12 @@ def drop_near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Null ids come last.  Texts without words all stay, and repeated rows stay or go together.
     """
-    found = near_copies(docs, similarity)
-    alone = F.when(F.col("class_key").isNull(), F.struct("doc_id", "text_hash"))
-    stays = found.groupBy("class_key", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row"))
-    stays = stays.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
+
+    def choose(folder: str) -> DataFrame:
+        found = _near_copies(docs, folder, similarity)
+        alone = F.when(F.col("class_key").isNull(), F.struct("doc_id", "text_hash"))
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row")
+        return found.groupBy("class_key", alone.alias("alone")).agg(first).select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
+
+    stays = write_and_tidy(docs.sparkSession, "near-join", choose)
     return docs.join(stays, docs["doc_id"].eqNullSafe(stays["_id"]) & (F.xxhash64(docs["text"]) == stays["_hash"]), "left_semi")

@@ -27,6 +27,14 @@ def test_exact_copies_even_when_digests_collide(spark, documents, scratch_dir, d
     assert sum(r.kept for r in found) == len(groups)
 
 
+def test_one_row_of_each_text_stays(documents, no_documents):
+    left = exact_dedup.drop_exact_copies(documents)
+    texts = ["".join(WORD.findall(r.text or "")) for r in left.collect()]
+    assert left.columns == documents.columns and len(texts) == len(set(texts))
+    assert set(texts) == {"".join(WORD.findall(r.text or "")) for r in documents.collect()}
+    assert exact_dedup.drop_exact_copies(no_documents).count() == 0
+
+
 def test_state_goes_on_with_later_arrivals(spark, scratch_dir):
     rows = [[(5, "a b"), (6, "c")], [(4, "ab"), (7, "c  ")]]
     for part in rows:
