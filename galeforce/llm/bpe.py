@@ -11,6 +11,7 @@ exactly if no merge across their border comes before the merges that complete th
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -48,6 +49,8 @@ class WordEncoder:
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self._byte_characters = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in visible)}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        # What every special token starts with; no chunk holds a line feed.
+        self._special_start = os.path.commonprefix(list(self.special)) if self.special else "\n"
         self.tokens = {i: t for t, i in self.vocabulary.items()} | {i: t for t, i in self.special.items()}
         # Lengths of the tokens of three characters or more that end in the same three, longest first.
         reach: dict[str, set[int]] = defaultdict(set)
@@ -129,7 +132,7 @@ class WordEncoder:
     def _pieces(self, chunk: str) -> list[str | int]:
         """The words of a text without white space; a special token as its id."""
         low = chunk.lower()
-        if "<|" not in chunk and LATIN.fullmatch(low):
+        if self._special_start not in chunk and LATIN.fullmatch(low):
             found = [low] if low.isalpha() else LATIN_PIECES.findall(low)
             return found if low.isascii() else [p.encode().decode("latin-1").translate(self._byte_characters) for p in found]
         pieces: list[str | int] = []
