@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+SEARCHED_AT_ONCE = 1 << 17  # patterns; bounds the memory of a search
+
 
 class BitVector:
     """Packed bits with a running count per 64, so that the ones before any position take one lookup."""
@@ -50,11 +52,12 @@ class FmIndex:
     """
 
     def __init__(self, codes: np.ndarray, symbols: int, longest: int) -> None:
-        rank, known = codes.astype(np.int64), 1
+        rank, known = codes, 1
         while known < longest:
             step = min(known, longest - known)
-            later = np.concatenate([rank[step:], np.zeros(step, dtype=np.int64)])
-            rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + later, return_inverse=True)[1]
+            pair = rank.astype(np.int64) * (int(rank.max(initial=0)) + 1)
+            pair[: len(rank) - step] += rank[step:]
+            rank = np.unique(pair, return_inverse=True)[1].astype(np.int32)
             known += step
         self.order = np.argsort(rank, kind="stable")
         self.edges = np.flatnonzero(np.append(True, np.diff(rank[self.order]) > 0)) if len(codes) else np.zeros(0, np.int64)
@@ -68,6 +71,12 @@ class FmIndex:
 
     def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``starts`` begin a run of ``length`` codes that occurs more than once, and its first row."""
+        parts = [self._search(text, starts[i : i + SEARCHED_AT_ONCE], length) for i in range(0, len(starts), SEARCHED_AT_ONCE)]
+        alive = [found + i * SEARCHED_AT_ONCE for i, (found, _) in enumerate(parts)]
+        none = np.zeros(0, dtype=np.int64)
+        return np.concatenate([none, *alive]), np.concatenate([none, *(low for _, low in parts)])
+
+    def _search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         alive = np.arange(len(starts))
         last = text[starts + length - 1]
         low, high = self.first[last], self.first[last + 1]

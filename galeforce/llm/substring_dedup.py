@@ -149,7 +149,7 @@ def _earliest(passages: pa.Array, first: np.ndarray, window: int) -> tuple[np.nd
     """Windows per distinct passage, and the smallest document id that has each of them."""
     words = split_words(passages)
     sizes = np.diff(words.starts)
-    text = np.zeros(len(words.codes) + len(sizes) + 1, dtype=np.int64)  # a 0 before each passage and at the end
+    text = np.zeros(len(words.codes) + len(sizes) + 1, dtype=np.int32)  # a 0 before each passage and at the end
     position = np.arange(len(words.codes)) + np.repeat(np.arange(len(sizes)), sizes) + 1
     text[position] = words.codes + 1
     ids = np.full(len(text), NO_ID)
