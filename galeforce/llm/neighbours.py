@@ -2,9 +2,9 @@
 
 A sample of the vectors is halved again and again into leaves of equal size, whose means are the
 centroids.  A vector goes to the list of its nearest centroid, and to others that are almost as near, so
-that vectors at a border are found from both sides.  A graph over the centroids, held in memory, finds
-the near ones.  A query reads the lists whose centroid is not much further than the nearest.  Long lists
-are split into parts, so no task holds more than a part's vectors.  Every step sees all rows; only the
+that vectors at a border are found from both sides.  A query reads the lists whose centroid is not much
+further than the nearest, up to a share of all lists, so that it finds as much in a large table as in a
+small one.  Long lists are split into parts, so no task holds more than a part's vectors.  Every step sees all rows; only the
 centroids come from a sample.
 """
 
@@ -21,19 +21,18 @@ from pyspark.sql import functions as F
 from galeforce.config import new_run_dir
 from galeforce.llm.texts import sorted_groups
 
-LINKS = 24  # neighbours of a centroid in the graph
-BEAM = 64  # centroids a search keeps in view
+SHARE = 8  # a query reads up to one in so many lists
+LEAST_READ = 64  # or up to so many, if that is more
 PART_ROWS = 20_000  # vectors of a list that one task compares at once
 
 
 class Index(NamedTuple):
-    """Centroids and the graph over them.  ``radius`` is the largest norm of any vector.
+    """Centroids of the lists.  ``radius`` is the largest norm of any vector.
 
     One more coordinate gives all vectors the norm ``radius``; nearest by distance is then largest by product.
     """
 
     centroids: np.ndarray
-    links: np.ndarray
     radius: float
 
 
@@ -62,41 +61,14 @@ def _halved(vectors: np.ndarray, leaf: int, draw: np.random.Generator) -> Iterat
 def build_index(sample: np.ndarray, radius: float, lists: int) -> Index:
     draw = np.random.default_rng(7)
     centroids = np.stack(list(_halved(_lifted(sample, radius), max(1, -(-len(sample) // lists)), draw)))
-    links = np.zeros((len(centroids), min(LINKS, len(centroids))), dtype=np.int64)
-    norms = (centroids**2).sum(axis=1)
-    for start in range(0, len(centroids), 1024):
-        far = norms - 2 * centroids[start : start + 1024] @ centroids.T
-        links[start : start + 1024] = np.argpartition(far, links.shape[1] - 1, axis=1)[:, : links.shape[1]]
-    # A few far links keep the graph in one piece.
-    links[:, -4:] = draw.integers(0, len(centroids), size=links[:, -4:].shape)
-    return Index(centroids, links, radius)
-
-
-def near_centroids(points: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """For each lifted point the centroids a best-first walk over the graph finds nearest, and their distances."""
-    size, rows = min(BEAM, len(index.centroids)), np.arange(len(points))[:, None]
-    starts = np.linspace(0, len(index.centroids) - 1, size).astype(np.int64)
-    beam = np.tile(np.unique(starts), (len(points), 1))
-    distance = _distances(points, index.centroids[beam])
-    walked = np.zeros(beam.shape, dtype=bool)
-    while not walked.all():
-        ahead = np.argsort(np.where(walked, np.inf, distance), axis=1, kind="stable")[:, :4]
-        more = index.links[beam[rows, ahead]].reshape(len(points), -1)
-        walked[rows, ahead] = True
-        beam = np.concatenate([beam, more], axis=1)
-        distance = np.concatenate([distance, _distances(points, index.centroids[more])], axis=1)
-        walked = np.concatenate([walked, np.zeros(more.shape, dtype=bool)], axis=1)
-        order = np.lexsort((~walked, beam), axis=1)
-        beam, distance, walked = beam[rows, order], distance[rows, order], walked[rows, order]
-        distance[:, 1:][beam[:, 1:] == beam[:, :-1]] = np.inf
-        order = np.argsort(distance, axis=1, kind="stable")[:, :size]
-        beam, distance, walked = beam[rows, order], distance[rows, order], walked[rows, order]
-        walked |= np.isinf(distance)
-    return beam, distance
-
-
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(((points[:, None, :] - others) ** 2).sum(axis=2), 0))
+    return Index(centroids, radius)
+
+
+def near_centroids(points: np.ndarray, index: Index, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each lifted point its ``number`` nearest centroids, in any order, and their distances."""
+    squares = (points**2).sum(axis=1)[:, None] + (index.centroids**2).sum(axis=1) - 2 * points @ index.centroids.T
+    lists = np.argpartition(squares, number - 1, axis=1)[:, :number]
+    return lists, np.sqrt(np.maximum(np.take_along_axis(squares, lists, axis=1), 0))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -112,14 +84,24 @@ def _router(index: Index, ratio: float, most: int, query: bool):
                 points = np.column_stack([vectors, np.zeros(len(vectors))]) if query else _lifted(vectors, index.radius)
                 if query:  # a query's length does not change its order of products
                     points *= index.radius / np.linalg.norm(points, axis=1, keepdims=True)
-                lists, distance = near_centroids(points, index)
-                row, place = np.nonzero(distance[:, :most] <= ratio * distance[:, :1] + 1e-12)
-                taken = part.take(pa.array(row))
-                yield pa.record_batch([pa.array(lists[row, place]), taken.column("id"), taken.column("vector")], ["list", "id", "vector"])
+                lists, distance = near_centroids(points, index, min(most, len(index.centroids)))
+                near = distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-12
+                ends = np.concatenate([[0], np.cumsum(near.sum(axis=1))]).astype(np.int32)
+                yield pa.record_batch([pa.ListArray.from_arrays(ends, lists[near]), part.column("id"), part.column("vector")], ["lists", "id", "vector"])
 
     return route
 
 
+def _largest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` largest finite scores of each row; of equal ones the first count."""
+    least = np.partition(scores, -k, axis=1)[:, -k, None] if scores.shape[1] > k else -np.inf
+    row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], column[first]
+
+
 def _searcher(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "list", "part"):
@@ -133,11 +115,8 @@ def _searcher(k: int):
                 own = ids[asks][start : start + 256]
                 scores = vectors[asks][start : start + 256] @ found.T
                 scores[own[:, None] == candidates] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # ties go to the smaller id
-                row = np.repeat(np.arange(len(own)), best.shape[1])
-                score = scores[row, best.ravel()]
-                real = score > -np.inf
-                yield pa.record_batch([pa.array(own[row][real]), pa.array(candidates[best.ravel()][real]), pa.array(score[real])], ["query_id", "vec_id", "score"])
+                row, best = _largest(scores, k)
+                yield pa.record_batch([pa.array(own[row]), pa.array(candidates[best]), pa.array(scores[row, best])], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -148,7 +127,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, sample_rows: int = 20
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double precision; ties
     go to the smaller ``vec_id``.  The centroids are fitted on ``sample_rows`` vectors, about one for every
     ``list_rows`` vectors of the table but at least 8 of the sample to each.  A vector is kept in up to
-    ``copies`` lists within ``border`` times its nearest distance; a query reads lists within ``reach`` times.
+    ``copies`` lists within ``border`` times its nearest distance; a query reads lists within ``reach`` times,
+    the nearest eighth of all lists at most (64 if that is more).
     A query whose lists hold too few others is compared with every vector.
 
     Null ids, and vectors that are null, zero or of another length than most, or hold a null or non-finite
@@ -171,25 +151,27 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, sample_rows: int = 20
     lists = max(1, min(total // list_rows, sample.num_rows // 8))
     index = build_index(_matrix(sample.column("vector").combine_chunks()), radius, lists)
 
-    shape = "list long, id long, vector array<double>"
+    shape = "lists array<long>, id long, vector array<double>"
     posted = rows.select("id", "vector").mapInArrow(_router(index, border, copies, query=False), shape)
-    posted.write.parquet(f"{folder}/lists")
+    posted.select(F.explode("lists").alias("list"), "id", "vector").write.parquet(f"{folder}/lists")
     posted = spark.read.parquet(f"{folder}/lists")
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     queries = rows.where("asks").select("id", "vector")
 
     def compare(asked: DataFrame) -> DataFrame:
-        """Best candidates of each (list, id, vector) of ``asked`` in each part of its list."""
+        """Best candidates of each (lists, id, vector) of ``asked`` in each part of its lists."""
+        asked = asked.select(F.explode("lists").alias("list"), "id", "vector")
         kept = posted.join(parts, "list").select("list", F.pmod(F.hash("id"), "parts").alias("part"), F.lit(False).alias("query"), "id", "vector")
         sent = asked.join(parts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("query"), "id", "vector")
         return kept.union(sent).repartition("list", "part").sortWithinPartitions("list", "part").mapInArrow(_searcher(k), schema)
 
-    compare(queries.mapInArrow(_router(index, reach, BEAM, query=True), shape)).distinct().write.parquet(f"{folder}/found")
+    read = min(len(index.centroids), max(LEAST_READ, len(index.centroids) // SHARE))
+    compare(queries.mapInArrow(_router(index, reach, read, query=True), shape)).distinct().write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("id"))
     short = queries.join(enough, "id", "left_anti")
     if total > 1 and not short.isEmpty():
-        everywhere = short.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(len(index.centroids) - 1)))).select(F.col("list").cast("long"), "id", "vector")
+        everywhere = short.select(F.sequence(F.lit(0).cast("long"), F.lit(len(index.centroids) - 1).cast("long")).alias("lists"), "id", "vector")
         found = found.union(compare(everywhere)).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,18 @@ def test_neighbours_against_all_products(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_neighbours_in_thousands_of_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(20_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    # The centroids are means of the queries too, so the nearest is nearer than in a large table.
+    found = {(r.query_id, r.vec_id) for r in nearest(rows, F.col("vec_id") % 200 == 0, k=10, list_rows=8, reach=2.0).collect()}
+    products = vectors[::200] @ vectors.T
+    products[np.arange(100), np.arange(0, 20_000, 200)] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :10]
+    assert sum((200 * query, vec) in found for query, near in enumerate(best.tolist()) for vec in near) >= 0.9 * best.size
+
+
 @pytest.mark.parametrize("number", [0, 1, 3, 50])
 def test_few_and_equal_vectors(spark, number):
     rows = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(number)], "vec_id long, embedding array<float>")
