@@ -102,6 +102,11 @@ def _largest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return row[first], column[first]
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner product of each pair of rows, summed in order: a matrix product's last bits depend on its shape."""
+    return np.cumsum(left * right, axis=1)[:, -1]
+
+
 def _searcher(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "list", "part"):
@@ -111,12 +116,13 @@ def _searcher(k: int):
                 continue
             order = np.argsort(ids[~asks], kind="stable")
             candidates, found = ids[~asks][order], vectors[~asks][order]
+            different, which = np.unique(found, axis=0, return_inverse=True)  # equal vectors must tie
             for start in range(0, int(asks.sum()), 256):
-                own = ids[asks][start : start + 256]
-                scores = vectors[asks][start : start + 256] @ found.T
+                own, asked = ids[asks][start : start + 256], vectors[asks][start : start + 256]
+                scores = (asked @ different.T)[:, which]
                 scores[own[:, None] == candidates] = -np.inf
                 row, best = _largest(scores, k)
-                yield pa.record_batch([pa.array(own[row]), pa.array(candidates[best]), pa.array(scores[row, best])], ["query_id", "vec_id", "score"])
+                yield pa.record_batch([pa.array(own[row]), pa.array(candidates[best]), pa.array(_products(asked[row], found[best]))], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -166,12 +172,12 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, sample_rows: int = 20
         return kept.union(sent).repartition("list", "part").sortWithinPartitions("list", "part").mapInArrow(_searcher(k), schema)
 
     read = min(len(index.centroids), max(LEAST_READ, len(index.centroids) // SHARE))
-    compare(queries.mapInArrow(_router(index, reach, read, query=True), shape)).distinct().write.parquet(f"{folder}/found")
+    compare(queries.mapInArrow(_router(index, reach, read, query=True), shape)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("id"))
     short = queries.join(enough, "id", "left_anti")
     if total > 1 and not short.isEmpty():
         everywhere = short.select(F.sequence(F.lit(0).cast("long"), F.lit(len(index.centroids) - 1).cast("long")).alias("lists"), "id", "vector")
-        found = found.union(compare(everywhere)).distinct()
+        found = found.union(compare(everywhere)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from galeforce.llm import neighbours
 from galeforce.llm.lattice_lm import Pieces, add_expected_pieces, score_documents, vocabulary_pieces, word_log_weight
 from galeforce.llm.language import fit_languages, identify_languages
 from galeforce.llm.neighbours import nearest
@@ -114,6 +115,22 @@ def test_neighbours_in_thousands_of_lists(spark):
     assert sum((200 * query, vec) in found for query, near in enumerate(best.tolist()) for vec in near) >= 0.9 * best.size
 
 
+def _searched(ids, vectors, asks, k=20):
+    columns = {"list": np.zeros(len(ids), int), "part": np.zeros(len(ids), int), "block": np.zeros(len(ids), int), "query": asks, "id": ids, "vector": list(vectors)}
+    found = pa.Table.from_batches(neighbours._searcher(k)(iter([pa.RecordBatch.from_pydict(columns)])))
+    return {(r["query_id"], r["vec_id"]): r["score"] for r in found.to_pylist()}
+
+
+def test_scores_do_not_depend_on_what_is_compared_together():
+    vectors = np.random.default_rng(8).normal(size=(400, 64))
+    ids, asks = np.arange(400), np.arange(400) < 50
+    together = _searched(ids, vectors, asks, k=350)
+    for query in range(50):
+        few = np.append(query, np.arange(50, 400))
+        alone = _searched(few, vectors[few], few < 50, k=350)
+        assert all(together[pair] == score for pair, score in alone.items()) and len(alone) == 350
+
+
 @pytest.mark.parametrize("number", [0, 1, 3, 50])
 def test_few_and_equal_vectors(spark, number):
     rows = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(number)], "vec_id long, embedding array<float>")
