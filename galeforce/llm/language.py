@@ -74,13 +74,14 @@ def _clusters(vectors: np.ndarray, number: int) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows for each language, chosen by a hash of the text.
+    """Learn from ``text`` and ``lang`` of at most ``per_language`` different texts for each language, chosen by a hash of the text.
 
     Rows without a language or without letters teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    some = docs.where("lang is not null and text rlike '[^\\\\W\\\\d_]|[^\\\\x00-\\\\x7f]'").select("lang", "text").withColumn("rank", F.row_number().over(order))
-    rows = sorted((r.lang, _letters(r.text)) for r in some.where(F.col("rank") <= per_language).select("lang", "text").collect())
+    order = Window.partitionBy("lang").orderBy("hash")
+    some = docs.where("lang is not null and text rlike '[^\\\\W\\\\d_]|[^\\\\x00-\\\\x7f]'").select("lang", "text", F.xxhash64("text").alias("hash"))
+    chosen = some.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    rows = sorted((r.lang, _letters(r.text)) for r in some.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text").distinct().collect())
     rows = [r for r in rows if r[1]]
     if not rows:
         return LanguageModel((), np.zeros((0, BUCKETS)), np.zeros(0), np.ones(BUCKETS))

@@ -51,6 +51,12 @@ def test_language_of_unseen_documents(spark, documents, no_documents):
     assert {r.language for r in identify_languages(documents, fit_languages(no_documents)).collect()} == {"und"}
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    texts = [("xa", _sentence(i, ["ka", "lo", "min"])) for i in range(20)]
+    once, often = (fit_languages(spark.createDataFrame(texts * n, "lang string, text string"), 10) for n in (1, 10))
+    assert np.array_equal(once.centroids, often.centroids)
+
+
 def test_lattice_sums_all_segmentations():
     pieces = Pieces.weighted({"▁": 2.0, "▁a": 1.0, "▁ab": 3.0, "a": 2.0, "b": 1.0, "ba": 4.0, "aba": 1.0, "": 5.0})
     word, total, used = "ababa", 0.0, Counter()
