@@ -4,7 +4,8 @@ A sample of the vectors is halved again and again into leaves of equal size, who
 centroids.  A vector goes to the list of its nearest centroid, and to others that are almost as near, so
 that vectors at a border are found from both sides.  A query reads the lists whose centroid is not much
 further than the nearest, up to a share of all lists, so that it finds as much in a large table as in a
-small one.  Long lists are split into parts, so no task holds more than a part's vectors.  Every step sees all rows; only the
+small one.  Long lists are split into parts and their queries into blocks, so no task holds more than a
+part's vectors and a block's queries.  Every step sees all rows; only the
 centroids come from a sample.
 """
 
@@ -23,7 +24,7 @@ from galeforce.llm.texts import sorted_groups
 
 SHARE = 8  # a query reads up to one in so many lists
 LEAST_READ = 64  # or up to so many, if that is more
-PART_ROWS = 20_000  # vectors of a list that one task compares at once
+PART_ROWS = 20_000  # vectors of a list, and queries that read it, that one task compares at once
 
 
 class Index(NamedTuple):
@@ -109,7 +110,7 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _searcher(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "list", "part"):
+        for group in sorted_groups(batches, "list", "part", "block"):
             asks = group.column("query").to_numpy(zero_copy_only=False)
             ids, vectors = group.column("id").to_numpy(), _matrix(group.column("vector"))
             if asks.all() or not asks.any():
@@ -167,12 +168,18 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, sample_rows: int = 20
     def compare(asked: DataFrame) -> DataFrame:
         """Best candidates of each (lists, id, vector) of ``asked`` in each part of its lists."""
         asked = asked.select(F.explode("lists").alias("list"), "id", "vector")
-        kept = posted.join(parts, "list").select("list", F.pmod(F.hash("id"), "parts").alias("part"), F.lit(False).alias("query"), "id", "vector")
-        sent = asked.join(parts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("query"), "id", "vector")
-        return kept.union(sent).repartition("list", "part").sortWithinPartitions("list", "part").mapInArrow(_searcher(k), schema)
+        blocks = asked.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("blocks"))
+        sizes = F.broadcast(parts.join(blocks, "list"))
+        part, block = F.pmod(F.hash("id"), "parts").alias("part"), F.pmod(F.hash("id"), "blocks").alias("block")
+        every = {name: F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name) for name in ("part", "block")}
+        kept = posted.join(sizes, "list").select("list", part, every["block"], F.lit(False).alias("query"), "id", "vector")
+        sent = asked.join(sizes, "list").select("list", every["part"], block, F.lit(True).alias("query"), "id", "vector")
+        groups = kept.union(sent).repartition("list", "part", "block").sortWithinPartitions("list", "part", "block")
+        return groups.mapInArrow(_searcher(k), schema)
 
     read = min(len(index.centroids), max(LEAST_READ, len(index.centroids) // SHARE))
-    compare(queries.mapInArrow(_router(index, reach, read, query=True), shape)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).write.parquet(f"{folder}/found")
+    queries.mapInArrow(_router(index, reach, read, query=True), shape).write.parquet(f"{folder}/asked")
+    compare(spark.read.parquet(f"{folder}/asked")).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("id"))
     short = queries.join(enough, "id", "left_anti")

@@ -143,3 +143,20 @@ def test_few_and_equal_vectors(spark, number):
     found = nearest(rows, F.col("vec_id") % 20 == 0, k=5)
     first = [r.vec_id for r in found.where("query_id = 0").orderBy("rank").collect()]
     assert first == list(range(1, min(6, number)))
+
+
+def test_no_task_holds_more_than_a_block_of_queries(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    search = neighbours.sorted_groups
+
+    def counted(batches, *keys):
+        for group in search(batches, *keys):
+            sizes.add(int(sum(group.column("query").to_pylist()) > 60))
+            yield group
+
+    monkeypatch.setattr(neighbours, "PART_ROWS", 40)
+    monkeypatch.setattr(neighbours, "sorted_groups", counted)
+    rows = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(400)], "vec_id long, embedding array<float>")
+    found = nearest(rows, F.col("vec_id") % 2 == 0, k=3).collect()
+    assert sizes.value == 0 and len(found) == 600
+    assert {r.vec_id for r in found if r.query_id == 200} == {0, 1, 2}
