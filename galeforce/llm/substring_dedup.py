@@ -2,7 +2,8 @@
 
 Documents are packed into slices.  Every window of words belongs to the shard of its *anchor*, the
 least of its short word groups by hash, so equal windows meet in one shard, and neighbouring windows
-with one anchor travel as one passage.  A slice sends each distinct passage once, with the smallest and
+with one anchor travel as one passage.  Windows of an anchor that very many passages share are dealt by a
+hash of all their words instead, so no shard gets them all.  A slice sends each distinct passage once, with the smallest and
 largest id that has it, however many copies there are.  A shard drops the passages whose anchor only
 one document has, indexes the rest, streams them through the index to find the windows that occur more
 than once, and answers with the smallest document id of each.  Slices then mark what is covered.
@@ -27,6 +28,8 @@ from galeforce.llm.texts import Words, sorted_groups, split_words, word_hashes
 SLICE_BYTES = 8 << 20
 SHARD_BYTES = 2 << 20  # text that one shard answers for, before passages overlap
 ANCHOR_WORDS = 4
+CROWD = 16_000  # passages of one anchor, about a shard's worth, from which its windows are dealt singly
+COUNTED = 16  # one in so many slices is counted to find such anchors; results do not depend on it
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -50,8 +53,11 @@ def _ids(rows: pa.RecordBatch, missing: int) -> np.ndarray:
     return pc.fill_null(rows.column("doc_id").cast(pa.int64()), missing).to_numpy(zero_copy_only=False)
 
 
-def find_passages(texts: pa.Array, window: int) -> Passages:
-    """Cut texts into passages of windows with the same anchor.  The result depends on the texts alone."""
+def find_passages(texts: pa.Array, window: int, crowded: np.ndarray | None = None) -> Passages:
+    """Cut texts into passages of windows with the same anchor.  The result depends on the arguments alone.
+
+    Windows whose anchor is in ``crowded`` get a hash of all their words as anchor.
+    """
     words = split_words(texts)
     hashes, starts = word_hashes(words)[words.codes], words.starts
     size = len(hashes)
@@ -67,6 +73,13 @@ def find_passages(texts: pa.Array, window: int) -> Passages:
         known += step
     doc = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     whole = np.repeat(starts[1:], np.diff(starts)) - np.arange(size) >= window
+    if crowded is not None and len(crowded):
+        single = np.flatnonzero(np.isin(anchors, crowded) & whole)
+        mixed = np.zeros(len(single), dtype=np.uint64)
+        for k in range(window):
+            mixed = (mixed ^ hashes[single + k]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(31)
+        anchors[single] = mixed
     new = np.ones(size, dtype=bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])
     begins = np.flatnonzero(new & whole)
@@ -85,12 +98,29 @@ def find_passages(texts: pa.Array, window: int) -> Passages:
     return Passages(words, begins, doc[begins], ends - begins + 1, back[which], coded.dictionary.take(pa.array(order)), found[order])
 
 
-def _sender(window: int, shards: int):
+def _anchor_counter(window: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column("rows"):
+                anchors, passages = np.unique(find_passages(unpack_rows(data.as_py()).column("text"), window).anchors, return_counts=True)
+                yield pa.record_batch([pa.array(anchors.view(np.int64)), pa.array(passages)], ["anchor", "passages"])
+
+    return count
+
+
+def _crowded_anchors(slices: DataFrame, window: int) -> np.ndarray:
+    some = slices.where(F.pmod(F.hash("slice"), F.lit(COUNTED)) == 0).select("rows")
+    counts = some.mapInArrow(_anchor_counter(window), "anchor long, passages long").groupBy("anchor").agg(F.sum("passages").alias("passages"))
+    found = counts.where(F.col("passages") * COUNTED >= CROWD).select("anchor").collect()
+    return np.array([r.anchor for r in found], dtype=np.int64).view(np.uint64)
+
+
+def _sender(window: int, shards: int, crowded: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data in zip(batch.column("slice").to_pylist(), batch.column("rows"), strict=True):
                 rows = unpack_rows(data.as_py())
-                found = find_passages(rows.column("text"), window)
+                found = find_passages(rows.column("text"), window, crowded)
                 if not len(found.texts):
                     continue
                 low, high = np.full(len(found.texts), NO_ID), np.full(len(found.texts), np.iinfo(np.int64).min)
@@ -164,12 +194,12 @@ def _earliest(passages: pa.Array, first: np.ndarray, window: int) -> tuple[np.nd
     return counts, earliest
 
 
-def _marker(window: int, finish: Callable[[pa.RecordBatch, Words, np.ndarray], pa.RecordBatch]):
+def _marker(window: int, crowded: np.ndarray, finish: Callable[[pa.RecordBatch, Words, np.ndarray], pa.RecordBatch]):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, answers in zip(batch.column("rows"), batch.column("answers"), strict=True):
                 rows = unpack_rows(data.as_py())
-                found = find_passages(rows.column("text"), window)
+                found = find_passages(rows.column("text"), window, crowded)
                 size = len(found.words.codes)
                 covered = np.zeros(size + 1, dtype=np.int64)
                 for answer in answers.as_py() or []:
@@ -212,11 +242,12 @@ def _run(docs: DataFrame, window: int, finish: Callable, schema) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "substring-dedup")
     slices = write_slices(docs, f"{folder}/slices", SLICE_BYTES)
     shards = max(1, -(-(slices.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
-    sent = slices.select("slice", "rows").mapInArrow(_sender(window, shards), "shard long, slice long, first long, passages binary")
+    crowded = _crowded_anchors(slices, window)
+    sent = slices.select("slice", "rows").mapInArrow(_sender(window, shards, crowded), "shard long, slice long, first long, passages binary")
     answers = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_answerer(window), "slice long, answer binary")
     answers.groupBy("slice").agg(F.collect_list("answer").alias("answers")).write.parquet(f"{folder}/answers")
     told = spark.read.schema("slice long, answers array<binary>").parquet(f"{folder}/answers")
-    return slices.join(told, "slice", "left").select("rows", "answers").mapInArrow(_marker(window, finish), schema)
+    return slices.join(told, "slice", "left").select("rows", "answers").mapInArrow(_marker(window, crowded, finish), schema)
 
 
 def measure_repeats(docs: DataFrame, window: int = 13) -> DataFrame:

@@ -4,12 +4,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from galeforce.llm import exact_dedup
+from galeforce.llm import exact_dedup, substring_dedup
 from galeforce.llm.fm_index import FmIndex
 from galeforce.llm.near_join import drop_near_copies, near_copies
-from galeforce.llm.substring_dedup import measure_repeats, remove_repeats
+from galeforce.llm.substring_dedup import find_passages, measure_repeats, remove_repeats
+from tests.llm.conftest import invented
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,6 +93,22 @@ def test_passages_of_earlier_documents_go(documents, window):
     assert Counter((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in found) == expected
 
 
+def test_passages_around_a_common_phrase_are_spread(spark, monkeypatch):
+    phrase = " ".join(f"common{i}" for i in range(12))
+    rows = [(i, f"{invented(i, 15)} {phrase} {invented(i + 500, 15)}") for i in range(300)]
+    texts = pa.array([text for _, text in rows])
+    anchors, counts = np.unique(find_passages(texts, 13).anchors, return_counts=True)
+    assert counts.max() > 100
+    assert np.unique(find_passages(texts, 13, anchors[counts > 20]).anchors, return_counts=True)[1].max() <= 20
+    monkeypatch.setattr(substring_dedup, "CROWD", 20)
+    monkeypatch.setattr(substring_dedup, "COUNTED", 1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    used, send = [], substring_dedup._sender
+    monkeypatch.setattr(substring_dedup, "_sender", lambda window, shards, crowded: used.append(len(crowded)) or send(window, shards, crowded))
+    assert Counter((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in measure_repeats(docs).collect()) == Counter(_covered(rows, 13))
+    assert used[0] > 0
+
+
 def test_untouched_texts_keep_their_white_space(documents):
     left = remove_repeats(documents)
     assert left.columns == documents.columns and left.count() == documents.count()
