@@ -14,6 +14,7 @@ from galeforce.llm.lattice_lm import score_documents, vocabulary_pieces
 from galeforce.llm.near_join import near_copies
 from galeforce.llm.neighbours import nearest
 from galeforce.llm.packing import pack_documents
+from galeforce.llm.periodic_runs import collapse_runs
 from galeforce.llm.quality import QualityModel, fit_quality, score_quality
 from galeforce.llm.substring_dedup import measure_repeats
 
@@ -98,3 +99,13 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one, by inner product."""
     return nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def periodic_digests(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs of words, the one that repeats most, and a digest of the text without the repeats."""
+    found = collapse_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n")))
+    most = F.reduce("runs", F.get("runs", 0), lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+    exponent = F.expr("1000 * most.length div most.period").alias("exponent_milli")
+    return found.select("doc_id", "n_runs", "most.start", "most.length", "most.period", exponent, "runs_sha256", "collapsed_sha256")
