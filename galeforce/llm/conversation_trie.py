@@ -39,10 +39,11 @@ def number_turns(turns: DataFrame, folder: str) -> DataFrame:
     return rows.join(parts, ["conv_id", "_part"]).select(*turns.columns, (F.col("_at") + F.col("_shift")).alias("place"))
 
 
-def _beyond(rows: DataFrame, longest: int, join: Callable[[Column, Column], Column], none: Column, upwards: bool = False) -> DataFrame:
+def _beyond(rows: DataFrame, longest: int, join: Callable[[Column, Column], Column], none: Column, folder: str, upwards: bool = False) -> DataFrame:
     """``conv_id``, ``place`` and ``value`` of ``rows`` with ``beyond``: the joined values of all places before, or after if ``upwards``.
 
-    Places run from 0 to below ``longest``, without gaps; ``none`` is what lies beyond the last one.
+    Places run from 0 to below ``longest``, without gaps; ``none`` is what lies beyond the last one.  The halves of
+    each level are written under ``folder``.
     """
     if longest <= 1:
         return rows.select("conv_id", "place", "value", none.alias("beyond"))
@@ -50,9 +51,10 @@ def _beyond(rows: DataFrame, longest: int, join: Callable[[Column, Column], Colu
     cut = rows.groupBy("conv_id", F.shiftright("place", 1).alias("place")).agg(
         F.max(F.when(side == 0, F.col("value"))).alias("left"), F.max(F.when(side == 1, F.col("value"))).alias("right")
     )
+    cut = _written(cut, os.path.join(folder, f"halves-{longest}"))
     left, right, beyond = F.col("left"), F.col("right"), F.col("beyond")
     whole = cut.select("conv_id", "place", F.when(right.isNull(), left).otherwise(join(left, right)).alias("value"))
-    found = _beyond(whole, (longest + 1) // 2, join, none, upwards).drop("value").join(cut, ["conv_id", "place"])
+    found = _beyond(whole, (longest + 1) // 2, join, none, folder, upwards).drop("value").join(cut, ["conv_id", "place"])
     above = F.when(right.isNull(), beyond).otherwise(join(right, beyond)) if upwards else beyond
     below = beyond if upwards else join(beyond, left)
     first, second = ((F.col("place") * 2 + i).alias("place") for i in (0, 1))
@@ -60,6 +62,11 @@ def _beyond(rows: DataFrame, longest: int, join: Callable[[Column, Column], Colu
     return found.select("conv_id", F.inline(halves)).where("value is not null")
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _name(*parts: Column) -> Column:
     return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
 
@@ -102,17 +109,12 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     ``saved_tokens`` (characters of last turns that copies repeat, from here on) and ``ends_sha256`` (of the ids of
     conversations that end here, in order, joined by commas).
     """
-    spark, folder = turns.sparkSession, new_run_dir(turns.sparkSession, "conversation-trie")
-
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(os.path.join(folder, name))
-        return spark.read.schema(frame.schema).parquet(os.path.join(folder, name))
-
+    folder = new_run_dir(turns.sparkSession, "conversation-trie")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     said = turns.where("conv_id is not null").select("conv_id", "turn", role.alias("role"), text.alias("text"))
     turn = _name(F.char_length("role").cast("string"), F.lit(":"), "role", "text")
     places = number_turns(said, folder).select("conv_id", "place", turn.alias("value"), F.char_length("text").cast("long").alias("size"))
-    places = written(places, "turns")
+    places = _written(places, f"{folder}/turns")
     # One place more for each conversation: what comes before its end is the whole of it.
     end, nothing = F.lit(b""), F.lit(0).cast("long")
     ends = places.groupBy("conv_id").agg(F.count("*").alias("place"))
@@ -122,14 +124,14 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     places = places.union(ends.select("conv_id", "place", end, nothing))
     longest = (ends.agg(F.max("place")).first()[0] or 0) + 1
 
-    openings = _beyond(places.drop("size"), longest, _name, end).withColumnRenamed("beyond", "node")
-    openings = written(openings.join(places.drop("value"), ["conv_id", "place"]), "openings")
+    openings = _beyond(places.drop("size"), longest, _name, end, f"{folder}/names").withColumnRenamed("beyond", "node")
+    openings = _written(openings.join(places.drop("value"), ["conv_id", "place"]), f"{folder}/openings")
     # A node is known by its name and also by where it is in its smallest conversation, which never has many rows.
     nodes = openings.groupBy("node").agg(F.min("conv_id").alias("conv_id"), F.min("place").alias("place"), F.count("*").alias("n_convs"))
     shorter = openings.select("conv_id", (F.col("place") + 1).alias("place"), F.col("node").alias("parent"), "size")
-    nodes = written(nodes.join(shorter, ["conv_id", "place"], "left"), "nodes")
+    nodes = _written(nodes.join(shorter, ["conv_id", "place"], "left"), f"{folder}/nodes")
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = written(nodes.join(children, "node", "left").fillna(0, ["n_children", "size"]), "families")
+    nodes = _written(nodes.join(children, "node", "left").fillna(0, ["n_children", "size"]), f"{folder}/families")
 
     def totals(leaves: Column, saved: Column) -> Column:
         return F.struct(leaves.cast("long").alias("leaves"), saved.cast("long").alias("saved"))
@@ -137,7 +139,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     none = totals(nothing, nothing)
     own = nodes.select("conv_id", "place", totals(F.col("n_children") == 0, (F.col("n_convs") - 1) * F.col("size")).alias("value"))
     own = openings.select("conv_id", "place").join(own, ["conv_id", "place"], "left").withColumn("value", F.coalesce("value", none))
-    grafted = _beyond(own, longest, lambda a, b: totals(a["leaves"] + b["leaves"], a["saved"] + b["saved"]), none, upwards=True)
+    grafted = _beyond(own, longest, lambda a, b: totals(a["leaves"] + b["leaves"], a["saved"] + b["saved"]), none, f"{folder}/totals", upwards=True)
     subtrees = openings.select("conv_id", "place", "node").join(grafted, ["conv_id", "place"]).groupBy("node").agg(
         F.sum(F.expr("value.leaves + beyond.leaves")).alias("n_leaves"), F.sum(F.expr("value.saved + beyond.saved")).alias("saved_tokens")
     )
