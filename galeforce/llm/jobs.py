@@ -15,6 +15,7 @@ from galeforce.llm.near_join import near_copies
 from galeforce.llm.neighbours import nearest
 from galeforce.llm.packing import pack_documents
 from galeforce.llm.periodic_runs import collapse_runs
+from galeforce.llm.personal_data import KINDS, find_personal_data
 from galeforce.llm.quality import QualityModel, fit_quality, score_quality
 from galeforce.llm.substring_dedup import measure_repeats
 
@@ -109,3 +110,17 @@ def periodic_digests(docs: DataFrame) -> DataFrame:
     found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
     exponent = F.expr("1000 * most.length div most.period").alias("exponent_milli")
     return found.select("doc_id", "n_runs", "most.start", "most.length", "most.period", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of exact places of each kind of personal data, their digest, and all places found."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["exact"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    exact, counts = F.filter("spans", lambda s: s["exact"]), [count(k.name) for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
