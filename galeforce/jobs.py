@@ -11,6 +11,7 @@ module constants so that reruns agree.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -459,7 +460,8 @@ def quarantine_incomplete_messages(spark: SparkSession, tables_dir: str) -> Data
 def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     from galeforce.plans.snapshots import refresh_dimension_snapshots as refresh
 
-    out = f"{config.work_dir(spark)}/snapshots"
+    # One folder for each folder of inputs, so that a rerun replaces its own snapshots and no others.
+    out = f"{config.work_dir(spark)}/snapshots/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
     return refresh(spark, tables_dir, out, config.DEFAULT_RUN_TS), out
 
 
@@ -478,7 +480,9 @@ def read_dimension_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookups_, error = load(spark, folder)
     if error:
         raise RuntimeError(error)
-    return snapshot_entries(lookups_)
+    path = f"{config.new_run_dir(spark, 'snapshot_entries')}/entries"
+    snapshot_entries(lookups_).write.parquet(path)  # a later refresh replaces the files that the lookups read
+    return spark.read.parquet(path)
 
 
 def enrich_messages_cached(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from galeforce.functions.timefmt import utc_wall_clock
 from galeforce.schemas import ENRICHED_VIEW, MAINTENANCE_FIELDS, MEASURES, WEATHER_FIELDS
 
 STATUS_UNKNOWN = "unknown"
+UNKNOWN_TURBINE = "unknown"
 DEFAULT_QUALITY = 1.0
 FILE_FORMAT = "json"
 SCHEMA_VERSION = "1.0"
@@ -88,7 +89,7 @@ def stamp_provenance(
             "partition_year": F.year(day),
             "partition_month": F.month(day),
             "partition_day": F.dayofmonth(day),
-            "partition_turbine": F.coalesce(F.col("turbine_id"), F.lit("unknown")),
+            "partition_turbine": F.coalesce(F.col("turbine_id"), F.lit(UNKNOWN_TURBINE)),
         }
     )
 

@@ -69,8 +69,10 @@ def enriched_records(
     labels = labels or Labels()
     df = records.presence_flags(view)
     df = df.withColumns({f"_view_{c}": F.col(c) for c in ["partition_year", "partition_month", "partition_day"]})
-    df = records.fill_view_defaults(df, run_ts)
+    # Stand-ins for text and id go by what is missing, so they come before the defaults.
+    df = df.withColumn("turbine_id", F.coalesce("turbine_id", F.lit(records.UNKNOWN_TURBINE)))
     df = records.maintenance_text(df, profile)
+    df = records.fill_view_defaults(df, run_ts)
     if positions is not None:  # a varied copy: new times and noise by turbine and row
         df = df.join(positions, "turbine_id").withColumns(
             {"turbine_index": (F.col("position") - 1).cast("int"), "row_index": (F.col("rank") - 1).cast("int")}

@@ -163,6 +163,11 @@ def read_dead_letters(spark, archive_path: str) -> DataFrame:
     return writers.read_archive(spark, archive_path, _parse_datatype_string(schema)).select(*DEAD_LETTER_COLUMNS)
 
 
+def _own_sensor(measure: str) -> Column:
+    """The first sensor for ``measure`` in the column ``sensors``."""
+    return F.get(F.filter("sensors", lambda s: s["parameter_name"] == measure), F.lit(0))
+
+
 def present_sensor_map(sensor_types: DataFrame) -> Column:
     """Parameter -> describing sensor of the measures a message holds, over the column ``sensors`` of its turbine.
 
@@ -175,7 +180,7 @@ def present_sensor_map(sensor_types: DataFrame) -> Column:
     fields = {"sensor_name": "string", "unit_of_measurement": "string", "description": "string", "sensor_type_id": "bigint", "turbine_sensor_id": "bigint"}
     entries = []
     for m in MEASURES:
-        own = F.get(F.filter("sensors", lambda s, m=m: s["parameter_name"] == m), F.lit(0))
+        own = _own_sensor(m)
         described = F.when(own.isNotNull(), F.struct(*[own[f].alias(f) for f in fields], F.lit(None).cast("string").alias("source")))
         if m in catalogue:
             stand_in = [F.lit(catalogue[m].asDict().get(f)).cast(kind).alias(f) for f, kind in fields.items()]

@@ -1,5 +1,6 @@
 """Export layouts, sinks with injected failures, and dimension snapshots."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -61,6 +62,29 @@ def test_defaults_fill_every_value(spark, odd):
     assert "current" in filled.columns and "current_amperage" not in filled.columns
 
 
+@pytest.mark.parametrize(
+    ("profile", "missing", "garbled"),
+    [
+        ("full", ("Regular maintenance completed successfully", "Technician_{}"), ("Maintenance completed successfully", "Technician_{}")),
+        ("varied", ("Regular maintenance completed", "Tech_{}"), ("?? ?? no", "????")),
+    ],
+)
+def test_missing_text_and_ids_in_flat_layouts(spark, profile, missing, garbled):
+    from galeforce.schemas import ENRICHED_VIEW
+
+    at = dt.datetime(2024, 3, 1, 12)
+    # Notes and names are made up for the test: unmatched, garbled and whole.
+    rows = [("T1", None, None), ("T2", "?? ?? no", "????"), ("T3", "Öl gewechselt", "Ada"), (None, None, None)]
+    view = spark.createDataFrame([{"turbine_id": i, "timestamp": at, "maintenance_notes": n, "technician_name": t} for i, n, t in rows], ENRICHED_VIEW)
+    flat = records.flatten_record(records.nest_for_export(exports.enriched_records(view, profile, config.DEFAULT_RUN_TS), profile), profile)
+    got = {r.turbine_id: (r.maintenance_notes, r.technician_name, r.partition_turbine, r.record_id.split("_")[0]) for r in flat.collect()}
+
+    def stored(text, turbine):
+        return text[0], text[1].format(turbine[-1]), turbine, turbine
+
+    assert got == {"T1": stored(missing, "T1"), "T2": stored(garbled, "T2"), "T3": ("Öl gewechselt", "Ada", "T3", "T3"), "unknown": stored(missing, "unknown")}
+
+
 def test_dual_sink_reports_a_failed_sink_and_writes_the_other(spark, odd, scratch_dir):
     t = Tables(spark, odd)
     nested = jobs._basic_nested(t)
@@ -115,6 +139,14 @@ def test_snapshots_rerun_and_failure(spark, odd, scratch_dir):
     assert err and all(df.count() == 0 for df in lookups.values())
 
 
+def test_loaded_snapshots_outlive_a_refresh(spark, odd, sf0001):
+    first = jobs.read_dimension_snapshots(spark, odd)
+    before = first.count()
+    other = jobs.read_dimension_snapshots(spark, sf0001)
+    jobs.refresh_dimension_snapshots(spark, odd)
+    assert first.count() == before and other.count() != before
+
+
 def test_missing_table_stops_snapshots_before_writing(spark, scratch_dir):
     with pytest.raises(LookupError):
         refresh_dimension_snapshots(spark, scratch_dir, os.path.join(scratch_dir, "out"))

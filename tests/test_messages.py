@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from galeforce import jobs
+from galeforce.operators import lookups
 from galeforce.plans.messages import encode_readings
 from galeforce.schemas import MEASURES
 from galeforce.sources.messages import decode_messages
@@ -154,6 +155,28 @@ def test_cached_enrichment_takes_sensors_from_the_snapshots(spark, odd, scratch_
     assert error and all(df.count() == 0 for df in loaded.values())
 
 
+def test_cached_enrichment_describes_each_measure_by_its_own_sensor_or_the_catalogue(spark, scratch_dir):
+    from galeforce.plans.messages import cached_records
+    from galeforce.sources.snapshots import SNAPSHOT_SCHEMAS
+
+    def sensor(number, measure):
+        return {"sensor_type_id": number, "turbine_sensor_id": 10 * number, "sensor_name": f"own {number}", "parameter_name": measure}
+
+    own = [("A", [sensor(3, "voltage"), sensor(4, "voltage"), sensor(5, "current")]), ("B", [sensor(6, "rotor_rpm")])]
+    types = [{"sensor_type_id": i, "sensor_name": f"type {i}", "parameter_name": m} for i, m in ((1, "voltage"), (2, "output_power"))]
+    rows = {"turbines_lookup": [], "sensors_lookup": types, "turbine_sensors_lookup": own}
+    snapshots = {name: spark.createDataFrame(rows[name], schema) for name, schema in SNAPSHOT_SCHEMAS.items()}
+    bodies = ['{"turbine_id":"A","timestamp":"2024-03-01T00:00:00Z","output_power":1,"voltage":2,"current":3,"rotor_rpm":4}', '{"turbine_id":"B","voltage":2}']
+    feed = spark.createDataFrame([("0", i, b) for i, b in enumerate(bodies)], "partitionId string, sequenceNumber long, body string").withColumn("enqueuedTimeUtc", F.current_timestamp())
+    found = cached_records(decode_messages(feed), snapshots, dt.datetime(2024, 4, 1)).collect()
+    names = {r.turbine_id: {m: (s.sensor_name, s.source) for m, s in r.sensor_metadata.items()} for r in found}
+    stand_in = lookups.CATALOGUE_SOURCE
+    assert names == {
+        "A": {"voltage": ("own 3", None), "current": ("own 5", None), "output_power": ("type 2", stand_in)},
+        "B": {"voltage": ("type 1", stand_in)},
+    }
+
+
 def test_only_one_json_object_with_decimal_numbers_decodes(spark):
     bodies = {
         '{"turbine_id":"A","output_power":"12d","voltage":NaN,"current":" 3.5","rotor_rpm":"0x1p3","power_factor":1e-1}': ("A", None, None, 3.5, None, 0.1, False),
