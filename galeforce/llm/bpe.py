@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ from galeforce.llm.texts import gather_runs, split_words, text_slices
 LATIN = re.compile("[!-~ß-öø-ɏ]+")
 LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-zß-öø-ɏ0-9]+")
 _COMPLETE = 1 << 60
+# Words that a worker remembers before it forgets those it has not met for as long.
+REMEMBERED = 150_000
+SLICE_BYTES = 8 << 20
 
 
 class WordEncoder:
@@ -39,6 +44,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        self._json = tokenizer_json
         data = json.loads(tokenizer_json)
         model = data["model"]
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -67,6 +73,12 @@ class WordEncoder:
             self._parts.setdefault(self.vocabulary[self.tokens[left] + self.tokens[right]], (left, right, rank))
         self._follows: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        # Ids of chunks met lately, and of those met before them.
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def __reduce__(self) -> tuple:
+        return _encoder_of_worker, (self._json,)  # all tasks of a worker share what it has learned
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one side of ``token`` while it is built, with the merge that ends each."""
@@ -145,15 +157,23 @@ class WordEncoder:
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks in one array, and where each chunk's ids start."""
-        pieces = [self._pieces(c) for c in chunks]
+        if len(self._recent) > REMEMBERED:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        new = []
+        for c in chunks:
+            if c not in recent:
+                if c in older:
+                    recent[c] = older[c]
+                else:
+                    new.append(c)
+        pieces = [self._pieces(c) for c in new]
         words = self.encode_words({p for ps in pieces for p in ps if isinstance(p, str)})
-        ids: list[int] = []
-        starts = [0]
-        for ps in pieces:
-            for p in ps:
-                ids.extend(words[p] if isinstance(p, str) else (p,))
-            starts.append(len(ids))
-        return np.array(ids, dtype="<u4"), np.array(starts, dtype=np.int64)
+        for c, ps in zip(new, pieces, strict=True):
+            recent[c] = array("I", [i for p in ps for i in (words[p] if isinstance(p, str) else (p,))]).tobytes()
+        found = [recent[c] for c in chunks]
+        starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)])
+        return np.frombuffer(b"".join(found), dtype="<u4"), starts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start.  A null text has none."""
@@ -179,6 +199,11 @@ class WordEncoder:
         return all_ids, ends[words.starts], pc.binary_join(lists, " ")
 
 
+@lru_cache(maxsize=2)
+def _encoder_of_worker(tokenizer_json: str) -> WordEncoder:
+    return WordEncoder(tokenizer_json)
+
+
 def binary_runs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """``values[starts[i]:starts[i + 1]]`` as the i-th binary value."""
     values = np.ascontiguousarray(values)
@@ -195,7 +220,7 @@ def encode_documents(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, starts, decoded = encoder.decoded(part.column("text"))
             yield pa.record_batch([part.column("doc_id"), binary_runs(ids, starts), decoded], ["doc_id", "token_ids", "decoded"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeforce.config import new_run_dir
-from galeforce.llm.bpe import WordEncoder, binary_runs
+from galeforce.llm.bpe import SLICE_BYTES, WordEncoder, binary_runs
 from galeforce.llm.texts import text_slices
 
 GROUP_PIECES = 50_000
@@ -77,7 +77,7 @@ def cut_documents(docs: DataFrame, encoder: WordEncoder, capacity: int, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, starts = encoder.encode(part.column("text"))
             starts = starts + np.arange(len(starts))
             closed = np.full(starts[-1], end_id, dtype="<u4")
