@@ -26,6 +26,7 @@ from galeforce.llm.texts import sorted_groups, split_words, text_slices, word_ha
 
 ROWS = 5  # MinHashes in a band
 HUBS = 4  # texts of a bucket that all others are compared with first
+SLICE_BYTES = 8 << 20  # text that a task works on at once, on either side of a comparison
 BLOCK = 512  # texts that are compared with each other, or with another block, at once
 
 
@@ -71,7 +72,7 @@ def _buckets(grams: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np
 
 def _signer(n: int, bands: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             texts = part.column("text")
             grams, starts, hashes, places = ngram_hashes(texts, n)
             some = np.diff(starts) > 0
@@ -86,7 +87,7 @@ def _signer(n: int, bands: int, rows: int):
 
 def _comparer(n: int, least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in text_slices(batches, "text_a"):
+        for pairs in text_slices(text_slices(batches, "text_a", SLICE_BYTES), "text_b", SLICE_BYTES):
             sets = []
             for side in ("text_a", "text_b"):
                 grams, starts, _, _ = ngram_hashes(pairs.column(side), n)
