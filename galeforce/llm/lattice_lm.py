@@ -2,8 +2,8 @@
 
 The pieces come from an existing vocabulary, whose scores give the first weights; one pass over the
 counted words of the training documents re-estimates them from the expected use of each piece.  A word
-is a start piece, any number of inner pieces and an end.  A word seen in training is also an arc of its
-own across the lattice, weighted by its count.  The forward recursion sums all paths in log space.
+is a start piece, any number of inner pieces and an end, whether it was seen in training or not.  The forward
+recursion sums all paths in log space.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from sentencepiece import SentencePieceProcessor
 
 from galeforce.config import new_run_dir
 from galeforce.llm.slices import unpack_rows, write_slices
-from galeforce.llm.texts import split_words
+from galeforce.llm.texts import sorted_groups, split_words
 
 WORD_START = "▁"
+SLICE_BYTES = 12 << 20  # text scored at once
 SMOOTHING = 0.1  # added to the count of each piece, and of each word in the plain word model
 
 
@@ -117,6 +118,13 @@ def add_expected_pieces(word: str, count: float, pieces: Pieces, totals: dict[st
     totals[""] += count
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each slice, with the answers for its words as packed numbers."""
+    for group in sorted_groups(batches, "slice"):
+        packed = [pa.array([group.column(name).to_numpy().tobytes()]) for name in ("known", "lattice")]
+        yield pa.record_batch([group.column("slice")[:1], *packed], ["slice", "known", "lattice"])
+
+
 def score_documents(docs: DataFrame, trains: Column, pieces: Pieces) -> DataFrame:
     """Log10 probability of every whole document under the lattice and under a plain word model.
 
@@ -126,7 +134,7 @@ def score_documents(docs: DataFrame, trains: Column, pieces: Pieces) -> DataFram
     and ``score``.  Repeated rows count each time.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "lattice-lm")
-    slices = write_slices(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), trains.alias("trains")), f"{folder}/slices")
+    slices = write_slices(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), trains.alias("trains")), f"{folder}/slices", SLICE_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,23 +170,19 @@ def score_documents(docs: DataFrame, trains: Column, pieces: Pieces) -> DataFram
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lattice = [word_log_weight(w, learned) for w in batch.column("word").to_pylist()]
-            yield pa.record_batch([batch.column("word"), batch.column("n"), pa.array(lattice, pa.float64())], ["word", "known", "lattice"])
+            yield pa.record_batch([batch.column("word"), batch.column("n"), pa.array(lattice, pa.float32())], ["word", "known", "lattice"])
 
-    weighed = totals.mapInArrow(weigh, "word string, known long, lattice double")
-    told = words.select("slice", "place", "word").join(weighed, "word").groupBy("slice").agg(F.collect_list(F.struct("place", "known", "lattice")).alias("words"))
+    weighed = totals.mapInArrow(weigh, "word string, known long, lattice float")
+    answers = words.select("slice", "place", "word").join(weighed, "word").select("slice", "place", "known", "lattice")
+    told = answers.repartition("slice").sortWithinPartitions("slice", "place").mapInArrow(_packed, "slice long, known binary, lattice binary")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data, found in zip(batch.column("rows"), batch.column("words"), strict=True):
+            for data, *answers in zip(batch.column("rows"), batch.column("known"), batch.column("lattice"), strict=True):
                 rows = unpack_rows(data.as_py())
                 words = split_words(pc.ascii_lower(rows.column("text")))
-                known, lattice = np.zeros(len(words.vocabulary)), np.zeros(len(words.vocabulary))
-                if found.is_valid:
-                    place = found.values.field("place").to_numpy()
-                    known[place], lattice[place] = found.values.field("known").to_numpy(), found.values.field("lattice").to_numpy()
-                # The more different words a corpus has, the likelier is a new one: the lattice's share of the mass.
-                whole = n_train + n_types or 1
-                mixed = np.logaddexp(np.log(np.maximum(known, 1e-300) / whole), lattice + math.log(max(n_types, 1) / whole)) / math.log(10)
+                known, lattice = (np.frombuffer(a.as_py() or b"", kind) for a, kind in zip(answers, (np.int64, np.float32), strict=True))  # in the order of the vocabulary
+                more = math.log10((seen + SMOOTHING) / (n_train + 2 * SMOOTHING))  # chance that a text goes on
                 plain = np.log10((known + SMOOTHING) / (n_train + SMOOTHING * (n_types + 1)))
 
                 def per_text(values: np.ndarray, last: float, words=words) -> pa.Array:
@@ -191,9 +195,9 @@ def score_documents(docs: DataFrame, trains: Column, pieces: Pieces) -> DataFram
                     per_text((known > 0).astype(float), float(ends > 0)).cast(pa.int64()),
                     pa.repeat(int(n_train), rows.num_rows),
                     per_text(plain, math.log10((ends + SMOOTHING) / (n_train + SMOOTHING * (n_types + 1)))),
-                    per_text(mixed, math.log10(max(ends, SMOOTHING) / whole)),
+                    per_text(lattice.astype(float) / math.log(10) + more, math.log10((ends + SMOOTHING) / (n_train + 2 * SMOOTHING))),
                 ]
                 yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return slices.join(told, "slice", "left").select("rows", "words").mapInArrow(score, schema)
+    return slices.join(told, "slice", "left").select("rows", "known", "lattice").mapInArrow(score, schema)

@@ -90,6 +90,13 @@ def test_document_scores(documents, no_documents, tokenizer_dir):
     assert score_documents(no_documents, trains, pieces).count() == 0
 
 
+def test_known_words_are_scored_over_their_segmentations(spark):
+    pieces = Pieces.weighted({"▁": 2.0, "a": 2.0, "b": 1.0, "c": 1.0, "": 5.0})
+    rows = spark.createDataFrame([(1, "ab " * 50 + "c"), (2, "ab"), (3, "ba")], "doc_id long, text string")
+    seen, unseen = (r.score for r in score_documents(rows, F.col("doc_id") == 1, pieces).where("doc_id > 1").collect())
+    assert math.isclose(seen, unseen)  # the same pieces, in another order
+
+
 def test_neighbours_against_all_products(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(3000, 16)) * draw.uniform(0.5, 2, size=(3000, 1))
