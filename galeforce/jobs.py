@@ -213,6 +213,14 @@ def asof_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.asof_weather(t.readings.select("turbine_id", "timestamp", "output_power"), t.weather)
 
 
+def fill_weather_from_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored reading with weather at most 3 hours old: its own turbine's, else the nearest turbine's that has some."""
+    from galeforce.operators.neighbour_weather import fill_weather_from_neighbours as fill
+
+    t = _t(spark, tables_dir)
+    return fill(t.readings.select("turbine_id", "timestamp", "output_power"), t.turbines, t.weather, config.new_run_dir(spark, "neighbour_weather"))
+
+
 def stale_weather_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per turbine and day: readings whose as-of weather match is missing or more than 3 hours old."""
     t = _t(spark, tables_dir)
@@ -713,3 +721,34 @@ def stream_power_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = config.new_run_dir(spark, "stream_power_windows")
     power_windows.start_power_messages(_message_stream(spark, tables_dir), out).awaitTermination()
     return power_windows.read_power_windows(spark, out)
+
+
+def stream_reporting_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each turbine reported at least every 30 minutes, with their messages and late ones."""
+    from galeforce.streaming import periods
+
+    out = config.new_run_dir(spark, "stream_sessions")
+    periods.start_sessions(_message_stream(spark, tables_dir), out).awaitTermination()
+    return periods.read_periods(spark, out).select("turbine_id", "started_at", "ended_at", "messages", "late_messages")
+
+
+def stream_silence_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alarm for each time a turbine sent nothing for over 6 hours, open or closed."""
+    from galeforce.streaming import periods
+
+    out = config.new_run_dir(spark, "stream_silences")
+    periods.start_silence_alarms(_message_stream(spark, tables_dir), out).awaitTermination()
+    return periods.silences(periods.read_periods(spark, out))
+
+
+def stream_messages_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message once, with the weather at its turbine at most 3 hours before it; both tables are read as streams."""
+    from galeforce.sources.tables import table_path
+    from galeforce.streaming import weather
+    from galeforce.streaming.sources import stream_table
+
+    out = config.new_run_dir(spark, "stream_weather")
+    observations = stream_table(spark, table_path(tables_dir, "weather_observations"), "weather_observations")
+    for query in weather.start_messages_and_weather(_message_stream(spark, tables_dir), observations, out):
+        query.awaitTermination()
+    return weather.read_messages_with_weather(spark, out)
