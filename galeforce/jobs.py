@@ -21,7 +21,7 @@ from galeforce.functions import metrics as mx
 from galeforce.functions import text as tx
 from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.timefmt import iso_date_or_empty, iso_utc_micros
-from galeforce.operators import asof, augment, checks, dimensions, lookups, production, records, reports, series
+from galeforce.operators import asof, augment, checks, dimensions, lookups, production, profiles, records, reports, series, shifts, slots, unknown_ids
 from galeforce.plans import enriched_view as ev
 from galeforce.schemas import READINGS
 from galeforce.sources import commit_log
@@ -657,6 +657,42 @@ def merge_messages_into_readings(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(f"{out}/readings")
 
 
+def maintenance_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power against the model's curve in the week before and after each maintenance; daily figures are written first."""
+    t = _t(spark, tables_dir)
+    path = config.new_run_dir(spark, "maintenance_effect")
+    production.registered_models(production.power_by_wind(t.readings, t.weather, daily=True), t.turbines).write.parquet(path)
+    daily = spark.read.parquet(path)
+    return production.maintenance_effect(daily, production.power_curves(daily), t.maintenance)
+
+
+def ten_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored readings as one gapless series of ten-minute means per turbine."""
+    return slots.slot_series(_t(spark, tables_dir).readings)
+
+
+def lasting_power_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moment from which each turbine's output was lastingly higher or lower than before."""
+    return shifts.lasting_power_shifts(_t(spark, tables_dir).readings, config.new_run_dir(spark, "power_shifts"))
+
+
+# --- data quality -----------------------------------------------------------------------------------------
+
+
+def profile_readings_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles of every column of the stored readings per day, week and overall, from stored daily summaries."""
+    path = config.new_run_dir(spark, "daily_profiles")
+    profiles.daily_summaries(_t(spark, tables_dir).readings).write.parquet(path)
+    return profiles.profile_periods(spark.read.parquet(path))
+
+
+def match_unknown_turbine_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turbine ids in the data that the register lacks, with the registered ids they were probably meant to be."""
+    t = _t(spark, tables_dir)
+    uses = {"readings": t.readings, "messages": decode(t.messages), "observations": t.weather, "maintenance_records": t.maintenance, "sensors": t.turbine_sensors}
+    return unknown_ids.match_unknown_ids(uses, t.turbines)
+
+
 # --- commit logs and sorted tables -----------------------------------------------------------------------
 
 

@@ -13,7 +13,7 @@ from galeforce.functions.metrics import power_three_phase_kw
 from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.ordering import oldest_first
 from galeforce.functions.timefmt import utc_date
-from galeforce.operators.asof import asof_weather
+from galeforce.operators.asof import asof_weather, latest_maintenance_per_day
 from galeforce.operators.series import DEFAULT_BUCKET_SECONDS, with_previous
 
 DAY_US = 86_400_000_000
@@ -47,15 +47,19 @@ def daily_production(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def power_by_wind(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per turbine and wind bin the number and sum of power readings with a wind observation of the last 3 hours."""
+def power_by_wind(readings: DataFrame, weather: DataFrame, daily: bool = False) -> DataFrame:
+    """Per turbine and wind bin the number and sum of power readings with a wind observation of the last 3 hours.
+
+    ``daily`` keeps the UTC days apart.
+    """
     wind = nan_to_null("wind_speed_ms")
     observed = weather.where(wind.isNotNull()).groupBy("turbine_id", "observed_at").agg(F.max("wind_speed_ms").alias("wind_speed_ms"))
     known = readings.select("turbine_id", "timestamp", nan_to_null("output_power").alias("power")).where("power is not null")
     matched = asof_weather(known, observed, fields=["wind_speed_ms"])
     age = F.unix_micros("timestamp") - F.unix_micros("weather_observed_at")
     counted = matched.where(age <= WIND_MAX_AGE_S * 1_000_000).withColumn("bin", F.floor(F.col("wind_speed_ms") / WIND_BIN_MS))
-    return counted.groupBy("turbine_id", "bin").agg(F.count("*").alias("n"), F.sum("power").alias("power"))
+    day = [utc_date(F.col("timestamp")).alias("day")] if daily else []
+    return counted.groupBy("turbine_id", *day, "bin").agg(F.count("*").alias("n"), F.sum("power").alias("power"))
 
 
 def registered_models(by_wind: DataFrame, turbines: DataFrame) -> DataFrame:
@@ -68,17 +72,42 @@ def power_curves(by_model: DataFrame) -> DataFrame:
     return by_model.groupBy("manufacturer", "model", "bin").agg((F.sum("power") / F.sum("n")).alias("curve_kw"), F.sum("n").alias("readings"))
 
 
-def curve_deviation(by_model: DataFrame, curves: DataFrame) -> DataFrame:
-    """Each turbine's mean power against what its model's curve gives for the same winds."""
+def with_curve(by_model: DataFrame, curves: DataFrame) -> DataFrame:
+    """Adds ``curve_kw``, what the model's curve gives for the wind bin."""
     keys = ("manufacturer", "model", "bin")
     side = curves.select("curve_kw", *[F.col(c).alias(f"_{c}") for c in keys])
-    joined = by_model.join(side, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
-    mean = joined.groupBy("turbine_id", "manufacturer", "model").agg(
+    return by_model.join(side, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]).drop(*[f"_{c}" for c in keys])
+
+
+def curve_deviation(by_model: DataFrame, curves: DataFrame) -> DataFrame:
+    """Each turbine's mean power against what its model's curve gives for the same winds."""
+    mean = with_curve(by_model, curves).groupBy("turbine_id", "manufacturer", "model").agg(
         F.sum("n").alias("readings"), (F.sum("power") / F.sum("n")).alias("mean_power_kw"), (F.sum(F.col("n") * F.col("curve_kw")) / F.sum("n")).alias("expected_power_kw")
     )
     return mean.withColumn("power_ratio", F.when(F.col("expected_power_kw") > 0, F.col("mean_power_kw") / F.col("expected_power_kw")))
 
 
+def maintenance_effect(daily_by_model: DataFrame, curves: DataFrame, maintenance: DataFrame, days: int = 7) -> DataFrame:
+    """Each maintenance with the turbine's power against its model's curve in the ``days`` before and after its date.
+
+    ``daily_by_model`` is :func:`power_by_wind` kept by day, with models.  The date itself counts for neither side, a
+    day near several maintenances for each.  A ratio is NULL without readings or where no power was expected.
+    """
+    expected = F.sum(F.col("n") * F.col("curve_kw")).alias("expected")
+    by_day = with_curve(daily_by_model, curves).groupBy("turbine_id", "manufacturer", "model", "day").agg(F.sum("n").alias("n"), F.sum("power").alias("power"), expected)
+    kept = latest_maintenance_per_day(maintenance).select("turbine_id", "last_maintenance_date", "_r.maintenance_id")
+    offsets = F.explode(F.array(*(F.lit(d) for d in range(-days, days + 1) if d)))
+    near = kept.withColumn("_offset", offsets).withColumn("day", F.date_add("last_maintenance_date", F.col("_offset")))
+    sides = {"before": F.col("_offset") < 0, "after": F.col("_offset") > 0}
+    sums = [F.sum(F.when(side, F.col(c))).alias(f"{c}_{name}") for name, side in sides.items() for c in ("n", "power", "expected")]
+    found = near.join(by_day, ["turbine_id", "day"]).groupBy("maintenance_id", "manufacturer", "model", "turbine_id", "last_maintenance_date").agg(*sums)
+    ratios = {f"ratio_{name}": F.when(F.col(f"expected_{name}") > 0, F.col(f"power_{name}") / F.col(f"expected_{name}")) for name in sides}
+    return found.withColumns(ratios).select(
+        "maintenance_id", "manufacturer", "model", "turbine_id", "last_maintenance_date",
+        *[F.coalesce(f"n_{name}", F.lit(0)).alias(f"readings_{name}") for name in sides], *ratios, (F.col("ratio_after") - F.col("ratio_before")).alias("ratio_change"),
+    )
+
+
 def downtime_episodes(readings: DataFrame, maintenance: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Longest runs of readings without production, with resumption and the maintenance records of their days.
 
