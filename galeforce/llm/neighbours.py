@@ -2,7 +2,8 @@
 
 A sample of the vectors is halved again and again into leaves of equal size, whose means are the
 centroids.  A vector goes to the list of its nearest centroid, and to others that are almost as near, so
-that vectors at a border are found from both sides.  A query reads the lists whose centroid is not much
+that vectors at a border are found from both sides.  Near centroids are found by a walk over a graph that links
+each centroid with those around it.  A query reads the lists whose centroid is not much
 further than the nearest, up to a share of all lists, so that it finds as much in a large table as in a
 small one.  Long lists are split into parts and their queries into blocks, so no task holds more than a
 part's vectors and a block's queries.  Every step sees all rows; only the
@@ -20,20 +21,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.config import new_run_dir
-from galeforce.llm.texts import sorted_groups
+from galeforce.llm.texts import gather_runs, sorted_groups
 
 SHARE = 8  # a query reads up to one in so many lists
 LEAST_READ = 64  # or up to so many, if that is more
+LINKS = 16  # nearest centroids that each one is linked with
+ENTRIES = 16  # centroids at which a walk over the graph starts
+WALKED = 48  # a walk ends when its nearest so many centroids, or all it looks for, lead to no nearer one
+PAIRS_AT_ONCE = 1 << 16  # distances computed at once
 PART_ROWS = 20_000  # vectors of a list, and queries that read it, that one task compares at once
 
 
 class Index(NamedTuple):
-    """Centroids of the lists.  ``radius`` is the largest norm of any vector.
+    """Centroids of the lists and the links between them.  ``radius`` is the largest norm of any vector.
 
     One more coordinate gives all vectors the norm ``radius``; nearest by distance is then largest by product.
     """
 
     centroids: np.ndarray
+    links: np.ndarray
+    link_starts: np.ndarray
     radius: float
 
 
@@ -59,17 +66,54 @@ def _halved(vectors: np.ndarray, leaf: int, draw: np.random.Generator) -> Iterat
         yield from _halved(vectors[half], leaf, draw)
 
 
+def _linked(centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each centroid, in both directions, as runs and where each begins.
+
+    They lead to its nearest ones, and to those before and after it, which hold the graph together.
+    """
+    total, norms = len(centroids), (centroids**2).sum(axis=1)
+    place = np.arange(total)
+    near = [np.argpartition(norms - 2 * centroids[i : i + 512] @ centroids.T, min(LINKS, total - 1), axis=1)[:, : LINKS + 1] for i in range(0, total, 512)]
+    ends = np.column_stack([(place + 1) % total, np.concatenate(near)])
+    starts, ends = np.repeat(place, ends.shape[1]), ends.ravel()
+    pairs = np.unique(np.concatenate([starts * total + ends, ends * total + starts]))
+    return pairs % total, np.searchsorted(pairs, np.arange(total + 1) * total)
+
+
 def build_index(sample: np.ndarray, radius: float, lists: int) -> Index:
     draw = np.random.default_rng(7)
     centroids = np.stack(list(_halved(_lifted(sample, radius), max(1, -(-len(sample) // lists)), draw)))
-    return Index(centroids, radius)
+    return Index(centroids, *_linked(centroids), radius)
 
 
 def near_centroids(points: np.ndarray, index: Index, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each lifted point its ``number`` nearest centroids, in any order, and their distances."""
-    squares = (points**2).sum(axis=1)[:, None] + (index.centroids**2).sum(axis=1) - 2 * points @ index.centroids.T
+    """For each lifted point about its ``number`` nearest centroids, in any order, and their distances.
+
+    All points walk the graph at once.  Each step follows the links of the nearest centroids met so far.
+    """
+    total = len(index.centroids)
+    number = min(number, total)
+    walked = min(max(number, WALKED), total)
+    squares = np.full((len(points), total), np.inf)
+    followed = np.zeros(squares.shape, dtype=bool)
+    fresh = np.zeros(squares.shape, dtype=bool)
+    fresh[:, np.linspace(0, total - 1, ENTRIES).astype(int)] = True
+    while fresh.any():
+        point, centroid = np.nonzero(fresh)
+        for start in range(0, len(point), PAIRS_AT_ONCE):
+            at = point[start : start + PAIRS_AT_ONCE], centroid[start : start + PAIRS_AT_ONCE]
+            apart = points[at[0]] - index.centroids[at[1]]
+            squares[at] = np.einsum("ij,ij->i", apart, apart)
+        limit = np.partition(squares, walked - 1, axis=1)[:, walked - 1, None]
+        follow = (squares <= limit) & (squares < np.inf) & ~followed
+        followed |= follow
+        point, centroid = np.nonzero(follow)
+        fresh[:] = False
+        linked, starts = gather_runs(index.links, index.link_starts, centroid)
+        fresh[np.repeat(point, np.diff(starts)), linked] = True
+        fresh &= squares == np.inf
     lists = np.argpartition(squares, number - 1, axis=1)[:, :number]
-    return lists, np.sqrt(np.maximum(np.take_along_axis(squares, lists, axis=1), 0))
+    return lists, np.sqrt(np.take_along_axis(squares, lists, axis=1))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -85,7 +129,7 @@ def _router(index: Index, ratio: float, most: int, query: bool):
                 points = np.column_stack([vectors, np.zeros(len(vectors))]) if query else _lifted(vectors, index.radius)
                 if query:  # a query's length does not change its order of products
                     points *= index.radius / np.linalg.norm(points, axis=1, keepdims=True)
-                lists, distance = near_centroids(points, index, min(most, len(index.centroids)))
+                lists, distance = near_centroids(points, index, most)
                 near = distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-12
                 ends = np.concatenate([[0], np.cumsum(near.sum(axis=1))]).astype(np.int32)
                 yield pa.record_batch([pa.ListArray.from_arrays(ends, lists[near]), part.column("id"), part.column("vector")], ["lists", "id", "vector"])
@@ -136,7 +180,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, sample_rows: int = 20
     ``list_rows`` vectors of the table but at least 8 of the sample to each.  A vector is kept in up to
     ``copies`` lists within ``border`` times its nearest distance; a query reads lists within ``reach`` times,
     the nearest eighth of all lists at most (64 if that is more).
-    A query whose lists hold too few others is compared with every vector.
+    A query whose lists hold too few others is compared with every vector.  With ``list_rows`` above the number of
+    vectors there is one list, and the search is exact.
 
     Null ids, and vectors that are null, zero or of another length than most, or hold a null or non-finite
     component, take no part.  Of rows with the same id, the one with the least vector counts.
@@ -165,6 +210,11 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, sample_rows: int = 20
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     queries = rows.where("asks").select("id", "vector")
 
+    def best(found: DataFrame) -> DataFrame:
+        """Each query's ``k`` nearest, once each.  A vector found in two lists has one rank, so tasks send few more than ``k``."""
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+
     def compare(asked: DataFrame) -> DataFrame:
         """Best candidates of each (lists, id, vector) of ``asked`` in each part of its lists."""
         asked = asked.select(F.explode("lists").alias("list"), "id", "vector")
@@ -175,16 +225,15 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, sample_rows: int = 20
         kept = posted.join(sizes, "list").select("list", part, every["block"], F.lit(False).alias("query"), "id", "vector")
         sent = asked.join(sizes, "list").select("list", every["part"], block, F.lit(True).alias("query"), "id", "vector")
         groups = kept.union(sent).repartition("list", "part", "block").sortWithinPartitions("list", "part", "block")
-        return groups.mapInArrow(_searcher(k), schema)
+        return best(groups.mapInArrow(_searcher(k), schema))
 
     read = min(len(index.centroids), max(LEAST_READ, len(index.centroids) // SHARE))
     queries.mapInArrow(_router(index, reach, read, query=True), shape).write.parquet(f"{folder}/asked")
-    compare(spark.read.parquet(f"{folder}/asked")).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).write.parquet(f"{folder}/found")
+    compare(spark.read.parquet(f"{folder}/asked")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("id"))
     short = queries.join(enough, "id", "left_anti")
     if total > 1 and not short.isEmpty():
         everywhere = short.select(F.sequence(F.lit(0).cast("long"), F.lit(len(index.centroids) - 1).cast("long")).alias("lists"), "id", "vector")
-        found = found.union(compare(everywhere)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = best(found.union(compare(everywhere)).drop("rank"))
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -128,6 +128,27 @@ def test_neighbours_in_thousands_of_lists(spark):
     assert sum((200 * query, vec) in found for query, near in enumerate(best.tolist()) for vec in near) >= 0.9 * best.size
 
 
+def test_one_list_is_an_exact_search(spark):
+    vectors = np.random.default_rng(9).normal(size=(500, 24))
+    rows = spark.createDataFrame([(i, v.tolist(), "more") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, list string")
+    found = {(r.query_id, r.rank): r.vec_id for r in nearest(rows, F.col("vec_id") % 5 == 0, k=7, list_rows=501).collect()}
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    assert found == {(q, n + 1): v for q in range(0, 500, 5) for n, v in enumerate(np.argsort(-products[q])[:7].tolist())}
+
+
+@pytest.mark.parametrize("number", [4, 300])
+def test_a_walk_over_the_graph_finds_the_nearest_centroids(number):
+    draw = np.random.default_rng(10)
+    index = neighbours.build_index(draw.normal(size=(20_000, 32)), 12.0, 2500)
+    points = draw.normal(size=(200, 33))
+    lists, distances = neighbours.near_centroids(points, index, number)
+    apart = np.linalg.norm(points[:, None] - index.centroids, axis=2)
+    assert np.allclose(np.take_along_axis(apart, lists, axis=1), distances)
+    nearest_ones = np.argsort(apart, axis=1)[:, :number]
+    assert np.mean([len(set(a) & set(b)) / number for a, b in zip(lists.tolist(), nearest_ones.tolist())]) > 0.9
+
+
 def _searched(ids, vectors, asks, k=20):
     columns = {"list": np.zeros(len(ids), int), "part": np.zeros(len(ids), int), "block": np.zeros(len(ids), int), "query": asks, "id": ids, "vector": list(vectors)}
     found = pa.Table.from_batches(neighbours._searcher(k)(iter([pa.RecordBatch.from_pydict(columns)])))
