@@ -628,6 +628,18 @@ def turbine_daily_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     return production.daily_production(t.readings, dimensions.turbine_lookup(t.turbines))
 
 
+def refresh_daily_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily production report, corrected for what the message feed adds, with each day's earlier energy."""
+    from galeforce.plans.merge import merge_messages
+
+    t, out = _t(spark, tables_dir), config.new_run_dir(spark, "refresh_production")
+    turbine_daily_production(spark, tables_dir).write.parquet(f"{out}/report")
+    merge_messages(t.readings, t.messages, f"{out}/readings", f"{out}/quarantine")
+    stored = spark.read.parquet(f"{out}/report")
+    current = production.refresh_production(stored, spark.read.parquet(f"{out}/readings"), dimensions.turbine_lookup(t.turbines), f"{out}/refresh")
+    return current.join(stored.select("turbine_id", "day", F.col("energy_kwh").alias("previous_energy_kwh")), ["turbine_id", "day"], "left")
+
+
 def power_curve_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each turbine's mean power against its model's power curve, which is written as a table of its own."""
     t = _t(spark, tables_dir)

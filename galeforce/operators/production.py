@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galeforce.config import new_run_dir
 from galeforce.functions.metrics import power_three_phase_kw
 from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.ordering import oldest_first
@@ -23,19 +24,23 @@ WIND_MAX_AGE_S = 3 * 3600
 MODEL_INPUTS = ["rotor_rpm", "max_power_limit", "voltage", "current", "power_factor"]
 
 
-def daily_production(readings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Energy, known and stopped hours and capacity factor per turbine and UTC day.
+def held_power(readings: DataFrame, *keep: str) -> DataFrame:
+    """The time (``start`` to ``end``, microseconds) from each reading to the turbine's next, with the ``power`` held in it.
 
-    A reading's power holds until the turbine's next reading; time under an unknown power is left out, and
-    time that crosses midnight is split.  ``lookup`` holds one row per turbine with ``nominal_power_kw``.
+    ``keep`` names columns of the reading that ends it.
     """
-    start, end, power = F.unix_micros("_prev.k0"), F.unix_micros("timestamp"), F.col("_prev.k1")
-    held = with_previous(readings).where(power.isNotNull()).select("turbine_id", start.alias("start"), end.alias("end"), power.alias("power")).where("end > start")
-    days = F.explode(F.sequence(F.floor(F.col("start") / DAY_US), F.floor((F.col("end") - 1) / DAY_US)))
-    split = held.withColumn("day", days)
+    start, end = F.unix_micros("_prev.k0"), F.unix_micros("timestamp")
+    return with_previous(readings).select("turbine_id", start.alias("start"), end.alias("end"), F.col("_prev.k1").alias("power"), *keep).where("end > start")
+
+
+def _by_day(held: DataFrame) -> DataFrame:
+    """Adds ``day`` (counted from 1970) and repeats what crosses midnight."""
+    return held.withColumn("day", F.explode(F.sequence(F.floor(F.col("start") / DAY_US), F.floor((F.col("end") - 1) / DAY_US))))
+
+
+def _production(held_by_day: DataFrame, lookup: DataFrame) -> DataFrame:
     spent = F.least("end", (F.col("day") + 1) * DAY_US) - F.greatest("start", F.col("day") * DAY_US)
-    split = split.withColumn("spent", spent)
-    total = split.groupBy("turbine_id", "day").agg(
+    total = held_by_day.where("power is not null").withColumn("spent", spent).groupBy("turbine_id", "day").agg(
         (F.sum(F.col("power") * F.col("spent")) / HOUR_US).alias("energy_kwh"),
         (F.sum("spent") / HOUR_US).alias("known_hours"),
         (F.coalesce(F.sum(F.when(F.col("power") <= 0, F.col("spent"))), F.lit(0)) / HOUR_US).alias("stopped_hours"),
@@ -47,6 +52,36 @@ def daily_production(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def daily_production(readings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Energy, known and stopped hours and capacity factor per turbine and UTC day.
+
+    A reading's power holds until the turbine's next reading; time under an unknown power is left out, and
+    time that crosses midnight is split.  ``lookup`` holds one row per turbine with ``nominal_power_kw``.
+    """
+    return _production(_by_day(held_power(readings).where("power is not null")), lookup)
+
+
+def refresh_production(report: DataFrame, merged: DataFrame, lookup: DataFrame, folder: str) -> DataFrame:
+    """Write ``report``, an earlier :func:`daily_production`, corrected for the rows of ``merged`` with ``is_new``.
+
+    A new reading ends the one before it and holds until the next, so every day from the one to the other is made anew; a
+    day whose power is unknown by now is taken out.  All other rows stay as they are.  Returns the written report,
+    ``{folder}/report``.
+    """
+    spark = merged.sparkSession
+    held = held_power(merged, "is_new")
+    held.write.parquet(f"{folder}/held")
+    held = spark.read.schema(held.schema).parquet(f"{folder}/held")
+    added = merged.where("is_new").select("turbine_id", F.unix_micros("timestamp").alias("start"))
+    changed = held.where("is_new").drop("is_new").unionByName(held.drop("is_new").join(added, ["turbine_id", "start"], "left_semi"))
+    _by_day(changed).select("turbine_id", "day").distinct().write.parquet(f"{folder}/touched")
+    touched = spark.read.parquet(f"{folder}/touched")
+    anew = _production(_by_day(held).join(touched, ["turbine_id", "day"], "left_semi"), lookup)
+    dates = touched.select("turbine_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"))
+    report.join(dates, ["turbine_id", "day"], "left_anti").unionByName(anew).write.parquet(f"{folder}/report")
+    return spark.read.schema(report.schema).parquet(f"{folder}/report")
+
+
 def power_by_wind(readings: DataFrame, weather: DataFrame, daily: bool = False) -> DataFrame:
     """Per turbine and wind bin the number and sum of power readings with a wind observation of the last 3 hours.
 
@@ -111,12 +146,20 @@ def maintenance_effect(daily_by_model: DataFrame, curves: DataFrame, maintenance
 def downtime_episodes(readings: DataFrame, maintenance: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Longest runs of readings without production, with resumption and the maintenance records of their days.
 
-    Runs are numbered by counting starts: within a turbine's time buckets first, then over the buckets.
+    Runs are numbered by counting starts: within a turbine's time buckets first, then over the buckets.  The
+    readings in order and the runs are written to the work folder, as both are needed twice.
     """
+    folder = new_run_dir(readings.sparkSession, "downtime")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return readings.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
     known = with_previous(readings.where(nan_to_null("output_power").isNotNull()), bucket_seconds)
     stopped = F.col("output_power") <= 0
     was_stopped = F.coalesce(F.col("_prev.k1") <= 0, F.lit(False))
-    rows = known.select("*", stopped.alias("_stopped"), was_stopped.alias("_was"), (stopped & ~was_stopped).cast("int").alias("_start"), F.floor(F.unix_micros("timestamp") / (bucket_seconds * 1_000_000)).alias("_bucket"))
+    rows = known.select(*readings.columns, stopped.alias("_stopped"), was_stopped.alias("_was"), (stopped & ~was_stopped).cast("int").alias("_start"), F.floor(F.unix_micros("timestamp") / (bucket_seconds * 1_000_000)).alias("_bucket"))
+    rows = written(rows, "rows")
     inside = Window.partitionBy("turbine_id", "_bucket").orderBy(*oldest_first(), F.desc("_start")).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("turbine_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     earlier = rows.groupBy("turbine_id", "_bucket").agg(F.sum("_start").alias("_starts"))
@@ -126,6 +169,7 @@ def downtime_episodes(readings: DataFrame, maintenance: DataFrame, bucket_second
     runs = numbered.groupBy("turbine_id", (F.col("_in") + F.col("_earlier")).alias("_run")).agg(
         F.min(in_run).alias("started_at"), F.max(in_run).alias("last_stopped_at"), F.min(F.when(~F.col("_stopped"), F.col("timestamp"))).alias("resumed_at"), F.count(in_run).alias("stopped_readings")
     )
+    runs = written(runs, "runs")
     days = F.explode(F.sequence(utc_date(F.col("started_at")), utc_date(F.coalesce("resumed_at", "last_stopped_at")))).alias("day")
     done = maintenance.groupBy("turbine_id", F.col("last_maintenance_date").alias("day")).agg(F.count("*").alias("records"))
     found = runs.select("turbine_id", "_run", days).join(done, ["turbine_id", "day"]).groupBy("turbine_id", "_run").agg(F.sum("records").alias("records"))

@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from galeforce.operators import production
 from galeforce.plans.merge import merge_messages
@@ -37,6 +38,26 @@ def test_power_holds_until_the_next_reading_and_splits_at_midnight(spark):
     assert got == {("A", 5): (400.0, 4.0, 0.0, 0.5), ("A", 6): (196.0, 3.5, 1.5, 196 / 700)}
 
 
+def test_refresh_corrects_the_days_that_new_readings_touch(spark, scratch_dir):
+    stored = [("A", 1, 10.0), ("A", 80, 20.0), ("A", 90, 5.0), ("A", 200, 1.0), ("B", 1, 4.0), ("B", 60, 4.0), ("C", 2, 1.0)]
+    added = [("A", 20, None), ("A", 80, 30.0), ("A", 230, 2.0), ("B", -30, 6.0), ("C", 2.5, 3.0), ("D", 1, 1.0), ("D", 2, 1.0)]
+    lookup = spark.createDataFrame([("A", 100), ("B", 0)], "turbine_id string, nominal_power_kw long")
+    production.daily_production(_readings(spark, stored), lookup).write.parquet(f"{scratch_dir}/old")
+    old = spark.read.parquet(f"{scratch_dir}/old")
+    merged = _readings(spark, stored).withColumn("is_new", F.lit(False)).union(_readings(spark, added).withColumn("is_new", F.lit(True)))
+
+    def rows(report):
+        return sorted((r.turbine_id, r.day, *(None if x is None else round(x, 9) for x in r[2:])) for r in report.collect())
+
+    new = production.refresh_production(old, merged, lookup, f"{scratch_dir}/first")
+    assert rows(new) == rows(production.daily_production(merged, lookup))
+    assert {r[:2] for r in rows(old)} - {r[:2] for r in rows(new)} == {("A", dt.date(2024, 3, 6)), ("A", dt.date(2024, 3, 7))}
+    touched = {(r.turbine_id, r.day) for r in spark.read.parquet(f"{scratch_dir}/first/touched").collect()}
+    assert ("A", (dt.date(2024, 3, 10) - dt.date(1970, 1, 1)).days) not in touched and ("B", (dt.date(2024, 3, 6) - dt.date(1970, 1, 1)).days) not in touched
+    again = production.refresh_production(new, merged.withColumn("is_new", F.lit(False)), lookup, f"{scratch_dir}/second")
+    assert again.exceptAll(new).isEmpty() and new.exceptAll(again).isEmpty()
+
+
 def test_power_curve_is_shared_by_a_model(spark):
     rows = _readings(spark, [("A", 10, 100.0), ("B", 10, 300.0), ("B", 12.5, 50.0), ("B", 18, 9.0), ("C", 10, 1.0)])
     weather = spark.createDataFrame([(t, DAY + dt.timedelta(hours=h), w) for t, h, w in [("A", 9, 5.2), ("B", 9, 1.0), ("B", 9, 5.4), ("B", 12, 5.5), ("B", 12.2, None), ("C", 9, 5.0)]], "turbine_id string, observed_at timestamp, wind_speed_ms double")
