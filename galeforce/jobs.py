@@ -21,7 +21,7 @@ from galeforce.functions import metrics as mx
 from galeforce.functions import text as tx
 from galeforce.functions.numeric import nan_to_null
 from galeforce.functions.timefmt import iso_date_or_empty, iso_utc_micros
-from galeforce.operators import asof, augment, checks, dimensions, lookups, production, profiles, records, reports, series, shifts, slots, unknown_ids
+from galeforce.operators import asof, augment, checks, dimensions, lookups, production, profiles, records, reports, series, shifts, similar_days, slots, unknown_ids
 from galeforce.plans import enriched_view as ev
 from galeforce.schemas import READINGS
 from galeforce.sources import commit_log
@@ -691,6 +691,11 @@ def lasting_power_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data quality -----------------------------------------------------------------------------------------
 
 
+def similar_power_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each turbine's day the five days, of any turbine, on which power took the most similar course."""
+    return similar_days.similar_days(_t(spark, tables_dir).readings, config.new_run_dir(spark, "similar_days"))
+
+
 def profile_readings_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles of every column of the stored readings per day, week and overall, from stored daily summaries."""
     path = config.new_run_dir(spark, "daily_profiles")
