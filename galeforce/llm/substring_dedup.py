@@ -29,6 +29,7 @@ SLICE_BYTES = 8 << 20
 SHARD_BYTES = 2 << 20  # text that one shard answers for, before passages overlap
 ANCHOR_WORDS = 4
 CROWD = 16_000  # passages of one anchor, about a shard's worth, from which its windows are dealt singly
+MOST_CROWDED = 1 << 20  # anchors dealt so: any other has less than a millionth of all passages; results do not depend on it
 COUNTED = 16  # one in so many slices is counted to find such anchors; results do not depend on it
 NO_ID = np.iinfo(np.int64).max
 
@@ -111,7 +112,7 @@ def _anchor_counter(window: int):
 def _crowded_anchors(slices: DataFrame, window: int) -> np.ndarray:
     some = slices.where(F.pmod(F.hash("slice"), F.lit(COUNTED)) == 0).select("rows")
     counts = some.mapInArrow(_anchor_counter(window), "anchor long, passages long").groupBy("anchor").agg(F.sum("passages").alias("passages"))
-    found = counts.where(F.col("passages") * COUNTED >= CROWD).select("anchor").collect()
+    found = counts.where(F.col("passages") * COUNTED >= CROWD).orderBy(F.desc("passages"), "anchor").limit(MOST_CROWDED).select("anchor").collect()
     return np.array([r.anchor for r in found], dtype=np.int64).view(np.uint64)
 
 
