@@ -90,6 +90,7 @@ def cut_documents(docs: DataFrame, encoder: WordEncoder, capacity: int, end_id:
             ends = np.concatenate([starts[doc] + piece * capacity, starts[-1:]])
             columns = [part.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(np.diff(ends)), binary_runs(closed, ends)]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
+        pa.default_memory_pool().release_unused()  # later steps use the same worker
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 

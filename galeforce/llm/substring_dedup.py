@@ -217,6 +217,7 @@ def _marker(window: int, crowded: np.ndarray, finish: Callable[[pa.RecordBatch,
                     begin = (np.repeat(found.begins[hit], counts) + step)[earliest < own]
                     covered += np.bincount(begin, minlength=size + 1) - np.bincount(begin + window, minlength=size + 1)
                 yield finish(rows, found.words, np.cumsum(covered[:-1]) > 0)
+        pa.default_memory_pool().release_unused()  # later steps use the same worker
 
     return mark
 
