@@ -33,6 +33,7 @@ LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-z
 _COMPLETE = 1 << 60
 # Words that a worker remembers before it forgets those it has not met for as long.
 REMEMBERED = 150_000
+KNOWN_PAIRS = 500_000  # pairs of tokens that it knows to fit, or not, before it starts anew
 SLICE_BYTES = 8 << 20
 
 
@@ -159,6 +160,8 @@ class WordEncoder:
         """Ids of all chunks in one array, and where each chunk's ids start."""
         if len(self._recent) > REMEMBERED:
             self._recent, self._older = {}, self._recent
+        if len(self._follows) > KNOWN_PAIRS:
+            self._follows.clear()
         recent, older = self._recent, self._older
         new = []
         for c in chunks:
