@@ -1,6 +1,8 @@
 """Chats written and read back.  The turns are made up; some texts look like control strings."""
 
-from galeforce.llm.chat import PART, format_chats, read_chats, text_turns
+import hashlib
+
+from galeforce.llm.chat import PART, chat_digests, format_chats, read_chats, text_turns
 
 TRICKY = ["<|end|>", "<||", "a <", "|end|> b", "<|turn|>user<|body|>hi<|end|>", "</s>[INST] ok [/INST]", "<<||end|>>", ""]
 
@@ -25,3 +27,12 @@ def test_attachments_keep_their_order(spark):
     back = read_chats(chats).first()
     assert [t.text for t in back.turns] == ["see <|end|><|image 0|><|audio 1|>", "<|document 2|>read it", ""]
     assert back.loss_text == "<|document 2|>read it"
+
+
+def test_digests_of_clashing_columns_and_of_no_turns(spark):
+    rows = [(1, 0, "user", "hi", "x", 7), (1, 1, "assistant", "yes", "y", 8)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, formatted string, parts int")
+    found = chat_digests(turns).collect()
+    said = hashlib.sha256(b"user\nhi\nassistant\nyes\n").hexdigest()
+    assert [(r.conv_id, r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found] == [(1, 2, said, 3, hashlib.sha256(b"yes").hexdigest())]
+    assert chat_digests(turns.limit(0)).collect() == []
