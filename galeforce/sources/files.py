@@ -51,7 +51,7 @@ def table_file_inventory(spark: SparkSession, path: str) -> DataFrame:
     )
     kind = (
         F.when(F.lower("path").endswith(".parquet"), F.lit("parquet"))
-        .when(F.lower("path").endswith(".json"), F.lit("json"))
+        .when(F.lower("path").rlike(r"\.json(\.gz)?$"), F.lit("json"))
         .otherwise(F.lit("other"))
     )
     listed = files.select(

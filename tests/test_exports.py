@@ -11,6 +11,7 @@ from galeforce.operators import records
 from galeforce.plans import exports
 from galeforce.plans.snapshots import refresh_dimension_snapshots
 from galeforce.sinks import writers
+from galeforce.sources.files import table_file_inventory
 from galeforce.sources.snapshots import read_dimension_snapshots
 from galeforce.sources.tables import Tables
 
@@ -124,6 +125,16 @@ def test_archive_folders_and_round_trip(spark, odd):
     assert back.select("turbine_id", "timestamp").exceptAll(src).count() == 0
 
 
+def test_archive_is_compressed_and_counts_as_json(spark, scratch_dir):
+    docs = spark.range(5000).select(F.lit("A").alias("turbine_id"), F.lit(None).cast("double").alias("a_long_field_name"), "id")
+    parts = writers.parts_from_values(F.lit(2024), F.lit(3), F.lit(5), F.col("turbine_id"))
+    assert writers.archive_json(docs, scratch_dir, parts) == 5000
+    files = table_file_inventory(spark, scratch_dir).collect()
+    assert {f.file_class for f in files} == {"json"}
+    assert sum(f.size_bytes for f in files) < 5000 * len('{"turbine_id":"A","a_long_field_name":null,"id":1}') / 5
+    assert writers.read_archive(spark, scratch_dir, docs.schema).select(*docs.columns).exceptAll(docs).count() == 0
+
+
 def test_snapshots_rerun_and_failure(spark, odd, scratch_dir):
     folder = os.path.join(scratch_dir, "snap")
     first = {r.snapshot: r.row_count for r in refresh_dimension_snapshots(spark, odd, folder).collect()}
