@@ -31,6 +31,7 @@ ANCHOR_WORDS = 4
 CROWD = 16_000  # passages of one anchor, about a shard's worth, from which its windows are dealt singly
 MOST_CROWDED = 1 << 20  # anchors dealt so: any other has less than a millionth of all passages; results do not depend on it
 COUNTED = 16  # one in so many slices is counted to find such anchors; results do not depend on it
+MARKED_AT_ONCE = 1 << 16  # windows; bounds the memory of marking
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -165,8 +166,9 @@ def _answerer(window: int):
             told = np.minimum.reduceat(earliest, starts[:-1])[which] < high[place]
             which, place = which[told], place[told]
             origin = np.searchsorted(ends, place, "right") - 1
-            for part in np.unique(origin).tolist():
-                mine = origin == part
+            edges = [*np.flatnonzero(np.diff(origin, prepend=-1)).tolist(), len(origin)]  # places ascend, and so do their parts
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                part, mine = int(origin[a]), slice(a, b)
                 sizes = counts[which[mine]]
                 stops = np.concatenate([[0], np.cumsum(sizes)])
                 values = earliest[np.repeat(starts[which[mine]] - stops[:-1], sizes) + np.arange(stops[-1])]
@@ -200,23 +202,30 @@ def _marker(window: int, crowded: np.ndarray, finish: Callable[[pa.RecordBatch,
         for batch in batches:
             for data, answers in zip(batch.column("rows"), batch.column("answers"), strict=True):
                 rows = unpack_rows(data.as_py())
-                found = find_passages(rows.column("text"), window, crowded)
-                size = len(found.words.codes)
-                covered = np.zeros(size + 1, dtype=np.int64)
-                for answer in answers.as_py() or []:
-                    told = unpack_rows(answer)
-                    passage, lists = told.column("passage").to_numpy(), told.column("earliest")
-                    at = np.full(len(found.texts), -1)
+                words, begins, docs, windows, which, texts, _ = find_passages(rows.column("text"), window, crowded)
+                at = np.full(len(texts), -1, dtype=np.int32)
+                del texts, _
+                covered = np.zeros(len(words.codes) + 1, dtype=np.int32)
+                told = [unpack_rows(a) for a in answers.as_py() or []]
+                if told:  # all shards' answers at once: there are more shards the more documents there are
+                    passage = np.concatenate([t.column("passage").to_numpy() for t in told])
+                    lists = pa.concat_arrays([t.column("earliest") for t in told])
+                    del told
+                    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
                     at[passage] = np.arange(len(passage))
-                    hit = np.flatnonzero(at[found.which] >= 0)
-                    counts, source = found.windows[hit], at[found.which[hit]]
-                    stops = np.concatenate([[0], np.cumsum(counts)])
-                    step = np.arange(stops[-1]) - np.repeat(stops[:-1], counts)
-                    earliest = lists.values.to_numpy()[np.repeat(lists.offsets.to_numpy()[source], counts) + step]
-                    own = np.repeat(_ids(rows, np.iinfo(np.int64).min)[found.docs[hit]], counts)
-                    begin = (np.repeat(found.begins[hit], counts) + step)[earliest < own]
-                    covered += np.bincount(begin, minlength=size + 1) - np.bincount(begin + window, minlength=size + 1)
-                yield finish(rows, found.words, np.cumsum(covered[:-1]) > 0)
+                    own = _ids(rows, np.iinfo(np.int64).min)
+                    hits = np.flatnonzero(at[which] >= 0)
+                    for hit in np.array_split(hits, int(windows[hits].sum()) // MARKED_AT_ONCE + 1):
+                        counts = windows[hit]
+                        stops = np.concatenate([[0], np.cumsum(counts)])
+                        step = np.arange(stops[-1]) - np.repeat(stops[:-1], counts)
+                        earliest = values[np.repeat(offsets[at[which[hit]]], counts) + step]
+                        begin = (np.repeat(begins[hit], counts) + step)[earliest < np.repeat(own[docs[hit]], counts)]
+                        covered[begin] += 1  # a window is in one passage only, so no place comes twice
+                        covered[begin + window] -= 1
+                    del passage, lists, values, offsets, hits
+                del begins, docs, windows, which, at
+                yield finish(rows, words, np.cumsum(covered[:-1], dtype=np.int32) > 0)
         pa.default_memory_pool().release_unused()  # later steps use the same worker
 
     return mark

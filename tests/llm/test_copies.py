@@ -1,6 +1,7 @@
 """Exact copies, near copies and shared passages against plain Python over all pairs."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -131,3 +132,26 @@ def test_no_documents(no_documents):
     assert near_copies(no_documents).count() == 0
     assert drop_near_copies(no_documents).count() == 0
     assert measure_repeats(no_documents).count() == 0
+
+
+def test_answers_of_many_shards_are_marked_as_fast_as_those_of_one():
+    text = invented(7, 300_000)
+    found = find_passages(pa.array([text]), 13)
+    counts = np.zeros(len(found.texts), dtype=np.int64)
+    counts[found.which] = found.windows
+    rows = substring_dedup.pack_rows(pa.record_batch([pa.array([5]), pa.array([text])], ["doc_id", "text"]))
+
+    def mark(shards):
+        answers = []
+        for some in np.array_split(np.arange(len(counts)), shards):
+            earliest = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts[some])]).astype(np.int32), np.zeros(counts[some].sum(), dtype=np.int64))
+            answers.append(substring_dedup.pack_rows(pa.record_batch([pa.array(some), earliest], ["passage", "earliest"])))
+        batch = pa.record_batch([pa.array([rows]), pa.array([answers])], ["rows", "answers"])
+        start = time.process_time()
+        marked = [r for b in substring_dedup._marker(13, None, substring_dedup._report)(iter([batch])) for r in b.to_pylist()]
+        return marked, time.process_time() - start
+
+    mark(1)
+    (one, once), (many, often) = mark(1), mark(4000)
+    assert one == many == [{"doc_id": 5, "n_words": 300_000, "n_removed": 300_000, "text": ""}]
+    assert often < 2 * once + 1
