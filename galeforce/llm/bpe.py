@@ -6,6 +6,9 @@ needs to know, and words that share a prefix share those states.  The encoder vi
 words of a block in sorted order, which is the depth-first order of their trie, keeps the states of
 the current path on a stack, and computes each shared prefix once.  A token can follow another
 exactly if no merge across their border comes before the merges that complete them.
+
+That takes time in proportion to a word's length, however long it is.  Most words are short Latin ones, and those are
+encoded all together: as rows of a matrix, in which each turn does the next merge of every row.
 """
 
 from __future__ import annotations
@@ -29,12 +32,15 @@ from galeforce.llm.texts import gather_runs, split_words, text_slices
 # Lower-case text of printable ASCII and Latin letters, and its pieces as the vocabulary's own split
 # pattern gives them.  All other text goes through the file's normalizer and split pattern.
 LATIN = re.compile("[!-~ß-öø-ɏ]+")
-LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-zß-öø-ɏ0-9]+")
+LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-zß-öø-ɏ0-9\n]+|\n")
 _COMPLETE = 1 << 60
+_NO_MERGE = np.iinfo(np.int32).max
 # Words that a worker remembers before it forgets those it has not met for as long.
 REMEMBERED = 150_000
 KNOWN_PAIRS = 500_000  # pairs of tokens that it knows to fit, or not, before it starts anew
 SLICE_BYTES = 8 << 20
+SHORT = 40  # characters of a chunk up to which its words are merged as rows of a matrix
+ROWS = 1 << 14  # words in such a matrix
 
 
 class WordEncoder:
@@ -72,6 +78,15 @@ class WordEncoder:
             left, right = (self.vocabulary[x] for x in (merge.split(" ") if isinstance(merge, str) else merge))
             self._ranks[left, right] = rank
             self._parts.setdefault(self.vocabulary[self.tokens[left] + self.tokens[right]], (left, right, rank))
+        size = max(self.tokens) + 1  # also stands for no token
+        merges = np.array([(a * (size + 1) + b, self.vocabulary[self.tokens[a] + self.tokens[b]]) for a, b in self._ranks], dtype=np.int64).reshape(-1, 2)
+        ranks = np.fromiter(self._ranks.values(), np.int32, len(self._ranks))
+        order = np.argsort(merges[:, 0])
+        self._no_token, self._pairs, self._pair_ranks = size, np.append(merges[order, 0], np.iinfo(np.int64).max), np.append(ranks[order], _NO_MERGE)
+        self._merged = np.full(len(model["merges"]), size, dtype=np.int32)
+        self._merged[ranks] = merges[:, 1]
+        letters = [chr(self._byte_characters.get(b, b)) for b in range(256)]
+        self._letters = np.array([[self.vocabulary.get(c + end, size) for c in letters] for end in ("", self.suffix)], dtype=np.int32)
         self._follows: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         # Ids of chunks met lately, and of those met before them.
@@ -156,8 +171,8 @@ class WordEncoder:
                 pieces += [p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(part))]
         return pieces
 
-    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all chunks in one array, and where each chunk's ids start."""
+    def _encode_others(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks of any length and script."""
         if len(self._recent) > REMEMBERED:
             self._recent, self._older = {}, self._recent
         if len(self._follows) > KNOWN_PAIRS:
@@ -174,9 +189,76 @@ class WordEncoder:
         words = self.encode_words({p for ps in pieces for p in ps if isinstance(p, str)})
         for c, ps in zip(new, pieces, strict=True):
             recent[c] = array("I", [i for p in ps for i in (words[p] if isinstance(p, str) else (p,))]).tobytes()
-        found = [recent[c] for c in chunks]
-        starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)])
-        return np.frombuffer(b"".join(found), dtype="<u4"), starts
+        return [recent[c] for c in chunks]
+
+    def _rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """When each pair of tokens is merged, or ``_NO_MERGE``."""
+        pairs = first.astype(np.int64) * (self._no_token + 1) + second
+        place = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[place] == pairs, self._pair_ranks[place], _NO_MERGE)
+
+    def _merge_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of short words in one array, and where each word's start."""
+        starts = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+        data = np.frombuffer(words.buffers()[2], np.uint8, starts[-1])
+        letters = self._letters[0][data]
+        letters[starts[1:] - 1] = self._letters[1][data[starts[1:] - 1]]
+        if (letters == self._no_token).any():
+            raise ValueError("the vocabulary lacks a character")
+        sizes = np.diff(starts)
+        order = np.argsort(sizes, kind="stable")
+        done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # words, their numbers of tokens, and these
+        for begin in range(0, len(order), ROWS):
+            word = order[begin : begin + ROWS]
+            column = np.arange(sizes[word[-1]] + 1)  # the last one stays empty
+            inside = column < sizes[word, None]
+            tokens = np.full(inside.shape, self._no_token, dtype=np.int32)
+            tokens[inside] = letters[(starts[word, None] + column)[inside]]
+            ranks = self._rank(tokens[:, :-1], tokens[:, 1:])
+            while True:
+                at = ranks.argmin(axis=1)
+                rank = ranks[np.arange(len(word)), at]
+                ended = rank == _NO_MERGE
+                if ended.any():
+                    left = tokens[ended]
+                    done.append((word[ended], (left != self._no_token).sum(axis=1), left[left != self._no_token]))
+                    word, tokens, ranks, at, rank = (x[~ended] for x in (word, tokens, ranks, at, rank))
+                if not len(word):
+                    break
+                row = np.arange(len(word))
+                kept = np.ones(tokens.shape, dtype=bool)
+                kept[row, at + 1] = False
+                tokens[row, at] = self._merged[rank]
+                tokens = tokens[kept].reshape(len(word), -1)
+                kept[row, at + 1] = True
+                kept[row, at] = False
+                ranks = ranks[kept[:, :-1]].reshape(len(word), -1)
+                ranks[row, at] = self._rank(tokens[row, at], tokens[row, at + 1])
+                some = np.flatnonzero(at)
+                ranks[some, at[some] - 1] = self._rank(tokens[some, at[some] - 1], tokens[some, at[some]])
+        word, counts, ids = (np.concatenate(c) for c in zip(*done, strict=True))
+        return gather_runs(ids.astype("<u4"), np.concatenate([[0], np.cumsum(counts)]), np.argsort(word))
+
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks in one array, and where each chunk's ids start."""
+        if not chunks:
+            return np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+        low = [c.lower() for c in chunks]
+        other = [i for i, c in enumerate(low) if len(c) > SHORT or self._special_start in chunks[i] or not LATIN.fullmatch(c)]
+        for i in other:
+            low[i] = ""
+        pieces = pa.array(LATIN_PIECES.findall("\n".join([*low, ""])), pa.string()).dictionary_encode()  # a line feed ends each chunk
+        codes, words = pieces.indices.to_numpy(), pieces.dictionary
+        ends = codes == pc.index(words, "\n").as_py()
+        ids, starts = self._merge_words(words)
+        ids, starts = gather_runs(ids, starts, codes[~ends])
+        starts = np.append(0, starts[np.cumsum(~ends)[ends]])
+        if not other:
+            return ids, starts
+        more = self._encode_others([chunks[i] for i in other])
+        which = np.arange(len(chunks))
+        which[other] = len(chunks) + np.arange(len(other))
+        return gather_runs(np.concatenate([ids, np.frombuffer(b"".join(more), dtype="<u4")]), np.concatenate([starts, starts[-1] + np.cumsum([len(m) // 4 for m in more])]), which)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start.  A null text has none."""

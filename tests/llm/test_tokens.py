@@ -32,6 +32,23 @@ def test_words_of_letters_marks_and_digits(encoder, tokenizer_dir):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_short_words_are_encoded_together(encoder, tokenizer_dir, monkeypatch):
+    library = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    letters = np.array(list("aeinorstéñ,.'7"))
+    words = ["".join(w) for w in np.random.default_rng(5).choice(letters, size=(3000, 12))]
+    monkeypatch.setattr(encoder, "encode_words", None)  # goes through words one by one
+    ids, starts = encoder.encode_chunks(words)
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+
+
+def test_long_and_other_chunks_keep_their_places(encoder, tokenizer_dir):
+    library = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    text = "first " + "long" * 50 + " second 東京 third <|endoftext|>"
+    ids, starts = encoder.encode_chunks(text.split(" "))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and len(starts) == 7
+    assert encoder.encode_chunks([])[1].tolist() == [0]
+
+
 def test_pieces_cover_their_documents(documents, encoder):
     ids = {(r.doc_id, len(r.token_ids)): bytes(r.token_ids) + b"\x01\0\0\0" for r in encode_documents(documents, encoder).collect()}
     pieces = defaultdict(list)
