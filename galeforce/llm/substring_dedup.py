@@ -73,6 +73,7 @@ def find_passages(texts: pa.Array, window: int, crowded: np.ndarray | None = Non
         step = min(known, reach - known)
         anchors[: size - step] = np.minimum(anchors[: size - step], anchors[step:])
         known += step
+    anchors *= np.uint64(0xD6E8FEB86659FD93)  # least hashes are small ones; spread them, as shards are ranges of anchors
     doc = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     whole = np.repeat(starts[1:], np.diff(starts)) - np.arange(size) >= window
     if crowded is not None and len(crowded):
@@ -135,6 +136,7 @@ def _sender(window: int, shards: int, crowded: np.ndarray):
                     anchor = found.anchors[a:b].astype(np.uint32)
                     data = _pack({"text": found.texts[a:b], "low": low[a:b], "high": high[a:b], "anchor": anchor})
                     yield pa.record_batch([pa.array([int(shard[a])]), pa.array([number]), pa.array([a]), pa.array([data])], ["shard", "slice", "first", "passages"])
+        pa.default_memory_pool().release_unused()  # later steps use the same worker
 
     return send
 
@@ -174,6 +176,7 @@ def _answerer(window: int):
                 values = earliest[np.repeat(starts[which[mine]] - stops[:-1], sizes) + np.arange(stops[-1])]
                 data = _pack({"passage": pa.array(place[mine] - ends[part] + shard.column("first")[part].as_py()), "earliest": pa.ListArray.from_arrays(stops.astype(np.int32), values)})
                 yield pa.record_batch([shard.column("slice")[part : part + 1], pa.array([data])], ["slice", "answer"])
+        pa.default_memory_pool().release_unused()  # later steps use the same worker
 
     return answer
 

@@ -110,6 +110,13 @@ def test_passages_around_a_common_phrase_are_spread(spark, monkeypatch):
     assert used[0] > 0
 
 
+def test_shards_get_equal_shares_of_the_passages():
+    words = np.random.default_rng(3).integers(0, 5000, size=40_000).astype(str)
+    anchors = find_passages(pa.array([" ".join(words)]), 13).anchors
+    shares = np.bincount((anchors >> np.uint64(60)).astype(int), minlength=16) / len(anchors)
+    assert shares.min() > 0.04 and shares.max() < 0.09
+
+
 def test_untouched_texts_keep_their_white_space(documents):
     left = remove_repeats(documents)
     assert left.columns == documents.columns and left.count() == documents.count()
