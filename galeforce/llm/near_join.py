@@ -26,7 +26,7 @@ from galeforce.llm.texts import sorted_groups, split_words, text_slices, word_ha
 
 ROWS = 5  # MinHashes in a band
 HUBS = 4  # texts of a bucket that all others are compared with first
-SLICE_BYTES = 8 << 20  # text that a task works on at once, on either side of a comparison
+SLICE_BYTES = 2 << 20  # text that a task works on at once, on either side of a comparison
 BLOCK = 512  # texts that are compared with each other, or with another block, at once
 
 

@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from galeforce.llm import exact_dedup, substring_dedup
 from galeforce.llm.fm_index import FmIndex
-from galeforce.llm.near_join import drop_near_copies, near_copies
+from galeforce.llm.near_join import _signer, drop_near_copies, near_copies
 from galeforce.llm.substring_dedup import find_passages, measure_repeats, remove_repeats
 from tests.llm.conftest import invented
 
@@ -59,6 +60,18 @@ def test_near_copies_are_those_of_all_pairs(documents):
     assert Counter((str(r.doc_id), r.n_links) for r in near_copies(documents).collect()) == linked
 
 
+def test_signing_many_texts_takes_little_memory_at_once():
+    words = np.random.default_rng(4).integers(0, 9000, size=(1500, 1000)).astype(str)
+    texts = pa.record_batch([pa.array(np.arange(1500)), pa.array([" ".join(w) for w in words])], ["doc_id", "text"])
+    sign = _signer(5, 17, 5)
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in sign(iter([texts]))) == 1500
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_chain_of_near_copies_is_one_class_and_one_stays(spark):
     words = [f"w{i}" for i in range(120)]
     texts = []
