@@ -135,6 +135,27 @@ def test_archive_is_compressed_and_counts_as_json(spark, scratch_dir):
     assert writers.read_archive(spark, scratch_dir, docs.schema).select(*docs.columns).exceptAll(docs).count() == 0
 
 
+def test_many_small_archive_folders_cost_one_file_each_and_few_tasks(spark, scratch_dir):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    turbines = max(tasks, 32) + 8
+    docs = spark.range(turbines).select(F.col("id").cast("string").alias("turbine_id"), "id")
+    archive = os.path.join(scratch_dir, "archive")
+    assert writers.archive_json(docs, archive, writers.parts_from_values(F.lit(2024), F.lit(3), F.lit(5), F.col("turbine_id"))) == turbines
+    day = os.path.join(archive, "year=2024", "month=03", "day=05")
+    assert [len(os.listdir(os.path.join(day, f))) for f in os.listdir(day)] == [1] * turbines
+    usual, context = spark.conf.get(writers.LISTING_TASKS), spark.sparkContext
+    context.setJobGroup(archive, "listing the archive")
+    try:
+        back = writers.read_archive(spark, archive, docs.schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(archive) for s in status.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= tasks
+    assert spark.conf.get(writers.LISTING_TASKS) == usual
+    assert back.where("turbine_id = turbine and day = '05'").count() == turbines
+
+
 def test_snapshots_rerun_and_failure(spark, odd, scratch_dir):
     folder = os.path.join(scratch_dir, "snap")
     first = {r.snapshot: r.row_count for r in refresh_dimension_snapshots(spark, odd, folder).collect()}
