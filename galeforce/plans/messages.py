@@ -163,31 +163,39 @@ def read_dead_letters(spark, archive_path: str) -> DataFrame:
     return writers.read_archive(spark, archive_path, _parse_datatype_string(schema)).select(*DEAD_LETTER_COLUMNS)
 
 
-def _own_sensor(measure: str) -> Column:
-    """The first sensor for ``measure`` in the column ``sensors``."""
-    return F.get(F.filter("sensors", lambda s: s["parameter_name"] == measure), F.lit(0))
+SENSOR_FIELDS = {"sensor_name": "string", "unit_of_measurement": "string", "description": "string", "sensor_type_id": "bigint", "turbine_sensor_id": "bigint"}
 
 
-def present_sensor_map(sensor_types: DataFrame) -> Column:
-    """Parameter -> describing sensor of the measures a message holds, over the column ``sensors`` of its turbine.
+def own_sensors() -> Column:
+    """The describing sensor of each measure, from the column ``sensors`` of a turbine.
 
-    ``sensors`` is the turbine's list in the order of the snapshots, so its first sensor for a parameter is
-    the one that counts.  Without one the catalogue's entry for the parameter stands in; of these there are
+    ``sensors`` is in the order of the snapshots, so its first sensor for a parameter is the one that counts.
+    """
+
+    def own(measure: str) -> Column:
+        found = F.filter("sensors", lambda s: s["parameter_name"] == measure)
+        described = F.transform(found, lambda s: F.struct(*[s[f].alias(f) for f in SENSOR_FIELDS], F.lit(None).cast("string").alias("source")))
+        return F.get(described, F.lit(0))
+
+    return F.struct(*[own(m).alias(m) for m in MEASURES])
+
+
+def present_sensors(sensor_types: DataFrame) -> Column:
+    """(parameter, describing sensor) of the measures a message holds, over the column ``own`` of its turbine.
+
+    Without a sensor of its own the catalogue's entry for the parameter stands in; of these there are
     at most as many as measures, and they become part of the expression.
     """
     rows = dimensions.catalogue_fallback(sensor_types).where(F.col("parameter_name").isin(MEASURES)).collect()
     catalogue = {r.parameter_name: r for r in rows}
-    fields = {"sensor_name": "string", "unit_of_measurement": "string", "description": "string", "sensor_type_id": "bigint", "turbine_sensor_id": "bigint"}
     entries = []
     for m in MEASURES:
-        own = _own_sensor(m)
-        described = F.when(own.isNotNull(), F.struct(*[own[f].alias(f) for f in fields], F.lit(None).cast("string").alias("source")))
+        described = F.col("own")[m]
         if m in catalogue:
-            stand_in = [F.lit(catalogue[m].asDict().get(f)).cast(kind).alias(f) for f, kind in fields.items()]
+            stand_in = [F.lit(catalogue[m].asDict().get(f)).cast(kind).alias(f) for f, kind in SENSOR_FIELDS.items()]
             described = F.coalesce(described, F.struct(*stand_in, F.lit(lookups.CATALOGUE_SOURCE).alias("source")))
         entries.append(F.struct(F.lit(m).alias("parameter_name"), F.when(F.col(m).isNotNull(), described).alias("s")))
-    found = F.filter(F.array(*entries), lambda e: e["s"].isNotNull())
-    return F.when(F.size(found) > 0, F.map_from_entries(found))
+    return F.filter(F.array(*entries), lambda e: e["s"].isNotNull())
 
 
 def cached_records(
@@ -212,9 +220,11 @@ def cached_records(
         "installation_date",
     )
     j = lookups.join_turbine_metadata(decoded, lk, [c for c in lk.columns if c != "turbine_id"]).drop("matched")
-    own = snapshots["turbine_sensors_lookup"].select(F.col("turbine_id").alias("_tid"), "sensors")
+    # A turbine's sensors are sorted out before the join: once for each turbine, not for each of its messages.
+    own = snapshots["turbine_sensors_lookup"].select(F.col("turbine_id").alias("_tid"), own_sensors().alias("own"))
     j = j.join(own, F.col("turbine_id") == F.col("_tid"), "left").drop("_tid")
-    j = j.withColumn("sensor_metadata", present_sensor_map(snapshots["sensors_lookup"])).drop("sensors")
+    j = j.withColumn("_present", present_sensors(snapshots["sensors_lookup"])).drop("own")
+    j = j.withColumn("sensor_metadata", F.when(F.size("_present") > 0, F.map_from_entries("_present"))).drop("_present")
     p, v, i, pf = (F.col(c) for c in ["output_power", "voltage", "current", "power_factor"])
     req = [F.col("turbine_id"), F.col("timestamp"), F.col("output_power")]
     j = j.withColumns(

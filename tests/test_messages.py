@@ -177,6 +177,18 @@ def test_cached_enrichment_describes_each_measure_by_its_own_sensor_or_the_catal
     }
 
 
+def test_cached_enrichment_sorts_out_sensors_for_each_turbine_not_for_each_message(spark):
+    from galeforce.plans.messages import cached_records
+    from galeforce.sources.snapshots import SNAPSHOT_SCHEMAS
+
+    snapshots = {name: spark.createDataFrame([], schema) for name, schema in SNAPSHOT_SCHEMAS.items()}
+    feed = spark.createDataFrame([("0", 1, '{"turbine_id":"A"}')], "partitionId string, sequenceNumber long, body string").withColumn("enqueuedTimeUtc", F.current_timestamp())
+    found = cached_records(decode_messages(feed), snapshots, dt.datetime(2024, 4, 1))
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "sensors#" in plan and "sensors#" not in plan[: plan.index("Join LeftOuter")]
+    assert [r.sensor_metadata for r in found.collect()] == [None]
+
+
 def test_only_one_json_object_with_decimal_numbers_decodes(spark):
     bodies = {
         '{"turbine_id":"A","output_power":"12d","voltage":NaN,"current":" 3.5","rotor_rpm":"0x1p3","power_factor":1e-1}': ("A", None, None, 3.5, None, 0.1, False),
