@@ -3,10 +3,11 @@
 Documents are packed into slices.  Every window of words belongs to the shard of its *anchor*, the
 least of its short word groups by hash, so equal windows meet in one shard, and neighbouring windows
 with one anchor travel as one passage.  Windows of an anchor that very many passages share are dealt by a
-hash of all their words instead, so no shard gets them all.  A slice sends each distinct passage once, with the smallest and
-largest id that has it, however many copies there are.  A shard drops the passages whose anchor only
-one document has, indexes the rest, streams them through the index to find the windows that occur more
-than once, and answers with the smallest document id of each.  Slices then mark what is covered.
+hash of all their words instead, so no shard gets them all.  Slices first compare anchors alone, because a
+passage whose anchor only one document has repeats nothing, and most are such.  Of the others a slice sends each distinct one
+once, with the smallest and largest id that has it, however many copies there are.  A shard indexes its
+passages, streams them through the index to find the windows that occur more than once, and answers
+with the smallest document id of each.  Slices then mark what is covered.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ from galeforce.llm.slices import pack_rows, unpack_rows, write_slices
 from galeforce.llm.texts import Words, sorted_groups, split_words, word_hashes
 
 SLICE_BYTES = 8 << 20
-SHARD_BYTES = 2 << 20  # text that one shard answers for, before passages overlap
+COMPARED_BYTES = 32 << 20  # text whose anchors are compared at once
+SHARD_PASSAGES = 32_000  # distinct ones of a slice count once for each slice
 ANCHOR_WORDS = 4
-CROWD = 16_000  # passages of one anchor, about a shard's worth, from which its windows are dealt singly
+CROWD = 16_000  # passages of one anchor, half a shard's worth, from which its windows are dealt singly
 MOST_CROWDED = 1 << 20  # anchors dealt so: any other has less than a millionth of all passages; results do not depend on it
 COUNTED = 16  # one in so many slices is counted to find such anchors; results do not depend on it
 MARKED_AT_ONCE = 1 << 16  # windows; bounds the memory of marking
@@ -118,24 +121,93 @@ def _crowded_anchors(slices: DataFrame, window: int) -> np.ndarray:
     return np.array([r.anchor for r in found], dtype=np.int64).view(np.uint64)
 
 
-def _sender(window: int, shards: int, crowded: np.ndarray):
+def _shares(anchors: np.ndarray, shares: int) -> Iterator[tuple[int, int, int]]:
+    """Number, start and end of each stretch of the sorted ``anchors`` that lies in one of so many equal ranges."""
+    share = ((anchors >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+    cuts = (np.flatnonzero(np.diff(share)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, len(share)], strict=True):
+        if b > a:
+            yield int(share[a]), a, b
+
+
+def _by_weight(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress better."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _from_weights(data: bytes, kind: type, size: int, start: int = 0) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8, size * width, start).reshape(width, size).T.copy().view(kind).ravel()
+
+
+def _anchor_sender(window: int, ranges: int, crowded: np.ndarray):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data in zip(batch.column("slice").to_pylist(), batch.column("rows"), strict=True):
+                found = find_passages(unpack_rows(data.as_py()).column("text"), window, crowded)
+                _, group = np.unique(found.anchors, return_inverse=True)
+                least, most = np.full(len(group), NO_ID), np.full(len(group), -1)
+                np.minimum.at(least, group[found.which], found.docs)
+                np.maximum.at(most, group[found.which], found.docs)
+                # 31 bits of the place in the range tell anchors apart, and the last bit tells whether several rows here have it.
+                marks = (found.anchors * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32) & ~np.uint32(1) | (least < most)[group]
+                for share, a, b in _shares(found.anchors, ranges):
+                    steps = np.diff(marks[a:b], prepend=np.uint32(0))
+                    yield pa.record_batch([pa.array([share]), pa.array([number]), pa.array([a]), pa.array([b - a]), pa.array([zstandard.compress(_by_weight(steps))])], ["range", "slice", "first", "size", "marks"])
+        pa.default_memory_pool().release_unused()  # later steps use the same worker
+
+    return send
+
+
+def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which passages have an anchor that other rows have too, as bits.  A few others may pass for such."""
+    for part in sorted_groups(batches, "range"):
+        sizes = part.column("size").to_numpy()
+        steps = [_from_weights(zstandard.decompress(m.as_py()), np.uint32, n) for m, n in zip(part.column("marks"), sizes.tolist(), strict=True)]
+        marks = np.concatenate([np.cumsum(s, dtype=np.uint32) for s in steps])
+        origin = np.repeat(np.arange(len(sizes)), sizes)
+        _, group = np.unique(marks >> np.uint32(1), return_inverse=True)
+        least, most = np.full(len(group), NO_ID), np.full(len(group), -1)
+        np.minimum.at(least, group, origin)
+        np.maximum.at(most, group, origin)
+        shared = (least < most)[group] | (marks & np.uint32(1)).astype(bool)
+        pieces = np.split(shared, np.cumsum(sizes)[:-1])
+        counts, bits = pa.array([int(p.sum()) for p in pieces]), pa.array([np.packbits(p).tobytes() for p in pieces])
+        yield pa.record_batch([part.column("slice"), part.column("first"), part.column("size"), counts, bits], ["slice", "first", "size", "passages", "bits"])
+
+
+def _pack_passages(texts: pa.Array, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> bytes:
+    """Small packets are many, so they hold nothing but the data: no word has a line break."""
+    text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "\n")[0].as_buffer()
+    numbers = [_by_weight(n) for n in (place.astype(np.uint32), low, high - low)]
+    return zstandard.compress(b"".join([np.uint32(len(texts)).tobytes(), *numbers, text]))
+
+
+def _unpack_passages(packet: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    data = zstandard.decompress(packet)
+    size = int(np.frombuffer(data, np.uint32, 1)[0])
+    place, low, more = (_from_weights(data, kind, size, 4 + size * before) for kind, before in ((np.uint32, 0), (np.int64, 4), (np.int64, 12)))
+    texts = pc.split_pattern(pa.array([data[4 + 20 * size :]]).cast(pa.string()), "\n").flatten()
+    return texts, place.astype(np.int64), low, low + more
+
+
+def _sender(window: int, shards: int, crowded: np.ndarray):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, data, told in zip(batch.column("slice").to_pylist(), batch.column("rows"), batch.column("shared"), strict=True):
                 rows = unpack_rows(data.as_py())
                 found = find_passages(rows.column("text"), window, crowded)
-                if not len(found.texts):
-                    continue
                 low, high = np.full(len(found.texts), NO_ID), np.full(len(found.texts), np.iinfo(np.int64).min)
                 np.minimum.at(low, found.which, _ids(rows, NO_ID)[found.docs])  # rows without an id come after all
                 np.maximum.at(high, found.which, _ids(rows, np.iinfo(np.int64).min)[found.docs])  # and lose nothing
-                # Shards are ranges of anchors, so each gets a stretch of the sorted passages.
-                shard = ((found.anchors >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(shard)) + 1
-                for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(shard)], strict=True):
-                    anchor = found.anchors[a:b].astype(np.uint32)
-                    data = _pack({"text": found.texts[a:b], "low": low[a:b], "high": high[a:b], "anchor": anchor})
-                    yield pa.record_batch([pa.array([int(shard[a])]), pa.array([number]), pa.array([a]), pa.array([data])], ["shard", "slice", "first", "passages"])
+                shared = np.zeros(len(found.texts), dtype=bool)
+                for t in told.as_py():
+                    shared[t["first"] : t["first"] + t["size"]] = np.unpackbits(np.frombuffer(t["bits"], np.uint8), count=t["size"])
+                place = np.flatnonzero(shared)
+                texts, low, high = found.texts.take(pa.array(place)), low[place], high[place]
+                for shard, a, b in _shares(found.anchors[place], shards):
+                    packet = _pack_passages(texts[a:b], place[a:b], low[a:b], high[a:b])
+                    yield pa.record_batch([pa.array([shard]), pa.array([number]), pa.array([packet])], ["shard", "slice", "passages"])
         pa.default_memory_pool().release_unused()  # later steps use the same worker
 
     return send
@@ -144,37 +216,25 @@ def _sender(window: int, shards: int, crowded: np.ndarray):
 def _answerer(window: int):
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in sorted_groups(batches, "shard"):
-            parts = [unpack_rows(p.as_py()) for p in shard.column("passages")]
-            anchors = np.concatenate([p.column("anchor").to_numpy() for p in parts])
-            low = np.concatenate([p.column("low").to_numpy() for p in parts])
-            high = np.concatenate([p.column("high").to_numpy() for p in parts])
-            _, group = np.unique(anchors, return_inverse=True)
-            least, most = np.full(len(anchors), NO_ID), np.full(len(anchors), np.iinfo(np.int64).min)
-            np.minimum.at(least, group, low)
-            np.maximum.at(most, group, high)
-            shared = least[group] < most[group]
-            ends = np.cumsum([0, *(p.num_rows for p in parts)])
-            texts = [p.column("text").filter(pa.array(shared[a:b])) for p, a, b in zip(parts, ends[:-1], ends[1:], strict=True)]
-            del parts
+            texts, places, lows, highs = zip(*(_unpack_passages(p.as_py()) for p in shard.column("passages")), strict=True)
+            place, low, high = np.concatenate(places), np.concatenate(lows), np.concatenate(highs)
+            origin = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
             coded = pa.concat_arrays(texts).dictionary_encode()
-            del texts
-            if not len(coded):
-                continue
-            which, place = coded.indices.to_numpy(), np.flatnonzero(shared)
+            del texts, places, lows, highs
+            which = coded.indices.to_numpy()
             first = np.full(len(coded.dictionary), NO_ID)
-            np.minimum.at(first, which, low[place])
+            np.minimum.at(first, which, low)
             counts, earliest = _earliest(coded.dictionary, first, window)
             starts = np.concatenate([[0], np.cumsum(counts)])
-            told = np.minimum.reduceat(earliest, starts[:-1])[which] < high[place]
-            which, place = which[told], place[told]
-            origin = np.searchsorted(ends, place, "right") - 1
-            edges = [*np.flatnonzero(np.diff(origin, prepend=-1)).tolist(), len(origin)]  # places ascend, and so do their parts
+            told = np.minimum.reduceat(earliest, starts[:-1])[which] < high
+            which, place, origin = which[told], place[told], origin[told]
+            edges = [*np.flatnonzero(np.diff(origin, prepend=-1)).tolist(), len(origin)]
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 part, mine = int(origin[a]), slice(a, b)
                 sizes = counts[which[mine]]
                 stops = np.concatenate([[0], np.cumsum(sizes)])
                 values = earliest[np.repeat(starts[which[mine]] - stops[:-1], sizes) + np.arange(stops[-1])]
-                data = _pack({"passage": pa.array(place[mine] - ends[part] + shard.column("first")[part].as_py()), "earliest": pa.ListArray.from_arrays(stops.astype(np.int32), values)})
+                data = _pack({"passage": place[mine], "earliest": pa.ListArray.from_arrays(stops.astype(np.int32), values)})
                 yield pa.record_batch([shard.column("slice")[part : part + 1], pa.array([data])], ["slice", "answer"])
         pa.default_memory_pool().release_unused()  # later steps use the same worker
 
@@ -255,9 +315,16 @@ def _rewrite(rows: pa.RecordBatch, words: Words, removed: np.ndarray) -> pa.Reco
 def _run(docs: DataFrame, window: int, finish: Callable, schema) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "substring-dedup")
     slices = write_slices(docs, f"{folder}/slices", SLICE_BYTES)
-    shards = max(1, -(-(slices.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
+    ranges = max(1, -(-(slices.agg(F.sum("size")).first()[0] or 0) // COMPARED_BYTES))
     crowded = _crowded_anchors(slices, window)
-    sent = slices.select("slice", "rows").mapInArrow(_sender(window, shards, crowded), "shard long, slice long, first long, passages binary")
+    anchors = slices.select("slice", "rows").mapInArrow(_anchor_sender(window, ranges, crowded), "range long, slice long, first long, size long, marks binary")
+    compared = anchors.repartition("range").sortWithinPartitions("range").mapInArrow(_compare_anchors, "slice long, first long, size long, passages long, bits binary")
+    shared = compared.groupBy("slice").agg(F.sum("passages").alias("passages"), F.collect_list(F.struct("first", "size", "bits")).alias("shared"))
+    shared.write.parquet(f"{folder}/shared")
+    shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared").where("passages > 0")
+    shards = max(1, -(-(shared.agg(F.sum("passages")).first()[0] or 0) // SHARD_PASSAGES))
+    asked = slices.join(shared, "slice").select("slice", "rows", "shared")
+    sent = asked.mapInArrow(_sender(window, shards, crowded), "shard long, slice long, passages binary")
     answers = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_answerer(window), "slice long, answer binary")
     answers.groupBy("slice").agg(F.collect_list("answer").alias("answers")).write.parquet(f"{folder}/answers")
     told = spark.read.schema("slice long, answers array<binary>").parquet(f"{folder}/answers")

@@ -123,6 +123,28 @@ def test_passages_around_a_common_phrase_are_spread(spark, monkeypatch):
     assert used[0] > 0
 
 
+def test_text_that_repeats_nothing_is_not_sent(spark, monkeypatch):
+    words = np.random.default_rng(6).integers(0, 9000, size=(100, 400)).astype(str)
+    rows = [(i, " ".join(w)) for i, w in enumerate(words)]
+    rows.append((100, " ".join(words[7][50:90])))
+    total, sender = spark.sparkContext.accumulator(0), substring_dedup._sender
+
+    def counted(*args):
+        send = sender(*args)
+
+        def count(batches):
+            for batch in send(batches):
+                total.add(batch.nbytes)
+                yield batch
+
+        return count
+
+    monkeypatch.setattr(substring_dedup, "_sender", counted)
+    found = measure_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found if r.n_removed} == {100: 40}
+    assert 0 < total.value < sum(len(text) for _, text in rows) / 20
+
+
 def test_shards_get_equal_shares_of_the_passages():
     words = np.random.default_rng(3).integers(0, 5000, size=40_000).astype(str)
     anchors = find_passages(pa.array([" ".join(words)]), 13).anchors
