refresh_daily_production: read readings and messages fewer times

Symptom: For 0.09 GB of tables a refresh read 22.2 million rows, wrote 811 MB of shuffle and took 1071 CPU seconds a GB.
Evidence: The plan read the readings twice to find each reading's predecessor, decoded every message twice, and read the merged readings and the stored holding times three times each.
Fix: The predecessor search deals rows out once and uses that shuffle twice; the decoded feed is stored for its second use; one pass over the merged readings gives the totals and tells which days to correct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 1157 s, shuffle 7.97 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.74 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 7482 -> 5366 s, shuffle 52.11 -> 32.72 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 16.58 GB, longest task 65 -> 54 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1621 -> 1349 s, shuffle 7.59 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 2.73 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 369 -> 327 MB.

@@ -35,7 +35,7 @@ def key_order() -> list[Column]:
     return [F.col("turbine_id").asc_nulls_first()] + oldest_first()
 
 
-def order_struct() -> Column:
-    """A struct that compares like :func:`oldest_first` (struct fields order NULL first)."""
+def order_struct(*keep: str) -> Column:
+    """A struct that compares like :func:`oldest_first` (struct fields order NULL first), with the columns ``keep`` at its end."""
     cols = [F.col("timestamp").alias("k0")] + [c.alias(f"k{i + 1}") for i, c in enumerate(_tie_break_columns())]
-    return F.struct(*cols)
+    return F.struct(*cols, *keep)

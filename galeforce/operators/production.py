@@ -24,13 +24,14 @@ WIND_MAX_AGE_S = 3 * 3600
 MODEL_INPUTS = ["rotor_rpm", "max_power_limit", "voltage", "current", "power_factor"]
 
 
-def held_power(readings: DataFrame, *keep: str) -> DataFrame:
+def held_power(readings: DataFrame, *flags: str) -> DataFrame:
     """The time (``start`` to ``end``, microseconds) from each reading to the turbine's next, with the ``power`` held in it.
 
-    ``keep`` names columns of the reading that ends it.
+    ``flags`` names true-or-false columns of the readings; each is true where the reading at either end has it.
     """
     start, end = F.unix_micros("_prev.k0"), F.unix_micros("timestamp")
-    return with_previous(readings).select("turbine_id", start.alias("start"), end.alias("end"), F.col("_prev.k1").alias("power"), *keep).where("end > start")
+    either = [(F.col(c) | F.col("_prev")[c]).alias(c) for c in flags]
+    return with_previous(readings, keep=flags).select("turbine_id", start.alias("start"), end.alias("end"), F.col("_prev.k1").alias("power"), *either).where("end > start")
 
 
 def _by_day(held: DataFrame) -> DataFrame:
@@ -38,16 +39,22 @@ def _by_day(held: DataFrame) -> DataFrame:
     return held.withColumn("day", F.explode(F.sequence(F.floor(F.col("start") / DAY_US), F.floor((F.col("end") - 1) / DAY_US))))
 
 
-def _production(held_by_day: DataFrame, lookup: DataFrame) -> DataFrame:
+def _day_totals(held_by_day: DataFrame, *more: Column) -> DataFrame:
+    """Energy, known and stopped hours per turbine and day, and ``more`` aggregates; NULL hours where no power is known."""
     spent = F.least("end", (F.col("day") + 1) * DAY_US) - F.greatest("start", F.col("day") * DAY_US)
-    total = held_by_day.where("power is not null").withColumn("spent", spent).groupBy("turbine_id", "day").agg(
+    return held_by_day.withColumn("spent", spent).groupBy("turbine_id", "day").agg(
         (F.sum(F.col("power") * F.col("spent")) / HOUR_US).alias("energy_kwh"),
-        (F.sum("spent") / HOUR_US).alias("known_hours"),
+        (F.sum(F.when(F.col("power").isNotNull(), F.col("spent"))) / HOUR_US).alias("known_hours"),
         (F.coalesce(F.sum(F.when(F.col("power") <= 0, F.col("spent"))), F.lit(0)) / HOUR_US).alias("stopped_hours"),
+        *more,
     )
+
+
+def _production(totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """:func:`_day_totals` of the days with some known time, with their date and capacity factor."""
     nominal = lookup.select("turbine_id", F.col("nominal_power_kw").alias("nominal"))
     factor = F.when(F.col("nominal") > 0, F.col("energy_kwh") / (F.col("nominal") * F.col("known_hours")))
-    return total.join(nominal, "turbine_id", "left").select(
+    return totals.where("known_hours is not null").join(nominal, "turbine_id", "left").select(
         "turbine_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "energy_kwh", "known_hours", "stopped_hours", factor.alias("capacity_factor")
     )
 
@@ -58,27 +65,22 @@ def daily_production(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     A reading's power holds until the turbine's next reading; time under an unknown power is left out, and
     time that crosses midnight is split.  ``lookup`` holds one row per turbine with ``nominal_power_kw``.
     """
-    return _production(_by_day(held_power(readings).where("power is not null")), lookup)
+    return _production(_day_totals(_by_day(held_power(readings).where("power is not null"))), lookup)
 
 
 def refresh_production(report: DataFrame, merged: DataFrame, lookup: DataFrame, folder: str) -> DataFrame:
     """Write ``report``, an earlier :func:`daily_production`, corrected for the rows of ``merged`` with ``is_new``.
 
     A new reading ends the one before it and holds until the next, so every day from the one to the other is made anew; a
-    day whose power is unknown by now is taken out.  All other rows stay as they are.  Returns the written report,
-    ``{folder}/report``.
+    day whose power is unknown by now is taken out.  All other rows stay as they are.  ``merged`` is read once: the days
+    made anew, with their totals, are written to ``{folder}/touched``.  Returns the written report, ``{folder}/report``.
     """
     spark = merged.sparkSession
-    held = held_power(merged, "is_new")
-    held.write.parquet(f"{folder}/held")
-    held = spark.read.schema(held.schema).parquet(f"{folder}/held")
-    added = merged.where("is_new").select("turbine_id", F.unix_micros("timestamp").alias("start"))
-    changed = held.where("is_new").drop("is_new").unionByName(held.drop("is_new").join(added, ["turbine_id", "start"], "left_semi"))
-    _by_day(changed).select("turbine_id", "day").distinct().write.parquet(f"{folder}/touched")
+    totals = _day_totals(_by_day(held_power(merged, "is_new")), F.max("is_new").alias("is_new"))
+    totals.where("is_new").drop("is_new").write.parquet(f"{folder}/touched")
     touched = spark.read.parquet(f"{folder}/touched")
-    anew = _production(_by_day(held).join(touched, ["turbine_id", "day"], "left_semi"), lookup)
     dates = touched.select("turbine_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"))
-    report.join(dates, ["turbine_id", "day"], "left_anti").unionByName(anew).write.parquet(f"{folder}/report")
+    report.join(dates, ["turbine_id", "day"], "left_anti").unionByName(_production(touched, lookup)).write.parquet(f"{folder}/report")
     return spark.read.schema(report.schema).parquet(f"{folder}/report")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeforce.functions.numeric import nan_to_null
-from galeforce.functions.ordering import newest_first, oldest_first, order_struct
+from galeforce.functions.ordering import newest_first, order_struct
 from galeforce.schemas import MEASURES
 
 # Width of the time buckets.  Results do not depend on it; one task holds a turbine's rows of one bucket.
@@ -67,18 +67,21 @@ def turbine_ordinals(latest: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_previous(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a non-NULL id and time, plus ``_prev``: the turbine's preceding row.
 
     ``_prev`` is a struct in the comparison order of ``order_struct`` (``k0`` is
     the time, ``k1``..``k6`` the measures with NaN as NULL), NULL on a turbine's
-    first row.
+    first row.  It also holds the columns named in ``keep``.
+
+    Rows are dealt out by turbine and bucket before they get their order, so that the window and the last row of each
+    bucket share one read and one shuffle.
     """
     bucket_us = int(bucket_seconds) * 1_000_000
     keyed = readings.where(F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
         "_bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_us))
-    ).withColumn("_ord", order_struct())
-    w = Window.partitionBy("turbine_id", "_bucket").orderBy(*oldest_first())
+    ).repartition("turbine_id", "_bucket").withColumn("_ord", order_struct(*keep))
+    w = Window.partitionBy("turbine_id", "_bucket").orderBy("_ord")
     inside = keyed.withColumn("_prev_in", F.lag("_ord").over(w))
     last_of_bucket = keyed.groupBy("turbine_id", "_bucket").agg(F.max("_ord").alias("_last"))
     wb = Window.partitionBy("turbine_id").orderBy("_bucket")

@@ -58,6 +58,29 @@ def test_refresh_corrects_the_days_that_new_readings_touch(spark, scratch_dir):
     assert again.exceptAll(new).isEmpty() and new.exceptAll(again).isEmpty()
 
 
+def test_held_power_reads_its_readings_once(spark, scratch_dir):
+    rows = [("A", 1, 10.0), ("A", 1, 10.0), ("A", 1, None), ("A", 1.5, float("nan")), ("A", 30, 2.0), (None, 3, 1.0), ("A", None, 1.0), ("B", 1, 4.0)]
+    flagged = _readings(spark, rows).withColumn("is_new", F.col("output_power") == 2.0)
+    flagged.fillna(False, ["is_new"]).write.parquet(f"{scratch_dir}/rows")
+    held = production.held_power(spark.read.parquet(f"{scratch_dir}/rows"), "is_new")
+    start = int(DAY.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    got = sorted(((r.start - start) / production.HOUR_US, (r.end - start) / production.HOUR_US, r.power, r.is_new) for r in held.collect())
+    assert got == [(1, 1.5, 10.0, False), (1.5, 30, None, True)]
+    plan = held._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_refresh_keeps_the_totals_of_touched_days_for_the_report(spark, scratch_dir):
+    stored, added = [("A", 1, 10.0), ("A", 3, 10.0), ("B", 1, 4.0), ("B", 2, 4.0), (None, 2, 4.0)], [("A", 2, 20.0), ("C", 1, None), ("C", 2, 1.0)]
+    lookup = spark.createDataFrame([("A", 100)], "turbine_id string, nominal_power_kw long")
+    production.daily_production(_readings(spark, stored), lookup).write.parquet(f"{scratch_dir}/old")
+    merged = _readings(spark, stored).withColumn("is_new", F.lit(False)).union(_readings(spark, added).withColumn("is_new", F.lit(True)))
+    new = production.refresh_production(spark.read.parquet(f"{scratch_dir}/old"), merged, lookup, f"{scratch_dir}/new")
+    assert sorted((r.turbine_id, r.energy_kwh, r.known_hours) for r in new.collect()) == [("A", 30.0, 2.0), ("B", 4.0, 1.0)]
+    touched = spark.read.parquet(f"{scratch_dir}/new/touched").collect()
+    assert sorted((r.turbine_id, r.energy_kwh, r.known_hours) for r in touched) == [("A", 30.0, 2.0), ("C", None, None)]
+
+
 def test_power_curve_is_shared_by_a_model(spark):
     rows = _readings(spark, [("A", 10, 100.0), ("B", 10, 300.0), ("B", 12.5, 50.0), ("B", 18, 9.0), ("C", 10, 1.0)])
     weather = spark.createDataFrame([(t, DAY + dt.timedelta(hours=h), w) for t, h, w in [("A", 9, 5.2), ("B", 9, 1.0), ("B", 9, 5.4), ("B", 12, 5.5), ("B", 12.2, None), ("C", 9, 5.0)]], "turbine_id string, observed_at timestamp, wind_speed_ms double")
@@ -89,7 +112,8 @@ def test_merging_twice_adds_each_reading_once(spark, scratch_dir):
     merge_messages(stored, feed, f"{scratch_dir}/a", f"{scratch_dir}/lost")
     merged = spark.read.parquet(f"{scratch_dir}/a")
     assert sorted((r.output_power, r.is_new) for r in merged.collect()) == [(1.0, False), (2.0, True), (5.0, False), (5.0, False)]
-    assert sorted(r.sequenceNumber for r in spark.read.json(f"{scratch_dir}/lost").collect()) == [7, 8]
+    lost = spark.read.json(f"{scratch_dir}/lost").collect()
+    assert sorted((r.sequenceNumber, r.body) for r in lost) == [(7, "{"), (8, _body(None, 2, 2.0))]
     merge_messages(merged.drop("is_new"), feed, f"{scratch_dir}/b", f"{scratch_dir}/lost-again")
     assert spark.read.parquet(f"{scratch_dir}/b").where("is_new").count() == 0
 
