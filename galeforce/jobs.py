flatten_export_layouts: join the view once and without sorting it by turbine

Symptom: With 1.4 GB of heap, a run over 0.05 GB of tables spilled 87 MB to disk (584 MB in memory); in the usual run one task held 201 MB.
Evidence: All spill came from the join of sensors in the full layout: it dealt out complete rows by turbine and sorted them, with a busy turbine in one task, only to count sensors. Everything before it ran once for each layout.
Fix: Both layouts are shaped from one written view; the flat table takes the number of sensors instead of counting a map, and each turbine's sensors are written first, so that Spark knows how few they are.
Effect: at 1 GB of input CPU 2476 -> 1805 s, shuffle 7.39 -> 3.15 GB, spill 0.11 -> 0.00 GB, read 2.41 -> 3.20 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 839 -> 305 MB; at 6 GB of input CPU 11094 -> 6865 s, shuffle 45.91 -> 19.46 GB, spill 0.64 -> 0.00 GB, read 14.47 -> 20.61 GB, longest task 108 -> 36 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 2264 -> 1387 s, shuffle 6.98 -> 2.97 GB, spill 0.10 -> 0.00 GB, read 2.37 -> 3.09 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 839 -> 305 MB.

@@ -400,11 +400,10 @@ def fill_view_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.fill_view_defaults(_view_all(_t(spark, tables_dir)), config.DEFAULT_RUN_TS)
 
 
-def _records(t: Tables, profile: str) -> DataFrame:
+def _records(view: DataFrame, profile: str, sensor_maps: DataFrame | None = None) -> DataFrame:
     from galeforce.plans.exports import LAYOUT_LABELS, enriched_records
 
-    maps = dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types) if profile == "full" else None
-    rows = enriched_records(_view_all(t), profile, config.DEFAULT_RUN_TS, sensor_maps=maps, labels=LAYOUT_LABELS[profile])
+    rows = enriched_records(view, profile, config.DEFAULT_RUN_TS, sensor_maps=sensor_maps, labels=LAYOUT_LABELS[profile])
     return records.nest_for_export(rows, profile)
 
 
@@ -418,16 +417,27 @@ def nest_enriched_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_export_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored reading in both flat table layouts, written; the 47-column one is read back."""
+    """Every stored reading in both flat table layouts, written; the 47-column one is read back.
+
+    Both layouts are shaped from one written view.  The sensors of each turbine are written too: Spark then knows that they
+    are few and need not deal out and sort the whole view by turbine to join them.
+    """
     t, out = _t(spark, tables_dir), config.new_run_dir(spark, "flat_layouts")
-    for layout in ("varied", "full"):
-        records.flatten_record(_records(t, layout), layout).write.parquet(f"{out}/{layout}")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{out}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{out}/{name}")
+
+    view = written(_view_all(t), "view")
+    sensors = written(dimensions.sensor_map_by_turbine(t.turbine_sensors, t.sensor_types), "sensors")
+    for layout, maps in (("varied", None), ("full", sensors)):
+        records.flatten_record(_records(view, layout, maps), layout).write.parquet(f"{out}/{layout}")
     return spark.read.parquet(f"{out}/full")
 
 
 def flatten_export_layouts_varied(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored reading in the 45-column layout of varied copies, itself unvaried."""
-    return records.flatten_record(_records(_t(spark, tables_dir), "varied"), "varied")
+    return records.flatten_record(_records(_view_all(_t(spark, tables_dir)), "varied"), "varied")
 
 
 # --- message feed ------------------------------------------------------------------------------------------

@@ -226,7 +226,7 @@ def flatten_record(nested: DataFrame, layout: str) -> DataFrame:
             info["enrichment_version"].alias("enrichment_version"),
             info["source"].alias("source"),
             info["processed_by"].alias("processed_by"),
-            (F.when(F.col("sensor_metadata").isNull(), F.lit(0)).otherwise(F.size("sensor_metadata")) if "sensor_metadata" in nested.columns else F.lit(0)).cast("int").alias("sensor_count"),
+            F.col("_part.sensor_count").cast("int").alias("sensor_count"),
             F.col("_part.has_environmental_data").alias("has_environmental_data"),
             F.col("_part.has_maintenance_data").alias("has_maintenance_data"),
             F.lit(RECORD_VERSION_FULL).alias("record_version"),
@@ -246,10 +246,10 @@ def flatten_record(nested: DataFrame, layout: str) -> DataFrame:
 
 
 def nest_for_export(df: DataFrame, profile: str) -> DataFrame:
-    """:func:`nest_record` plus a ``_part`` struct of partition values and presence flags.
+    """:func:`nest_record` plus a ``_part`` struct of partition values, presence flags and the number of sensors.
 
     ``_part`` is what the archive partitions by and what flattening reads; it is
-    dropped before a nested record is written.
+    dropped before a nested record is written.  With the number at hand, a flat table needs no sensor maps in its joins.
     """
-    part_cols = [c for c in [*DELTA_GROUP, "has_environmental_data", "has_maintenance_data"] if c in df.columns]
+    part_cols = [c for c in [*DELTA_GROUP, "has_environmental_data", "has_maintenance_data", "sensor_count"] if c in df.columns]
     return nest_record(df.withColumn("_part", F.struct(*part_cols)), profile, extra=["_part"])

@@ -21,6 +21,10 @@ HEAD = ["record_id", "turbine_id", "timestamp", "processing_timestamp", "output_
         "current", "power_factor", "partition_year", "partition_month", "partition_day"]
 
 
+def _sorted(frame):
+    return sorted(map(repr, frame.collect()))
+
+
 def test_layout_widths_and_order(spark, odd):
     full = jobs.export_latest_full(spark, odd)
     varied = jobs.export_latest_varied(spark, odd)
@@ -86,6 +90,29 @@ def test_missing_text_and_ids_in_flat_layouts(spark, profile, missing, garbled):
     assert got == {"T1": stored(missing, "T1"), "T2": stored(garbled, "T2"), "T3": ("Öl gewechselt", "Ada", "T3", "T3"), "unknown": stored(missing, "unknown")}
 
 
+def test_full_layout_counts_sensors_without_their_maps(spark):
+    from galeforce.operators import dimensions
+    from galeforce.schemas import ENRICHED_VIEW, TABLES
+
+    types = spark.createDataFrame([{"sensor_type_id": i, "parameter_name": p, "sensor_name": p} for i, p in [(1, "voltage"), (2, "current"), (3, "voltage")]], TABLES["sensor_types"])
+    links = spark.createDataFrame([{"turbine_sensor_id": i, "turbine_id": t, "sensor_type_id": s} for i, t, s in [(1, "T1", 1), (2, "T1", 2), (3, "T1", 3), (4, "T1", 9), (5, "T2", 2)]], TABLES["turbine_sensors"])
+    view = spark.createDataFrame([{"turbine_id": t} for t in ("T1", "T1", "T2", "T3", None)], ENRICHED_VIEW)
+    rows = exports.enriched_records(view, "full", config.DEFAULT_RUN_TS, sensor_maps=dimensions.sensor_map_by_turbine(links, types))
+    flat = records.flatten_record(records.nest_for_export(rows, "full"), "full")
+    assert sorted((r.turbine_id, r.sensor_count) for r in flat.collect()) == [("T1", 2), ("T1", 2), ("T2", 1), ("T3", 0), ("unknown", 0)]
+    assert "collect_list" not in flat._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flat_layouts_are_shaped_from_one_view(spark, odd, monkeypatch):
+    built, build = [], jobs.ev.build_enriched_view
+    monkeypatch.setattr(jobs.ev, "build_enriched_view", lambda *tables: built.append(tables) or build(*tables))
+    full = jobs.flatten_export_layouts(spark, odd)
+    assert len(built) == 1
+    assert full.count() == Tables(spark, odd).readings.count()
+    varied = spark.read.parquet(full.inputFiles()[0].rsplit("/", 2)[0] + "/varied")
+    assert _sorted(varied) == _sorted(jobs.flatten_export_layouts_varied(spark, odd))
+
+
 def test_dual_sink_reports_a_failed_sink_and_writes_the_other(spark, odd, scratch_dir):
     t = Tables(spark, odd)
     nested = jobs._basic_nested(t)
